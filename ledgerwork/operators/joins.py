@@ -1,0 +1,21 @@
+"""Joins against dimension tables with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it has at most this many rows.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``dim`` only if it is proven to be small.
+
+    The count stops at ``max_rows + 1``, so the check costs at most a scan
+    of a small table. A larger dimension is returned unhinted and joins by
+    shuffle, where adaptive execution still handles skewed keys.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
