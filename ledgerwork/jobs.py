@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwork.plans import activity as A
 from ledgerwork.plans import loads as L
 from ledgerwork.plans import reports as R
+from ledgerwork.plans import risk as K
 from ledgerwork.tables import ExtractTables
 
 
@@ -199,3 +200,58 @@ def transaction_type_mix_by_segment(spark: SparkSession, source: str) -> DataFra
 def first_transaction_lag(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
     return A.first_transaction_lag(t.fact, t.accounts, t.customers)
+
+
+# -- account monitoring and fraud ------------------------------------------------
+
+def account_daily_net_flow(spark: SparkSession, source: str) -> DataFrame:
+    return K.account_daily_net_flow(_t(spark, source).fact)
+
+
+def account_running_balance(spark: SparkSession, source: str) -> DataFrame:
+    return K.account_running_balance(_t(spark, source).fact)
+
+
+def account_end_of_day_balance(spark: SparkSession, source: str) -> DataFrame:
+    return K.account_end_of_day_balance(_t(spark, source).fact)
+
+
+def cash_threshold_report(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return K.cash_threshold_report(t.fact, t.accounts, t.customers)
+
+
+def velocity_alerts(spark: SparkSession, source: str) -> DataFrame:
+    return K.velocity_alerts(_t(spark, source).fact)
+
+
+def digital_sessions(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return K.digital_sessions(t.fact, t.channels)
+
+
+def amount_outliers_per_account(spark: SparkSession, source: str) -> DataFrame:
+    return K.amount_outliers_per_account(_t(spark, source).fact)
+
+
+def fraud_rate_by_channel_month(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return K.fraud_rate_by_channel_month(t.fraud_labels, t.fact, t.channels)
+
+
+def fraud_risk_level_summary(spark: SparkSession, source: str) -> DataFrame:
+    return K.fraud_risk_level_summary(_t(spark, source).fraud_labels)
+
+
+def dormant_account_activity(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return K.dormant_account_activity(t.fact, t.accounts)
+
+
+def inactive_active_accounts(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return K.inactive_active_accounts(t.accounts, t.fact)
+
+
+def stratified_sample_transactions(spark: SparkSession, source: str) -> DataFrame:
+    return K.stratified_sample_transactions(_t(spark, source).fact)
