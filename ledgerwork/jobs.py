@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwork.plans import activity as A
+from ledgerwork.plans import checks as Q
 from ledgerwork.plans import loads as L
 from ledgerwork.plans import reports as R
 from ledgerwork.plans import risk as K
+from ledgerwork.sources import specs
+from ledgerwork.sources.extracts import stage
 from ledgerwork.tables import ExtractTables
 
 
@@ -255,3 +258,39 @@ def inactive_active_accounts(spark: SparkSession, source: str) -> DataFrame:
 
 def stratified_sample_transactions(spark: SparkSession, source: str) -> DataFrame:
     return K.stratified_sample_transactions(_t(spark, source).fact)
+
+
+# -- data quality ----------------------------------------------------------------
+
+def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return Q.duplicate_key_report({name: t.raw(name) for name, _ in Q.RAW_KEYS})
+
+
+def orphan_fact_references(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return Q.orphan_fact_references(t.fact, t.accounts, t.branches, t.channels, t.calendar)
+
+
+def account_owner_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return Q.account_owner_mismatches(t.fact, t.accounts)
+
+
+def balance_reconciliation_exceptions(spark: SparkSession, source: str) -> DataFrame:
+    return Q.balance_reconciliation_exceptions(_t(spark, source).fact)
+
+
+def transactions_outside_account_life(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return Q.transactions_outside_account_life(t.fact, t.accounts)
+
+
+def unmatched_fraud_labels(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return Q.unmatched_fraud_labels(t.fraud_labels, t.fact)
+
+
+def transaction_constraint_violations(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return Q.transaction_constraint_violations(stage(t.raw("bank_transactions"), specs.TRANSACTIONS))
