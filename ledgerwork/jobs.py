@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwork.plans import activity as A
 from ledgerwork.plans import checks as Q
+from ledgerwork.plans import feed as FD
 from ledgerwork.plans import loads as L
 from ledgerwork.plans import reports as R
 from ledgerwork.plans import risk as K
+from ledgerwork.settings import shared_dir
 from ledgerwork.sources import specs
 from ledgerwork.sources.extracts import stage
 from ledgerwork.tables import ExtractTables
@@ -294,3 +296,26 @@ def unmatched_fraud_labels(spark: SparkSession, source: str) -> DataFrame:
 def transaction_constraint_violations(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
     return Q.transaction_constraint_violations(stage(t.raw("bank_transactions"), specs.TRANSACTIONS))
+
+
+# -- second feed -------------------------------------------------------------------
+
+def feed_account_summary(spark: SparkSession, source: str) -> DataFrame:
+    return FD.feed_account_summary(_t(spark, source).trx_sample)
+
+
+def feed_device_sharing(spark: SparkSession, source: str) -> DataFrame:
+    return FD.feed_device_sharing(_t(spark, source).trx_sample)
+
+
+def feed_login_risk(spark: SparkSession, source: str) -> DataFrame:
+    return FD.feed_login_risk(_t(spark, source).trx_sample)
+
+
+def device_linked_account_clusters(spark: SparkSession, source: str) -> DataFrame:
+    shared_dir(spark)
+    return FD.device_linked_account_clusters(_t(spark, source).trx_sample)
+
+
+def feed_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
+    return FD.feed_anomaly_scores(_t(spark, source).trx_sample)
