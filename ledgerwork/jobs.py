@@ -18,7 +18,8 @@ from ledgerwork.plans import feed as FD
 from ledgerwork.plans import loads as L
 from ledgerwork.plans import reports as R
 from ledgerwork.plans import risk as K
-from ledgerwork.settings import shared_dir
+from ledgerwork.plans import warehouse as W
+from ledgerwork.settings import job_dir, shared_dir
 from ledgerwork.sources import specs
 from ledgerwork.sources.extracts import stage
 from ledgerwork.tables import ExtractTables
@@ -319,3 +320,32 @@ def device_linked_account_clusters(spark: SparkSession, source: str) -> DataFram
 
 def feed_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     return FD.feed_anomaly_scores(_t(spark, source).trx_sample)
+
+
+# -- publishing ----------------------------------------------------------------------
+
+def load_warehouse(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Load all nine tables; raise after publishing the others if any load failed."""
+    result = W.load_warehouse(spark, source, warehouse or job_dir(spark, "warehouse"))
+    if result.failures:
+        raise RuntimeError(f"loads failed, previous versions kept: {result.failures}")
+    return result.metrics
+
+
+def load_fact_with_quarantine(spark: SparkSession, source: str,
+                              warehouse: str | None = None) -> DataFrame:
+    raw = _t(spark, source).raw("bank_transactions")
+    return W.load_fact_with_quarantine(spark, raw, warehouse or job_dir(spark, "quarantine"))
+
+
+def incremental_fact_merge(spark: SparkSession, source: str,
+                           warehouse: str | None = None) -> DataFrame:
+    raw = _t(spark, source).raw("bank_transactions")
+    return W.incremental_fact_merge(spark, raw, warehouse or job_dir(spark, "merge"))
+
+
+def export_extracts_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    t = _t(spark, source)
+    tables = {"dim_customers": t.customers, "dim_accounts": t.accounts,
+              "fact_transactions": t.fact}
+    return W.export_csv(spark, tables, target or job_dir(spark, "exports"))

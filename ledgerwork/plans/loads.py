@@ -359,7 +359,9 @@ SELECT date_id, full_date, CAST(year AS SMALLINT) AS year, CAST(quarter AS SMALL
 FROM ({BUILD_CALENDAR_SQL})
 """
 
-FACT_TRANSACTIONS_SQL = f"""
+def fact_sql(deduped: str) -> str:
+    """The fact's typed projection over a SELECT of deduplicated staged rows."""
+    return f"""
 SELECT transaction_id, transaction_code, account_id, customer_id, branch_id, channel_id,
        {S.strict_date('transaction_date')} AS transaction_date,
        {S.strict_ts('transaction_at')} AS transaction_at,
@@ -370,9 +372,12 @@ SELECT transaction_id, transaction_code, account_id, customer_id, branch_id, cha
        coalesce(balance_before - amount = balance_after OR balance_before + amount = balance_after,
                 false) AS is_balance_consistent,
        {S.LOAD_TIME_SQL} AS etl_loaded_at
-FROM ({S.dedup(specs.TRANSACTIONS)})
+FROM ({deduped})
 """
 
+
+FACT_TRANSACTIONS_SQL = fact_sql(S.dedup(specs.TRANSACTIONS))
+
 DIM_FRAUD_LABELS_SQL = f"""
 SELECT transaction_id, transaction_code, coalesce(lower(is_fraud) = 'true', false) AS is_fraud,
        upper(coalesce(nullif(fraud_type, ''), 'NOT FRAUD')) AS fraud_type,

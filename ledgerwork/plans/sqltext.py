@@ -34,14 +34,17 @@ def staged(spec: ExtractSpec, source: str | None = None) -> str:
     return f"SELECT {', '.join(cols)} FROM {source or spec.name}"
 
 
-def dedup(spec: ExtractSpec, order_by: tuple[str, ...] = ()) -> str:
-    """One row per non-NULL key: first by order_by, then all columns, NULLs last."""
+def dedup(spec: ExtractSpec, order_by: tuple[str, ...] = (), source: str | None = None) -> str:
+    """One row per non-NULL key: first by order_by, then all columns, NULLs last.
+
+    ``source`` replaces the staged extract with another SELECT of the same columns.
+    """
     others = [c for c in spec.names if c != spec.key and c not in order_by]
     order = ", ".join(f"{c} ASC NULLS LAST" for c in (*order_by, *others))
     cols = ", ".join(spec.names)
     return (
         f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {spec.key} "
-        f"ORDER BY {order}) AS rn__ FROM ({staged(spec)}) WHERE {spec.key} IS NOT NULL) "
+        f"ORDER BY {order}) AS rn__ FROM ({source or staged(spec)}) WHERE {spec.key} IS NOT NULL) "
         f"WHERE rn__ = 1"
     )
 
