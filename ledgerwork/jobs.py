@@ -22,6 +22,9 @@ from ledgerwork.plans import warehouse as W
 from ledgerwork.settings import job_dir, shared_dir
 from ledgerwork.sources import specs
 from ledgerwork.sources.extracts import stage
+from ledgerwork.sources.tablestore import TableStore
+from ledgerwork.streaming import ingest as SI
+from ledgerwork.streaming import monitors as SM
 from ledgerwork.tables import ExtractTables
 
 
@@ -349,3 +352,65 @@ def export_extracts_csv(spark: SparkSession, source: str, target: str | None = N
     tables = {"dim_customers": t.customers, "dim_accounts": t.accounts,
               "fact_transactions": t.fact}
     return W.export_csv(spark, tables, target or job_dir(spark, "exports"))
+
+
+# -- streaming ------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = job_dir(spark, f"streams/{name}")
+    return root, f"{root}/_checkpoints"
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def _ingested_facts(spark: SparkSession, source: str, root: str, ckpt: str) -> str:
+    sink = f"{root}/fact_transactions"
+    _run(SI.ingest_facts(spark, source, sink, f"{ckpt}/fact_ingest"))
+    return sink
+
+
+def streaming_fact_ingest(spark: SparkSession, source: str) -> DataFrame:
+    root, ckpt = _stream_dirs(spark, "fact_ingest")
+    return spark.read.parquet(_ingested_facts(spark, source, root, ckpt))
+
+
+def streaming_daily_channel_totals(spark: SparkSession, source: str) -> DataFrame:
+    root, ckpt = _stream_dirs(spark, "daily_channel_totals")
+    facts = _ingested_facts(spark, source, root, ckpt)
+    _run(SM.daily_channel_totals(spark, facts, root, f"{ckpt}/totals"))
+    return TableStore(spark, root).read("daily_channel_totals")
+
+
+def streaming_failed_bursts(spark: SparkSession, source: str) -> DataFrame:
+    root, ckpt = _stream_dirs(spark, "failed_bursts")
+    facts = _ingested_facts(spark, source, root, ckpt)
+    t = _t(spark, source)
+    _run(SM.failed_bursts(spark, facts, t.accounts, t.customers, root, f"{ckpt}/bursts"))
+    return TableStore(spark, root).read("failed_bursts")
+
+
+def streaming_hourly_counts_watermark(spark: SparkSession, source: str) -> DataFrame:
+    root, ckpt = _stream_dirs(spark, "hourly_counts")
+    facts = _ingested_facts(spark, source, root, ckpt)
+    sink = f"{root}/hourly_counts"
+    _run(SM.hourly_counts(spark, facts, sink, f"{ckpt}/hourly"))
+    return spark.read.parquet(sink)
+
+
+def streaming_fraud_label_join(spark: SparkSession, source: str) -> DataFrame:
+    root, ckpt = _stream_dirs(spark, "fraud_label_join")
+    facts = _ingested_facts(spark, source, root, ckpt)
+    labels = f"{root}/fraud_labels"
+    _run(SI.ingest_fraud_labels(spark, source, labels, f"{ckpt}/label_ingest"))
+    sink = f"{root}/matches"
+    _run(SM.fraud_label_join(spark, facts, labels, sink, f"{ckpt}/join"))
+    return spark.read.parquet(sink)
+
+
+def streaming_trx_sample_ingest(spark: SparkSession, source: str) -> DataFrame:
+    root, ckpt = _stream_dirs(spark, "trx_sample_ingest")
+    sink = f"{root}/trx_sample"
+    _run(SI.ingest_trx_feed(spark, source, sink, f"{ckpt}/feed"))
+    return spark.read.parquet(sink)

@@ -92,3 +92,19 @@ def sessions(df: DataFrame, key: str, ts: str, tiebreak: str, gap_us: int) -> Da
     return (d.join(carried, [key, "_day"])
              .withColumn("session_start", F.coalesce(F.col("_open"), F.col("_carry")))
              .drop("_day", "_t", "_prev_in", "_prev_day", "_start", "_open", "_carry"))
+
+
+def event_time(ts: Column) -> Column:
+    """A zone-less timestamp as the instant of the same wall-clock time in UTC.
+
+    Watermarks and event-time windows need an instant; reading the wall
+    clock as UTC keeps hour boundaries on the wall clock whatever the
+    session's time zone.
+    """
+    return F.timestamp_micros(micros(ts))
+
+
+def wall_clock(instant: Column) -> Column:
+    """The inverse of ``event_time``: an instant back to its UTC wall-clock time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant),
+                           F.lit(_EPOCH).cast("timestamp_ntz"))
