@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwork.plans import activity as A
+from ledgerwork.plans import builders as B
 from ledgerwork.plans import checks as Q
 from ledgerwork.plans import feed as FD
 from ledgerwork.plans import loads as L
@@ -414,3 +415,25 @@ def streaming_trx_sample_ingest(spark: SparkSession, source: str) -> DataFrame:
     sink = f"{root}/trx_sample"
     _run(SI.ingest_trx_feed(spark, source, sink, f"{ckpt}/feed"))
     return spark.read.parquet(sink)
+
+
+# -- stand-in tables --------------------------------------------------------------------
+
+def generate_customers(spark: SparkSession, source: str) -> DataFrame:
+    """As many stand-in customers as the customer extract has rows."""
+    t = _t(spark, source)
+    return B.generate_customers(spark, t.branches, t.raw("customers").count())
+
+
+def expand_accounts(spark: SparkSession, source: str) -> DataFrame:
+    return B.expand_accounts(_t(spark, source).customers)
+
+
+def draw_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """As many stand-in transactions as the transaction extract has rows."""
+    t = _t(spark, source)
+    return B.draw_transactions(spark, t.accounts, t.channels, t.raw("bank_transactions").count())
+
+
+def sample_fraud_labels(spark: SparkSession, source: str) -> DataFrame:
+    return B.sample_fraud_labels(_t(spark, source).fact)

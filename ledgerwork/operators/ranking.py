@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_below(df: DataFrame, value: str, out: str, descending: bool = False) -> DataFrame:
+def count_below(df: DataFrame, value: str, out: str, descending: bool = False,
+                weight: str | None = None) -> DataFrame:
     """Add ``out``: the number of rows whose ``value`` is strictly lower.
 
-    With ``descending`` it counts rows whose value is strictly higher. Rows
+    With ``descending`` it counts rows whose value is strictly higher; with
+    ``weight`` it sums that column over those rows instead of counting. Rows
     with a NULL value get NULL and are not counted. The distinct values are
     checkpointed once partitioned, so both uses of the partition ids read
     the same partitioning, also after an executor is lost.
     """
     hist = (df.where(F.col(value).isNotNull())
-              .groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+              .groupBy(F.col(value).alias("_v"))
+              .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_c"))
               .withColumn("_k", -F.col("_v") if descending else F.col("_v")))
     parts = (hist.repartitionByRange("_k")
                  .withColumn("_pid", F.spark_partition_id())
