@@ -17,6 +17,7 @@ from ledgerwork.plans import builders as B
 from ledgerwork.plans import checks as Q
 from ledgerwork.plans import feed as FD
 from ledgerwork.plans import loads as L
+from ledgerwork.plans import models as M
 from ledgerwork.plans import reports as R
 from ledgerwork.plans import risk as K
 from ledgerwork.plans import warehouse as W
@@ -437,3 +438,27 @@ def draw_transactions(spark: SparkSession, source: str) -> DataFrame:
 
 def sample_fraud_labels(spark: SparkSession, source: str) -> DataFrame:
     return B.sample_fraud_labels(_t(spark, source).fact)
+
+
+# -- models ------------------------------------------------------------------------------
+
+def _model_path(spark: SparkSession, name: str) -> str:
+    import uuid
+    return f"{job_dir(spark, 'models')}/{name}-{uuid.uuid4().hex}"
+
+
+def churn_model(spark: SparkSession, source: str) -> DataFrame:
+    result = M.churn_model(_t(spark, source).churn, model_path=_model_path(spark, "churn"))
+    return result.scores
+
+
+def fraud_classifier(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    result = M.fraud_classifier(t.fact, t.fraud_labels, t.channels,
+                                model_path=_model_path(spark, "fraud"))
+    return result.scores
+
+
+def customer_kmeans_segments(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return M.customer_kmeans_segments(t.fact, t.accounts, t.customers)
