@@ -215,6 +215,7 @@ CSV_OPTIONS = {
     "header": "true", "escape": '"', "quote": '"', "nullValue": "", "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -54,11 +54,15 @@ class TableStore:
         v = self.current_version(table)
         return None if v is None else self.path(table, v)
 
-    def read(self, table: str, fmt: str = "parquet", **options) -> DataFrame:
+    def read(self, table: str, fmt: str = "parquet", schema: str | None = None,
+             **options) -> DataFrame:
         path = self.current_path(table)
         if path is None:
             raise FileNotFoundError(f"table {table} has no published version under {self.root}")
-        return self.spark.read.format(fmt).options(**options).load(path)
+        reader = self.spark.read.format(fmt).options(**options)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(path)
 
     def publish(self, table: str, df: DataFrame, check: Callable[[str], None] | None = None,
                 fmt: str = "parquet", **options) -> str:
