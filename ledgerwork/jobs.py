@@ -1,8 +1,12 @@
 """Entry points: one function per job, taking (spark, source folder).
 
-Each job reads the raw extracts it needs from ``source`` (Parquet files named
-after the extract), builds the warehouse tables it works on with the loads of
-``ledgerwork.plans.loads`` and returns the job's result as a DataFrame.
+``source`` is either a folder of raw extracts (Parquet files named after the
+extract) or a warehouse published by ``load_warehouse``. From extracts, a job
+builds the tables it works on with the loads of ``ledgerwork.plans.loads``;
+from a warehouse it reads the published tables, which is how reports should
+run at scale: the loads' deduplication then runs once, not once per report.
+Jobs that work on raw extracts (loads, key and constraint checks, merges)
+need the extract folder.
 Reproducible parameters (the as-of date 2026-01-01 and the load time
 2026-01-01 00:00:00) are fixed unless a caller passes others; jobs that write
 tables put them under the session's shared checkpoint folder.
@@ -27,11 +31,12 @@ from ledgerwork.sources.extracts import stage
 from ledgerwork.sources.tablestore import TableStore
 from ledgerwork.streaming import ingest as SI
 from ledgerwork.streaming import monitors as SM
-from ledgerwork.tables import ExtractTables
+from ledgerwork.tables import ExtractTables, PublishedTables, tables_for
 
 
-def _t(spark: SparkSession, source: str) -> ExtractTables:
-    return ExtractTables(spark, source)
+def _t(spark: SparkSession, source: str) -> ExtractTables | PublishedTables:
+    """Tables of ``source``: a published warehouse, or a folder of raw extracts."""
+    return tables_for(spark, source)
 
 
 # -- loads -------------------------------------------------------------------

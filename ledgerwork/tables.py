@@ -19,6 +19,7 @@ from ledgerwork.plans import loads as L
 from ledgerwork.settings import DEFAULT_AS_OF, DEFAULT_LOAD_TIME
 from ledgerwork.sources import specs
 from ledgerwork.sources.extracts import read_extract
+from ledgerwork.sources.tablestore import TableStore
 
 
 class ExtractTables:
@@ -83,14 +84,33 @@ TABLE_NAMES = {
 
 
 class PublishedTables:
-    """The same tables, read from a warehouse published by ``load_warehouse``."""
+    """The same tables, read from a warehouse published by ``load_warehouse``.
+
+    Reports over published tables read only the columns they use: the
+    deduplication that needs every column ran once, in the load.
+    """
 
     def __init__(self, spark: SparkSession, warehouse: str):
         self.spark = spark
-        self.warehouse = warehouse
+        self.folder = warehouse
+        self._store = TableStore(spark, warehouse)
 
     def __getattr__(self, item: str) -> DataFrame:
         if item not in TABLE_NAMES:
             raise AttributeError(item)
-        from ledgerwork.plans.warehouse import read_published
-        return read_published(self.spark, self.warehouse, TABLE_NAMES[item])
+        return self._store.read(TABLE_NAMES[item])
+
+    def raw(self, name: str) -> DataFrame:
+        raise ValueError(f"{self.folder} is a published warehouse; raw extract {name} "
+                         "needs the extract folder")
+
+
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    return TableStore(spark, folder).current_version("fact_transactions") is not None
+
+
+def tables_for(spark: SparkSession, folder: str) -> ExtractTables | PublishedTables:
+    """Published tables when ``folder`` is a warehouse, else tables built from extracts."""
+    if is_warehouse(spark, folder):
+        return PublishedTables(spark, folder)
+    return ExtractTables(spark, folder)
