@@ -110,3 +110,16 @@ def test_jdbc_settings_fail_early_with_the_missing_name():
     with pytest.raises(MissingSetting, match="password"):
         check_settings({"url": "jdbc:postgresql://db.invalid/x", "user": "u", "password": "",
                         "database": "x", "host": "db.invalid"})
+
+
+def test_csv_extracts_load_like_parquet(spark, sf0001, scratch):
+    from ledgerwork.tables import ExtractTables
+    for name in ("customers", "accounts", "bank_transactions"):
+        (spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+         .write.csv(os.path.join(scratch, f"{name}.csv"), header=True, escape='"',
+                    ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
+    csv, pq = ExtractTables(spark, scratch, fmt="csv"), ExtractTables(spark, sf0001)
+    assert rows_of(csv.customers) == rows_of(pq.customers)
+    assert rows_of(csv.fact) == rows_of(pq.fact)
+    # Blank close dates arrive as NULL from CSV and as '' from Parquet: both load as NULL.
+    assert rows_of(csv.accounts) == rows_of(pq.accounts)
