@@ -7,19 +7,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwork.sources.files import input_bytes
+
+# Above this many repeated keys the split dedup falls back to one window dedup.
+MAX_REPEATED_KEYS = 1_000_000
+# Inputs smaller than this are deduplicated with one window: the split's
+# extra jobs cost more than the shuffle they save.
+SPLIT_MIN_BYTES = 1 << 30
+
 
 def dedup_by_key(df: DataFrame, key: str, order_by: Sequence[str] = (),
-                 drop_null_keys: bool = True) -> DataFrame:
+                 drop_null_keys: bool = True, split: bool | None = None,
+                 max_repeated_keys: int = MAX_REPEATED_KEYS) -> DataFrame:
     """One whole row per key.
 
     The surviving row is the first by ``order_by``, then by every other
     column ascending with NULLs last, so the choice is deterministic and
-    independent of partitioning. Spark plans ``row_number() == 1`` as a
-    per-partition group limit before the shuffle, so repeated rows are cut
-    map-side and only one row per key and partition crosses the network.
+    independent of partitioning.
+
+    Large inputs (``split``; by default when the files read are at least
+    ``SPLIT_MIN_BYTES``) are split: most keys arrive once, so a key-only
+    aggregation finds the repeated keys and checkpoints them; when there are
+    at most ``max_repeated_keys`` of them they are broadcast, rows of keys
+    that arrive once pass through without any shuffle and keep only the
+    columns later steps use, and only rows of repeated keys are ranked.
+    Otherwise every row goes through one window dedup, whose per-key limit
+    Spark applies before the shuffle.
     """
     if drop_null_keys:
         df = df.where(F.col(key).isNotNull())
+    if split is None:
+        split = input_bytes(df) >= SPLIT_MIN_BYTES
+    if not split:
+        return window_dedup(df, key, order_by)
+    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") > 1).select(key).checkpoint(eager=True))
+    if repeated.limit(max_repeated_keys + 1).count() > max_repeated_keys:
+        return window_dedup(df, key, order_by)
+    rep = F.broadcast(repeated)
+    once = df.join(rep, key, "left_anti")
+    several = window_dedup(df.join(rep, key, "left_semi"), key, order_by)
+    return once.unionByName(several)
+
+
+def window_dedup(df: DataFrame, key: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """One row per key by a row_number window over all columns."""
     ordering = [F.col(c).asc_nulls_last() for c in order_by]
     ordering += [F.col(f"`{c}`").asc_nulls_last() for c in df.columns
                  if c != key and c not in order_by]

@@ -1,0 +1,17 @@
+"""Sizes of the files behind a DataFrame, on any Hadoop file system."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files ``df`` reads (0 for data not read from files)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total

@@ -112,7 +112,18 @@ def test_dedup_is_deterministic_and_partition_independent(spark):
     df = spark.createDataFrame(rows, "k long, x string, y long")
     one = sorted(tuple(r) for r in dedup_by_key(df, "k").collect())
     many = sorted(tuple(r) for r in dedup_by_key(df.repartition(5), "k").collect())
-    assert one == many == [(1, "a", 1), (2, "q", 5)]
+    split = sorted(tuple(r) for r in dedup_by_key(df.repartition(3), "k", split=True).collect())
+    assert one == many == split == [(1, "a", 1), (2, "q", 5)]
+
+
+def test_split_dedup_falls_back_when_many_keys_repeat(spark):
+    rows = [(k, v) for k in range(50) for v in (3, 1, 2)] + [(99, 0)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    want = sorted((k, 1) for k in range(50)) + [(99, 0)]
+    for cap in (10, 1000):
+        got = sorted(tuple(r) for r in dedup_by_key(df, "k", split=True,
+                                                     max_repeated_keys=cap).collect())
+        assert got == want
 
 
 def test_keep_first_counts_null_as_a_key(spark):

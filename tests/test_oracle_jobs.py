@@ -134,3 +134,13 @@ def test_odd_rows_match_statements(spark, data_root):
                  "duplicate_key_report", "customer_rfm_scores"):
         job, sql = CASES[name]
         oracle.assert_same(job(spark, odd), odd, sql)
+
+
+def test_split_dedup_path_matches_statements(spark, sf001, monkeypatch):
+    """Large inputs take the split dedup; force it here and compare."""
+    from ledgerwork.operators import dedup
+    monkeypatch.setattr(dedup, "SPLIT_MIN_BYTES", 0)
+    for name in ("load_fact_transactions", "load_dim_customers", "load_dim_accounts",
+                 "top_branch_per_region", "customer_360_profile"):
+        job, sql = CASES[name]
+        oracle.assert_same(job(spark, sf001), sf001, sql)
