@@ -5,17 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows.
+from ledgerwork.sources.files import input_bytes
+
+# A dimension is broadcast only when it has at most this many rows ...
 BROADCAST_MAX_ROWS = 200_000
+# ... or when all the files it is computed from hold at most this many bytes.
+BROADCAST_MAX_INPUT_BYTES = 4 << 20
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast of ``dim`` only if it is proven to be small.
 
-    The count stops at ``max_rows + 1``, so the check costs at most a scan
-    of a small table. A larger dimension is returned unhinted and joins by
-    shuffle, where adaptive execution still handles skewed keys.
+    A dimension computed from files of at most ``BROADCAST_MAX_INPUT_BYTES``
+    in total is small without running anything. Otherwise a count, stopped
+    at ``max_rows + 1``, decides. A larger dimension is returned unhinted and
+    joins by shuffle, where adaptive execution still handles skewed keys.
     """
+    files = dim.inputFiles()
+    if files and input_bytes(dim) <= BROADCAST_MAX_INPUT_BYTES:
+        return F.broadcast(dim)
     if dim.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(dim)
     return dim

@@ -85,12 +85,17 @@ def monthly_active_customers_by_segment(fact: DataFrame, accounts: DataFrame,
         _dec(F.sum("s")).alias("total_amount"))
 
 
+# Tables of at most this many rows may be ranked in a single task.
+SINGLE_TASK_MAX_ROWS = 100_000
+
+
 def customer_rfm_scores(fact: DataFrame, accounts: DataFrame, customers: DataFrame,
                         as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary value with 1-5 scores against all customers.
 
     A score is 1 + floor(5 * W / N), W counting customers strictly worse.
-    W comes from an exact distributed rank, never a single-partition window.
+    Up to ``SINGLE_TASK_MAX_ROWS`` customers W comes from rank windows; above
+    it from an exact distributed rank, so no unbounded group meets in one task.
     """
     asof = date_literal(as_of)
     per = (fact.where((F.col("status") == "SUCCESS") & (F.col("transaction_date") < asof))
@@ -104,9 +109,18 @@ def customer_rfm_scores(fact: DataFrame, accounts: DataFrame, customers: DataFra
         _dec(F.coalesce(F.sum("s"), F.lit(0))).alias("monetary"))
     rfm = rfm.checkpoint(eager=True)
     n = rfm.count()
-    scored = count_below(rfm, "recency_days", "w_r", descending=True)
-    scored = count_below(scored, "frequency", "w_f")
-    scored = count_below(scored, "monetary", "w_m")
+    if n <= SINGLE_TASK_MAX_ROWS:
+        # A proven-small table: three ordinary rank windows in one task.
+        def worse(col: str, descending: bool) -> F.Column:
+            order = F.col(col).desc() if descending else F.col(col).asc()
+            return F.rank().over(Window.orderBy(order)) - 1
+        scored = (rfm.withColumn("w_r", worse("recency_days", True))
+                     .withColumn("w_f", worse("frequency", False))
+                     .withColumn("w_m", worse("monetary", False)))
+    else:
+        scored = count_below(rfm, "recency_days", "w_r", descending=True)
+        scored = count_below(scored, "frequency", "w_f")
+        scored = count_below(scored, "monetary", "w_m")
 
     def score(w: str) -> F.Column:
         return (F.floor(F.col(w) * 5 / F.lit(n)) + 1).cast("int")

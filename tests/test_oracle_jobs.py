@@ -144,3 +144,11 @@ def test_split_dedup_path_matches_statements(spark, sf001, monkeypatch):
                  "top_branch_per_region", "customer_360_profile"):
         job, sql = CASES[name]
         oracle.assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_distributed_ranks_match_statement(spark, sf001, monkeypatch):
+    """Large customer tables rank without a single-task window; force that path."""
+    from ledgerwork.plans import activity
+    monkeypatch.setattr(activity, "SINGLE_TASK_MAX_ROWS", 0)
+    job, sql = CASES["customer_rfm_scores"]
+    oracle.assert_same(job(spark, sf001), sf001, sql)
