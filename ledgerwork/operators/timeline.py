@@ -1,10 +1,13 @@
-"""Per-account timeline operators that stay balanced when one account is hot.
+"""Per-account timeline operators that stay balanced however hot one account is.
 
 A window partitioned by account alone sends all of an account's rows to one
-task, and one account may carry a large share of all transactions. These
-operators partition by (account, time bucket) instead and carry what a
-bucket needs from earlier buckets through small per-bucket aggregates, so the
-largest task holds one account's rows of one bucket.
+task, and one account (or one account-day) may carry a large share of all
+transactions. These operators range-partition the rows by (account, time,
+tie-break) instead: Spark picks the partition bounds from a sample, so a hot
+account is split across many partitions by time. The partitioning is
+checkpointed, which pins each row's partition, and whatever a partition
+needs from earlier ones (a running total, the previous time, the open
+session) comes from a small table with one row per partition and account.
 """
 
 from __future__ import annotations
@@ -22,46 +25,77 @@ def micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
 
 
-def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str,
-                bucket: Column) -> DataFrame:
+def event_time(ts: Column) -> Column:
+    """A zone-less timestamp as the instant of the same wall-clock time in UTC.
+
+    Watermarks and event-time windows need an instant; reading the wall
+    clock as UTC keeps hour boundaries on the wall clock whatever the
+    session's time zone.
+    """
+    return F.timestamp_micros(micros(ts))
+
+
+def wall_clock(instant: Column) -> Column:
+    """The inverse of ``event_time``: an instant back to its UTC wall-clock time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant),
+                           F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
+def range_buckets(df: DataFrame, key: str, order: list[str],
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``_b``: the range partition of each row by (key, *order), pinned by a checkpoint.
+
+    Buckets are ordered: within a key, a lower bucket holds earlier rows.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, key, *order)
+              .withColumn("_b", F.spark_partition_id())
+              .checkpoint(eager=True))
+
+
+def _earlier(key: str) -> Window:
+    return Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
 
-    ``bucket`` must be non-decreasing in ``order`` (for example the day of a
-    timestamp that leads the order). Rows are summed within (key, bucket);
-    each bucket then adds the total of the key's earlier buckets, computed
-    over one row per bucket.
+    ``order`` must make rows of a key unique (end it with an id).
     """
-    d = df.withColumn("_b", bucket)
+    d = range_buckets(df, key, order)
     totals = d.groupBy(key, "_b").agg(F.sum(value).alias("_bt"))
-    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_b", F.coalesce(F.sum("_bt").over(earlier), F.lit(0))
+    offsets = totals.select(key, "_b", F.coalesce(F.sum("_bt").over(_earlier(key)), F.lit(0))
                             .alias("_off"))
     upto = (Window.partitionBy(key, "_b").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (d.withColumn("_in", F.sum(value).over(upto))
              .join(offsets, [key, "_b"])
-             .withColumn(out, F.col("_off") + F.col("_in"))
-             .drop("_b", "_in", "_off"))
+             .select(*df.columns, (F.col("_off") + F.col("_in")).alias(out)))
 
 
-def trailing_count(df: DataFrame, key: str, ts: str, window_us: int, out: str) -> DataFrame:
+def trailing_count(df: DataFrame, key: str, ts: str, tiebreak: str, window_us: int,
+                   out: str) -> DataFrame:
     """Add ``out``: rows of the same key with time in [t - window, t], ties included.
 
-    Time is cut into buckets of the window's length; each row is also copied
-    into the next bucket as context, so the range window of a bucket sees
-    every row that can fall in its rows' frames.
+    Each row adds two weightless probes: one just before every row at
+    t - window and one just after every row at t. A running count of the
+    real rows in (key, time, kind) order read at the two probes gives the
+    rows in between, so no row's frame has to fit in one task.
     """
     t = micros(F.col(ts))
-    b = F.floor(t / F.lit(window_us)).cast("long")
-    d = df.withColumn("_t", t).withColumn("_b", b)
-    copies = F.explode(F.array(
-        F.struct(F.col("_b").alias("_pb"), F.lit(True).alias("_own")),
-        F.struct((F.col("_b") + 1).alias("_pb"), F.lit(False).alias("_own"))))
-    d = d.select("*", copies.alias("_c")).select("*", "_c._pb", "_c._own").drop("_c")
-    w = Window.partitionBy(key, "_pb").orderBy("_t").rangeBetween(-window_us, 0)
-    return (d.withColumn(out, F.count(F.lit(1)).over(w))
-             .where(F.col("_own"))
-             .drop("_t", "_b", "_pb", "_own"))
+    base = df.select(key, tiebreak, t.alias("_t"))
+    events = (base.select(key, tiebreak, "_t", F.lit(1).alias("_kind"), F.lit(1).alias("_w"))
+              .unionByName(base.select(key, tiebreak, (F.col("_t") - window_us).alias("_t"),
+                                       F.lit(0).alias("_kind"), F.lit(0).alias("_w")))
+              .unionByName(base.select(key, tiebreak, "_t", F.lit(2).alias("_kind"),
+                                       F.lit(0).alias("_w"))))
+    counted = running_sum(events, key, ["_t", "_kind", tiebreak], "_w", "_c")
+    probes = (counted.where(F.col("_kind") != 1)
+              .groupBy(key, tiebreak)
+              .agg(F.sum(F.when(F.col("_kind") == 2, F.col("_c"))).alias("_hi"),
+                   F.sum(F.when(F.col("_kind") == 0, F.col("_c"))).alias("_lo")))
+    return (df.join(probes, [key, tiebreak])
+              .select(*df.columns, (F.col("_hi") - F.col("_lo")).cast("bigint").alias(out)))
 
 
 def sessions(df: DataFrame, key: str, ts: str, tiebreak: str, gap_us: int) -> DataFrame:
@@ -70,41 +104,20 @@ def sessions(df: DataFrame, key: str, ts: str, tiebreak: str, gap_us: int) -> Da
     A row starts a session when the time since the key's previous row
     exceeds ``gap_us``; a gap equal to it continues the session. Start times
     strictly increase within a key, so the session's start identifies it.
-    Buckets are calendar days; the previous row of a day's first row and the
-    session running at the start of a day come from per-day aggregates.
+    The previous row of a bucket's first row, and the session open when a
+    bucket starts, come from per-bucket aggregates of earlier buckets.
     """
-    d = df.withColumn("_day", F.to_date(F.col(ts))).withColumn("_t", micros(F.col(ts)))
-    in_day = Window.partitionBy(key, "_day").orderBy("_t", tiebreak)
-    d = d.withColumn("_prev_in", F.lag("_t").over(in_day))
-    per_day = d.groupBy(key, "_day").agg(F.max("_t").alias("_last"))
-    by_day = Window.partitionBy(key).orderBy("_day")
-    per_day = per_day.select(key, "_day", F.lag("_last").over(by_day).alias("_prev_day"))
-    d = d.join(per_day, [key, "_day"])
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_day"))
-    start = F.when(prev.isNull() | ((F.col("_t") - prev) > gap_us), F.col(ts))
-    d = d.withColumn("_start", start)
-    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = range_buckets(df.withColumn("_t", micros(F.col(ts))), key, ["_t", tiebreak])
+    in_bucket = Window.partitionBy(key, "_b").orderBy("_t", tiebreak)
+    d = d.withColumn("_prev_in", F.lag("_t").over(in_bucket))
+    last = d.groupBy(key, "_b").agg(F.max("_t").alias("_last"))
+    last = last.select(key, "_b", F.max("_last").over(_earlier(key)).alias("_prev_b"))
+    d = d.join(last, [key, "_b"])
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_b"))
+    d = d.withColumn("_start", F.when(prev.isNull() | ((F.col("_t") - prev) > gap_us), F.col(ts)))
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_open", F.max("_start").over(upto))
-    starts = d.groupBy(key, "_day").agg(F.max("_start").alias("_day_start"))
-    carried = starts.select(
-        key, "_day",
-        F.max("_day_start").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    return (d.join(carried, [key, "_day"])
-             .withColumn("session_start", F.coalesce(F.col("_open"), F.col("_carry")))
-             .drop("_day", "_t", "_prev_in", "_prev_day", "_start", "_open", "_carry"))
-
-
-def event_time(ts: Column) -> Column:
-    """A zone-less timestamp as the instant of the same wall-clock time in UTC.
-
-    Watermarks and event-time windows need an instant; reading the wall
-    clock as UTC keeps hour boundaries on the wall clock whatever the
-    session's time zone.
-    """
-    return F.timestamp_micros(micros(ts))
-
-
-def wall_clock(instant: Column) -> Column:
-    """The inverse of ``event_time``: an instant back to its UTC wall-clock time."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant),
-                           F.lit(_EPOCH).cast("timestamp_ntz"))
+    opened = d.groupBy(key, "_b").agg(F.max("_start").alias("_bs"))
+    opened = opened.select(key, "_b", F.max("_bs").over(_earlier(key)).alias("_carry"))
+    return (d.join(opened, [key, "_b"])
+             .select(*df.columns, F.coalesce(F.col("_open"), F.col("_carry")).alias("session_start")))

@@ -1,9 +1,8 @@
 """Account monitoring and fraud analytics over the loaded fact.
 
-Per-account timelines (running balances, velocity, sessions) partition by
-account and time bucket through ``ledgerwork.operators.timeline``, so an
-account that carries a large share of all transactions is split over many
-tasks. Per-account statistics are aggregated first and joined back.
+Per-account timelines (running balances, velocity, sessions) range-partition
+by account and time through ``ledgerwork.operators.timeline``, so an account
+that carries a large share of all transactions is split over many tasks. Per-account statistics are aggregated first and joined back.
 """
 
 from __future__ import annotations
@@ -52,7 +51,7 @@ def account_running_balance(fact: DataFrame) -> DataFrame:
                     R.signed_amount(F.col("transaction_type"), F.col("amount"))
                     .cast("decimal(18,2)").alias("signed_amount")))
     r = running_sum(base, "account_id", ["transaction_at", "transaction_id"], "signed_amount",
-                    "running_net", F.to_date("transaction_at"))
+                    "running_net")
     return r.select("transaction_id", "account_id", "transaction_at", "signed_amount",
                     _dec(F.col("running_net")).alias("running_net"))
 
@@ -91,8 +90,8 @@ def velocity_alerts(fact: DataFrame, window_minutes: int = 10, n: int = 5) -> Da
     """Facts that complete n or more facts of one account within the window."""
     base = (fact.where(F.col("account_id").isNotNull() & F.col("transaction_at").isNotNull())
             .select("transaction_id", "account_id", "transaction_at"))
-    c = trailing_count(base, "account_id", "transaction_at", window_minutes * 60_000_000,
-                       "count_in_window")
+    c = trailing_count(base, "account_id", "transaction_at", "transaction_id",
+                       window_minutes * 60_000_000, "count_in_window")
     return c.where(F.col("count_in_window") >= n)
 
 

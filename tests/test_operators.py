@@ -7,7 +7,6 @@ on both sides of midnight.
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from ledgerwork.operators.dedup import dedup_by_key, keep_first
 from ledgerwork.operators.graph import linked_components
@@ -34,8 +33,7 @@ def frame(spark, rows):
 def test_running_sum_matches_brute_force(spark):
     rows = timeline_rows()
     df = frame(spark, rows)
-    got = {r["id"]: r["run"] for r in running_sum(df, "acct", ["t", "id"], "v", "run",
-                                                  F.to_date("t")).collect()}
+    got = {r["id"]: r["run"] for r in running_sum(df, "acct", ["t", "id"], "v", "run").collect()}
     want = {}
     for acct in {r[1] for r in rows}:
         total = 0
@@ -49,7 +47,7 @@ def test_trailing_count_matches_brute_force(spark):
     rows = timeline_rows()
     df = frame(spark, rows)
     w = 600
-    got = {r["id"]: r["c"] for r in trailing_count(df, "acct", "t", w * 1_000_000, "c").collect()}
+    got = {r["id"]: r["c"] for r in trailing_count(df, "acct", "t", "id", w * 1_000_000, "c").collect()}
     want = {r[0]: sum(1 for o in rows if o[1] == r[1] and
                       r[2] - dt.timedelta(seconds=w) <= o[2] <= r[2]) for r in rows}
     assert got == want
