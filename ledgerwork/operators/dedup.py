@@ -7,13 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwork.sources.files import input_bytes
+from ledgerwork.sources.files import is_large
 
 # Above this many repeated keys the split dedup falls back to one window dedup.
 MAX_REPEATED_KEYS = 1_000_000
-# Inputs smaller than this are deduplicated with one window: the split's
-# extra jobs cost more than the shuffle they save.
-SPLIT_MIN_BYTES = 1 << 30
 
 
 def dedup_by_key(df: DataFrame, key: str, order_by: Sequence[str] = (),
@@ -26,7 +23,7 @@ def dedup_by_key(df: DataFrame, key: str, order_by: Sequence[str] = (),
     independent of partitioning.
 
     Large inputs (``split``; by default when the files read are at least
-    ``SPLIT_MIN_BYTES``) are split: most keys arrive once, so a key-only
+    ``settings.LARGE_INPUT_BYTES``) are split: most keys arrive once, so a key-only
     aggregation finds the repeated keys and checkpoints them; when there are
     at most ``max_repeated_keys`` of them they are broadcast, rows of keys
     that arrive once pass through without any shuffle and keep only the
@@ -37,7 +34,7 @@ def dedup_by_key(df: DataFrame, key: str, order_by: Sequence[str] = (),
     if drop_null_keys:
         df = df.where(F.col(key).isNotNull())
     if split is None:
-        split = input_bytes(df) >= SPLIT_MIN_BYTES
+        split = is_large(df)
     if not split:
         return window_dedup(df, key, order_by)
     repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))

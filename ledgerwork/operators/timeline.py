@@ -17,6 +17,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwork.sources.files import is_large
+
 _EPOCH = _dt.datetime(1970, 1, 1)
 
 
@@ -57,11 +59,21 @@ def _earlier(key: str) -> Window:
     return Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
+def _scalable(df: DataFrame, scalable: bool | None) -> bool:
+    return is_large(df) if scalable is None else scalable
+
+
+def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str,
+                scalable: bool | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
 
-    ``order`` must make rows of a key unique (end it with an id).
+    ``order`` must make rows of a key unique (end it with an id). Small
+    inputs (see ``settings.LARGE_INPUT_BYTES``) use one window per key.
     """
+    upto_key = (Window.partitionBy(key).orderBy(*order)
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    if not _scalable(df, scalable):
+        return df.withColumn(out, F.sum(value).over(upto_key))
     d = range_buckets(df, key, order)
     totals = d.groupBy(key, "_b").agg(F.sum(value).alias("_bt"))
     offsets = totals.select(key, "_b", F.coalesce(F.sum("_bt").over(_earlier(key)), F.lit(0))
@@ -74,22 +86,26 @@ def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str)
 
 
 def trailing_count(df: DataFrame, key: str, ts: str, tiebreak: str, window_us: int,
-                   out: str) -> DataFrame:
+                   out: str, scalable: bool | None = None) -> DataFrame:
     """Add ``out``: rows of the same key with time in [t - window, t], ties included.
 
     Each row adds two weightless probes: one just before every row at
     t - window and one just after every row at t. A running count of the
     real rows in (key, time, kind) order read at the two probes gives the
-    rows in between, so no row's frame has to fit in one task.
+    rows in between, so no row's frame has to fit in one task. Small inputs
+    use one range window per key.
     """
     t = micros(F.col(ts))
+    if not _scalable(df, scalable):
+        frame = Window.partitionBy(key).orderBy(t).rangeBetween(-window_us, 0)
+        return df.withColumn(out, F.count(F.lit(1)).over(frame))
     base = df.select(key, tiebreak, t.alias("_t"))
     events = (base.select(key, tiebreak, "_t", F.lit(1).alias("_kind"), F.lit(1).alias("_w"))
               .unionByName(base.select(key, tiebreak, (F.col("_t") - window_us).alias("_t"),
                                        F.lit(0).alias("_kind"), F.lit(0).alias("_w")))
               .unionByName(base.select(key, tiebreak, "_t", F.lit(2).alias("_kind"),
                                        F.lit(0).alias("_w"))))
-    counted = running_sum(events, key, ["_t", "_kind", tiebreak], "_w", "_c")
+    counted = running_sum(events, key, ["_t", "_kind", tiebreak], "_w", "_c", scalable=True)
     probes = (counted.where(F.col("_kind") != 1)
               .groupBy(key, tiebreak)
               .agg(F.sum(F.when(F.col("_kind") == 2, F.col("_c"))).alias("_hi"),
@@ -98,16 +114,21 @@ def trailing_count(df: DataFrame, key: str, ts: str, tiebreak: str, window_us: i
               .select(*df.columns, (F.col("_hi") - F.col("_lo")).cast("bigint").alias(out)))
 
 
-def sessions(df: DataFrame, key: str, ts: str, tiebreak: str, gap_us: int) -> DataFrame:
+def sessions(df: DataFrame, key: str, ts: str, tiebreak: str, gap_us: int,
+             scalable: bool | None = None) -> DataFrame:
     """Add ``session_start`` to each row: sessions split where the key is idle over the gap.
 
     A row starts a session when the time since the key's previous row
     exceeds ``gap_us``; a gap equal to it continues the session. Start times
     strictly increase within a key, so the session's start identifies it.
     The previous row of a bucket's first row, and the session open when a
-    bucket starts, come from per-bucket aggregates of earlier buckets.
+    bucket starts, come from per-bucket aggregates of earlier buckets. Small
+    inputs use one window per key.
     """
-    d = range_buckets(df.withColumn("_t", micros(F.col(ts))), key, ["_t", tiebreak])
+    if not _scalable(df, scalable):
+        d = df.withColumn("_t", micros(F.col(ts))).withColumn("_b", F.lit(0))
+    else:
+        d = range_buckets(df.withColumn("_t", micros(F.col(ts))), key, ["_t", tiebreak])
     in_bucket = Window.partitionBy(key, "_b").orderBy("_t", tiebreak)
     d = d.withColumn("_prev_in", F.lag("_t").over(in_bucket))
     last = d.groupBy(key, "_b").agg(F.max("_t").alias("_last"))

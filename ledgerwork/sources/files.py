@@ -15,3 +15,9 @@ def input_bytes(df: DataFrame) -> int:
         p = jvm.org.apache.hadoop.fs.Path(f)
         total += p.getFileSystem(conf).getFileStatus(p).getLen()
     return total
+
+
+def is_large(df: DataFrame) -> bool:
+    """Whether ``df`` reads at least ``settings.LARGE_INPUT_BYTES`` of files."""
+    from ledgerwork import settings
+    return input_bytes(df) >= settings.LARGE_INPUT_BYTES

@@ -7,6 +7,8 @@ on both sides of midnight.
 import datetime as dt
 import random
 
+import pytest
+
 
 from ledgerwork.operators.dedup import dedup_by_key, keep_first
 from ledgerwork.operators.graph import linked_components
@@ -30,10 +32,12 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, "id long, acct long, t timestamp_ntz, v long")
 
 
-def test_running_sum_matches_brute_force(spark):
+@pytest.mark.parametrize("scalable", [True, False])
+def test_running_sum_matches_brute_force(spark, scalable):
     rows = timeline_rows()
     df = frame(spark, rows)
-    got = {r["id"]: r["run"] for r in running_sum(df, "acct", ["t", "id"], "v", "run").collect()}
+    got = {r["id"]: r["run"] for r in running_sum(df, "acct", ["t", "id"], "v", "run",
+                                                  scalable=scalable).collect()}
     want = {}
     for acct in {r[1] for r in rows}:
         total = 0
@@ -43,22 +47,25 @@ def test_running_sum_matches_brute_force(spark):
     assert got == want
 
 
-def test_trailing_count_matches_brute_force(spark):
+@pytest.mark.parametrize("scalable", [True, False])
+def test_trailing_count_matches_brute_force(spark, scalable):
     rows = timeline_rows()
     df = frame(spark, rows)
     w = 600
-    got = {r["id"]: r["c"] for r in trailing_count(df, "acct", "t", "id", w * 1_000_000, "c").collect()}
+    got = {r["id"]: r["c"] for r in trailing_count(df, "acct", "t", "id", w * 1_000_000, "c",
+                                                   scalable=scalable).collect()}
     want = {r[0]: sum(1 for o in rows if o[1] == r[1] and
                       r[2] - dt.timedelta(seconds=w) <= o[2] <= r[2]) for r in rows}
     assert got == want
 
 
-def test_sessions_match_brute_force(spark):
+@pytest.mark.parametrize("scalable", [True, False])
+def test_sessions_match_brute_force(spark, scalable):
     rows = timeline_rows()
     df = frame(spark, rows)
     gap = 1800
     got = {r["id"]: r["session_start"] for r in
-           sessions(df, "acct", "t", "id", gap * 1_000_000).collect()}
+           sessions(df, "acct", "t", "id", gap * 1_000_000, scalable=scalable).collect()}
     want = {}
     for acct in {r[1] for r in rows}:
         prev, start = None, None

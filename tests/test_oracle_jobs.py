@@ -136,12 +136,13 @@ def test_odd_rows_match_statements(spark, data_root):
         oracle.assert_same(job(spark, odd), odd, sql)
 
 
-def test_split_dedup_path_matches_statements(spark, sf001, monkeypatch):
-    """Large inputs take the split dedup; force it here and compare."""
-    from ledgerwork.operators import dedup
-    monkeypatch.setattr(dedup, "SPLIT_MIN_BYTES", 0)
+def test_large_input_plans_match_statements(spark, sf001, monkeypatch):
+    """Large inputs take the split dedup and range-partitioned timelines; force them."""
+    from ledgerwork import settings
+    monkeypatch.setattr(settings, "LARGE_INPUT_BYTES", 0)
     for name in ("load_fact_transactions", "load_dim_customers", "load_dim_accounts",
-                 "top_branch_per_region", "customer_360_profile"):
+                 "top_branch_per_region", "customer_360_profile", "account_running_balance",
+                 "velocity_alerts", "digital_sessions"):
         job, sql = CASES[name]
         oracle.assert_same(job(spark, sf001), sf001, sql)
 
