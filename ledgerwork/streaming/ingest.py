@@ -24,15 +24,24 @@ from ledgerwork.streaming.sources import _is_dir, stream_extract
 
 
 def _new_keys(spark: SparkSession, batch: DataFrame, sink: str, key: str) -> DataFrame:
-    """Rows of ``batch`` whose key the sink does not hold yet."""
+    """Rows of ``batch`` whose key the sink does not hold yet.
+
+    Only sink rows inside the batch's key range are read: sink files are
+    written sorted by key, so Parquet statistics skip the row groups of
+    other ranges and the check does not grow with the whole sink.
+    """
     if not _is_dir(spark, sink):
         return batch
-    written = spark.read.parquet(sink).select(key)
+    lo, hi = batch.agg(F.min(key), F.max(key)).first()
+    if lo is None:
+        return batch
+    written = (spark.read.parquet(sink).select(key)
+               .where(F.col(key).between(F.lit(lo), F.lit(hi))))
     return batch.join(written, key, "left_anti")
 
 
-def _append(df: DataFrame, sink: str) -> None:
-    df.write.mode("append").parquet(sink)
+def _append(df: DataFrame, sink: str, key: str) -> None:
+    df.sortWithinPartitions(key).write.mode("append").parquet(sink)
 
 
 def ingest_facts(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -46,7 +55,7 @@ def ingest_facts(spark: SparkSession, source: str, sink: str, checkpoint: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         staged = dedup_by_key(stage(batch, specs.TRANSACTIONS), "transaction_id")
         fresh = _new_keys(spark, staged, sink, "transaction_id")
-        _append(L.fact_from_staged(fresh, at), sink)
+        _append(L.fact_from_staged(fresh, at), sink, "transaction_id")
 
     return _start(stream_extract(spark, source, specs.TRANSACTIONS), write_batch, checkpoint,
                   available_now)
@@ -58,7 +67,7 @@ def ingest_fraud_labels(spark: SparkSession, source: str, sink: str, checkpoint:
     """Stream the fraud label extract into a label sink, each id written once."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         labels = L.dim_fraud_labels(batch, at)
-        _append(_new_keys(spark, labels, sink, "transaction_id"), sink)
+        _append(_new_keys(spark, labels, sink, "transaction_id"), sink, "transaction_id")
 
     return _start(stream_extract(spark, source, specs.FRAUD_LABELS), write_batch, checkpoint,
                   available_now)
@@ -71,7 +80,7 @@ def ingest_trx_feed(spark: SparkSession, source: str, sink: str, checkpoint: str
         s = stage(batch, specs.TRX_FEED)
         first = keep_first(s, "transaction_id", "line_no").where(F.col("transaction_id").isNotNull())
         fresh = _new_keys(spark, first, sink, "transaction_id")
-        _append(L.parse_trx_feed(fresh).drop("line_no"), sink)
+        _append(L.parse_trx_feed(fresh).drop("line_no"), sink, "transaction_id")
 
     return _start(stream_extract(spark, source, specs.TRX_FEED), write_batch, checkpoint,
                   available_now)
