@@ -69,6 +69,27 @@ def account_end_of_day_balance(fact: DataFrame) -> DataFrame:
                     F.col("c.balance_after").alias("closing_balance"))
 
 
+def account_monthly_statement(fact: DataFrame) -> DataFrame:
+    """A statement line per account and month from its successful transactions.
+
+    Opening balance is the balance before the month's first transaction and
+    closing balance the balance after its last (by posting time, then id),
+    as stored; money in and out are summed by the sign of the type.
+    """
+    out = R.is_outgoing(F.col("transaction_type"))
+    g = (fact.where((F.col("status") == "SUCCESS") & F.col("account_id").isNotNull()
+                    & F.col("transaction_date").isNotNull() & F.col("transaction_at").isNotNull())
+         .groupBy("account_id", cal.month_start(F.col("transaction_date")).alias("month_start"))
+         .agg(F.count(F.lit(1)).alias("transactions"),
+              _zero_sum(F.when(~out, F.col("amount"))).alias("money_in"),
+              _zero_sum(F.when(out, F.col("amount"))).alias("money_out"),
+              F.min(F.struct("transaction_at", "transaction_id", "balance_before")).alias("o"),
+              F.max(F.struct("transaction_at", "transaction_id", "balance_after")).alias("c")))
+    return g.select("account_id", "month_start", "transactions",
+                    F.col("o.balance_before").alias("opening_balance"), "money_in", "money_out",
+                    F.col("c.balance_after").alias("closing_balance"))
+
+
 def cash_threshold_report(fact: DataFrame, accounts: DataFrame, customers: DataFrame,
                           threshold: int = 10_000_000) -> DataFrame:
     """Customer-days whose cash deposits plus withdrawals reach the threshold."""
@@ -227,6 +248,18 @@ FROM fact WHERE status = 'SUCCESS' AND account_id IS NOT NULL AND transaction_da
 GROUP BY 1, 2
 """, **_F)
 
+ACCOUNT_MONTHLY_STATEMENT_SQL = with_loaded(f"""
+SELECT account_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month_start,
+       count(*) AS transactions,
+       first(balance_before ORDER BY transaction_at, transaction_id) AS opening_balance,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT {_OUT}), 0) AS DECIMAL(38,2)) AS money_in,
+       CAST(coalesce(sum(amount) FILTER (WHERE {_OUT}), 0) AS DECIMAL(38,2)) AS money_out,
+       last(balance_after ORDER BY transaction_at, transaction_id) AS closing_balance
+FROM fact WHERE status = 'SUCCESS' AND account_id IS NOT NULL AND transaction_date IS NOT NULL
+  AND transaction_at IS NOT NULL
+GROUP BY 1, 2
+""", **_F)
+
 CASH_THRESHOLD_REPORT_SQL = with_loaded("""
 SELECT * FROM (
   SELECT c.customer_id, f.transaction_date, c.full_name, count(*) AS transactions,

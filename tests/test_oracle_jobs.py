@@ -61,6 +61,8 @@ CASES = {
     "account_end_of_day_balance": (jobs.account_end_of_day_balance,
                                    K.ACCOUNT_END_OF_DAY_BALANCE_SQL),
     "cash_threshold_report": (jobs.cash_threshold_report, K.CASH_THRESHOLD_REPORT_SQL),
+    "account_monthly_statement": (jobs.account_monthly_statement,
+                                  K.ACCOUNT_MONTHLY_STATEMENT_SQL),
     "velocity_alerts": (jobs.velocity_alerts, K.VELOCITY_ALERTS_SQL),
     "digital_sessions": (jobs.digital_sessions, K.DIGITAL_SESSIONS_SQL),
     "amount_outliers_per_account": (jobs.amount_outliers_per_account,
