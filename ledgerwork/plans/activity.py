@@ -493,3 +493,10 @@ SELECT c.customer_id, c.registration_date, min(f.transaction_date) AS first_tran
        CAST(min(f.transaction_date) - c.registration_date AS INTEGER) AS days_to_first
 {_JOIN_OWNER} WHERE f.transaction_date IS NOT NULL GROUP BY 1, 2
 """, **_FAC)
+
+HEAVY_HITTER_ACCOUNTS_SQL = with_loaded("""
+SELECT account_id, count(*) AS approx_transactions,
+       count(*) * 100.0 / (SELECT count(*) FROM fact) AS share_pct
+FROM fact WHERE account_id IS NOT NULL GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM fact)
+""", **_F)

@@ -42,6 +42,7 @@ CASES = {
                                             A.MONTHLY_ACTIVE_CUSTOMERS_BY_SEGMENT_SQL),
     "customer_rfm_scores": (jobs.customer_rfm_scores, A.CUSTOMER_RFM_SCORES_SQL),
     "high_value_daily_summary": (jobs.high_value_daily_summary, A.HIGH_VALUE_DAILY_SUMMARY_SQL),
+    "heavy_hitter_accounts": (jobs.heavy_hitter_accounts, A.HEAVY_HITTER_ACCOUNTS_SQL),
     "churn_rate_by_segment": (jobs.churn_rate_by_segment, A.CHURN_RATE_BY_SEGMENT_SQL),
     "churn_rollup": (jobs.churn_rollup, A.CHURN_ROLLUP_SQL),
     "customer_360_profile": (jobs.customer_360_profile, A.CUSTOMER_360_PROFILE_SQL),
