@@ -14,6 +14,9 @@ tables put them under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwork.plans import activity as A
@@ -34,6 +37,12 @@ from ledgerwork.streaming import monitors as SM
 from ledgerwork.tables import ExtractTables, PublishedTables, tables_for
 
 
+def _work(spark: SparkSession, name: str, source: str) -> str:
+    """Default work folder of a writing job for one source folder."""
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return job_dir(spark, f"{name}/{tag}")
+
+
 def _t(spark: SparkSession, source: str) -> ExtractTables | PublishedTables:
     """Tables of ``source``: a published warehouse, or a folder of raw extracts."""
     return tables_for(spark, source)
@@ -340,7 +349,7 @@ def feed_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Load all nine tables; raise after publishing the others if any load failed."""
-    result = W.load_warehouse(spark, source, warehouse or job_dir(spark, "warehouse"))
+    result = W.load_warehouse(spark, source, warehouse or _work(spark, "warehouse", source))
     if result.failures:
         raise RuntimeError(f"loads failed, previous versions kept: {result.failures}")
     return result.metrics
@@ -349,26 +358,27 @@ def load_warehouse(spark: SparkSession, source: str, warehouse: str | None = Non
 def load_fact_with_quarantine(spark: SparkSession, source: str,
                               warehouse: str | None = None) -> DataFrame:
     raw = _t(spark, source).raw("bank_transactions")
-    return W.load_fact_with_quarantine(spark, raw, warehouse or job_dir(spark, "quarantine"))
+    return W.load_fact_with_quarantine(spark, raw,
+                                       warehouse or _work(spark, "quarantine", source))
 
 
 def incremental_fact_merge(spark: SparkSession, source: str,
                            warehouse: str | None = None) -> DataFrame:
     raw = _t(spark, source).raw("bank_transactions")
-    return W.incremental_fact_merge(spark, raw, warehouse or job_dir(spark, "merge"))
+    return W.incremental_fact_merge(spark, raw, warehouse or _work(spark, "merge", source))
 
 
 def export_extracts_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     t = _t(spark, source)
     tables = {"dim_customers": t.customers, "dim_accounts": t.accounts,
               "fact_transactions": t.fact}
-    return W.export_csv(spark, tables, target or job_dir(spark, "exports"))
+    return W.export_csv(spark, tables, target or _work(spark, "exports", source))
 
 
 # -- streaming ------------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = job_dir(spark, f"streams/{name}")
+def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
+    root = _work(spark, f"streams/{name}", source)
     return root, f"{root}/_checkpoints"
 
 
@@ -383,19 +393,19 @@ def _ingested_facts(spark: SparkSession, source: str, root: str, ckpt: str) -> s
 
 
 def streaming_fact_ingest(spark: SparkSession, source: str) -> DataFrame:
-    root, ckpt = _stream_dirs(spark, "fact_ingest")
+    root, ckpt = _stream_dirs(spark, "fact_ingest", source)
     return spark.read.parquet(_ingested_facts(spark, source, root, ckpt))
 
 
 def streaming_daily_channel_totals(spark: SparkSession, source: str) -> DataFrame:
-    root, ckpt = _stream_dirs(spark, "daily_channel_totals")
+    root, ckpt = _stream_dirs(spark, "daily_channel_totals", source)
     facts = _ingested_facts(spark, source, root, ckpt)
     _run(SM.daily_channel_totals(spark, facts, root, f"{ckpt}/totals"))
     return TableStore(spark, root).read("daily_channel_totals")
 
 
 def streaming_failed_bursts(spark: SparkSession, source: str) -> DataFrame:
-    root, ckpt = _stream_dirs(spark, "failed_bursts")
+    root, ckpt = _stream_dirs(spark, "failed_bursts", source)
     facts = _ingested_facts(spark, source, root, ckpt)
     t = _t(spark, source)
     _run(SM.failed_bursts(spark, facts, t.accounts, t.customers, root, f"{ckpt}/bursts"))
@@ -403,7 +413,7 @@ def streaming_failed_bursts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def streaming_hourly_counts_watermark(spark: SparkSession, source: str) -> DataFrame:
-    root, ckpt = _stream_dirs(spark, "hourly_counts")
+    root, ckpt = _stream_dirs(spark, "hourly_counts", source)
     facts = _ingested_facts(spark, source, root, ckpt)
     sink = f"{root}/hourly_counts"
     _run(SM.hourly_counts(spark, facts, sink, f"{ckpt}/hourly"))
@@ -411,7 +421,7 @@ def streaming_hourly_counts_watermark(spark: SparkSession, source: str) -> DataF
 
 
 def streaming_fraud_label_join(spark: SparkSession, source: str) -> DataFrame:
-    root, ckpt = _stream_dirs(spark, "fraud_label_join")
+    root, ckpt = _stream_dirs(spark, "fraud_label_join", source)
     facts = _ingested_facts(spark, source, root, ckpt)
     labels = f"{root}/fraud_labels"
     _run(SI.ingest_fraud_labels(spark, source, labels, f"{ckpt}/label_ingest"))
@@ -421,7 +431,7 @@ def streaming_fraud_label_join(spark: SparkSession, source: str) -> DataFrame:
 
 
 def streaming_trx_sample_ingest(spark: SparkSession, source: str) -> DataFrame:
-    root, ckpt = _stream_dirs(spark, "trx_sample_ingest")
+    root, ckpt = _stream_dirs(spark, "trx_sample_ingest", source)
     sink = f"{root}/trx_sample"
     _run(SI.ingest_trx_feed(spark, source, sink, f"{ckpt}/feed"))
     return spark.read.parquet(sink)
@@ -452,7 +462,7 @@ def sample_fraud_labels(spark: SparkSession, source: str) -> DataFrame:
 # -- models ------------------------------------------------------------------------------
 
 def _model_path(spark: SparkSession, name: str) -> str:
-    import uuid
+    """A new folder for one trained model."""
     return f"{job_dir(spark, 'models')}/{name}-{uuid.uuid4().hex}"
 
 
