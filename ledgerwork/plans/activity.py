@@ -335,7 +335,7 @@ _JOIN_OWNER = ("FROM fact f JOIN dim_accounts a ON f.account_id = a.account_id "
 HOURLY_CHANNEL_PROFILE_SQL = with_loaded(f"""
 SELECT channel_id, transaction_hour, count(*) AS transactions,
        CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount,
-       {half_up_ratio_sql("count_if(status = 'SUCCESS') * 100", 'count(*)')} AS success_pct
+       {half_up_ratio_sql("count(*) FILTER (WHERE status = 'SUCCESS') * 100", 'count(*)')} AS success_pct
 FROM fact GROUP BY 1, 2
 """, **_F)
 
@@ -390,34 +390,34 @@ FROM rfm r
 """, **_FAC)
 
 HIGH_VALUE_DAILY_SUMMARY_SQL = with_loaded(f"""
-SELECT transaction_date, count(*) AS transactions, count_if(is_high_value_trx) AS high_value_transactions,
+SELECT transaction_date, count(*) AS transactions, count(*) FILTER (WHERE is_high_value_trx) AS high_value_transactions,
        CAST(coalesce(sum(amount) FILTER (WHERE is_high_value_trx), 0) AS DECIMAL(38,2)) AS high_value_amount,
-       {half_up_ratio_sql('count_if(is_high_value_trx) * 100', 'count(*)')} AS high_value_pct
+       {half_up_ratio_sql('count(*) FILTER (WHERE is_high_value_trx) * 100', 'count(*)')} AS high_value_pct
 FROM fact WHERE transaction_date IS NOT NULL GROUP BY 1
 """, **_F)
 
 CHURN_RATE_BY_SEGMENT_SQL = with_loaded(f"""
-SELECT geography, age_group, count(*) AS customers, count_if(exited) AS exited_customers,
-       {half_up_ratio_sql('count_if(exited) * 100', 'count(exited)')} AS exit_rate_pct
+SELECT geography, age_group, count(*) AS customers, count(*) FILTER (WHERE exited) AS exited_customers,
+       {half_up_ratio_sql('count(*) FILTER (WHERE exited) * 100', 'count(exited)')} AS exit_rate_pct
 FROM churn_clean GROUP BY 1, 2
 """, churn_clean=L.CHURN_CLEAN_SQL)
 
 CHURN_ROLLUP_SQL = with_loaded(f"""
 SELECT CAST(3 - bit_count(CAST(GROUPING(geography, gender, age_group) AS INTEGER)) AS INTEGER)
          AS grouping_level,
-       geography, gender, age_group, count(*) AS customers, count_if(exited) AS exited_customers,
-       {half_up_ratio_sql('count_if(exited) * 100', 'count(exited)')} AS exit_rate_pct
+       geography, gender, age_group, count(*) AS customers, count(*) FILTER (WHERE exited) AS exited_customers,
+       {half_up_ratio_sql('count(*) FILTER (WHERE exited) * 100', 'count(exited)')} AS exit_rate_pct
 FROM churn_clean GROUP BY ROLLUP (geography, gender, age_group)
 """, churn_clean=L.CHURN_CLEAN_SQL)
 
 CUSTOMER_360_PROFILE_SQL = with_loaded("""
 , acc AS (
-  SELECT a.customer_id, count(*) AS accounts, count_if(a.status = 'ACTIVE') AS active_accounts
+  SELECT a.customer_id, count(*) AS accounts, count(*) FILTER (WHERE a.status = 'ACTIVE') AS active_accounts
   FROM dim_accounts a GROUP BY 1
 ), act AS (
   SELECT a.customer_id, count(*) AS transactions, CAST(sum(f.amount) AS DECIMAL(38,2)) AS total_value,
          max(f.transaction_date) AS last_transaction_date,
-         count_if(l.is_fraud) AS confirmed_fraud
+         count(*) FILTER (WHERE l.is_fraud) AS confirmed_fraud
   FROM fact f JOIN dim_accounts a ON f.account_id = a.account_id
   LEFT JOIN dim_fraud_labels l ON l.transaction_id = f.transaction_id
   GROUP BY 1
@@ -442,15 +442,15 @@ GROUP BY 1, 2
 
 BRANCH_CUSTOMER_BASE_SQL = with_loaded(f"""
 SELECT b.region, b.branch_id, b.branch_name, count(*) AS customers,
-       count_if(c.is_active) AS active_customers,
+       count(*) FILTER (WHERE c.is_active) AS active_customers,
        {half_up_ratio_sql('sum(c.credit_score)', 'count(c.credit_score)')} AS avg_credit_score
 FROM dim_customers c JOIN dim_branches b ON c.branch_id = b.branch_id GROUP BY 1, 2, 3
 """, dim_customers=L.DIM_CUSTOMERS_SQL, dim_branches=L.DIM_BRANCHES_SQL)
 
 DIGITAL_ADOPTION_BY_SEGMENT_SQL = with_loaded(f"""
 SELECT CAST(date_trunc('month', f.transaction_date) AS DATE) AS month_start, c.segment,
-       count(*) AS transactions, count_if(ch.is_digital) AS digital_transactions,
-       {half_up_ratio_sql('count_if(ch.is_digital) * 100', 'count(*)')} AS digital_pct,
+       count(*) AS transactions, count(*) FILTER (WHERE ch.is_digital) AS digital_transactions,
+       {half_up_ratio_sql('count(*) FILTER (WHERE ch.is_digital) * 100', 'count(*)')} AS digital_pct,
        count(DISTINCT c.customer_id) FILTER (WHERE ch.is_digital) AS digital_customers
 {_JOIN_OWNER} JOIN dim_channels ch ON f.channel_id = ch.channel_id
 WHERE f.transaction_date IS NOT NULL GROUP BY 1, 2
@@ -466,23 +466,23 @@ GROUP BY 1
 """, dim_accounts=L.DIM_ACCOUNTS_SQL)
 
 SEGMENT_CREDIT_SALARY_MATRIX_SQL = with_loaded("""
-SELECT credit_score_segment, salary_segment, count(*) AS customers, count_if(is_active) AS active_customers
+SELECT credit_score_segment, salary_segment, count(*) AS customers, count(*) FILTER (WHERE is_active) AS active_customers
 FROM dim_customers GROUP BY 1, 2
 """, dim_customers=L.DIM_CUSTOMERS_SQL)
 
 INTEREST_SEGMENT_SUMMARY_SQL = with_loaded(f"""
 SELECT account_type, interest_segment, count(*) AS accounts,
        {half_up_ratio_sql('sum(interest_rate)', 'count(interest_rate)')} AS avg_interest_rate,
-       count_if(status = 'CLOSED') AS closed_accounts,
+       count(*) FILTER (WHERE status = 'CLOSED') AS closed_accounts,
        {half_up_ratio_sql('sum(account_age_years)', 'count(account_age_years)')} AS avg_account_age_years
 FROM dim_accounts GROUP BY 1, 2
 """, dim_accounts=L.DIM_ACCOUNTS_SQL)
 
 _TYPE_COLS = ",\n       ".join(
-    f"count_if(upper(f.transaction_type) = '{t}') AS {t.lower()}" for t in R.TRANSACTION_TYPES)
+    f"count(*) FILTER (WHERE upper(f.transaction_type) = '{t}') AS {t.lower()}" for t in R.TRANSACTION_TYPES)
 TRANSACTION_TYPE_MIX_BY_SEGMENT_SQL = with_loaded(f"""
 SELECT c.segment, {_TYPE_COLS},
-       count_if(upper(f.transaction_type) IS NULL OR upper(f.transaction_type) NOT IN
+       count(*) FILTER (WHERE upper(f.transaction_type) IS NULL OR upper(f.transaction_type) NOT IN
                 ({', '.join("'" + t + "'" for t in R.TRANSACTION_TYPES)})) AS other_types,
        count(*) AS total
 {_JOIN_OWNER} GROUP BY 1

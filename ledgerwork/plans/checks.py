@@ -213,12 +213,12 @@ _LIMITS = specs.TRANSACTIONS.text_limits
 TRANSACTION_CONSTRAINT_VIOLATIONS_SQL = f"""
 WITH s AS ({staged_sql(specs.TRANSACTIONS)}),
 counts AS (
-  SELECT 'transaction_id' AS column_name, 'NULL_KEY' AS rule, count_if(transaction_id IS NULL) AS v FROM s
+  SELECT 'transaction_id' AS column_name, 'NULL_KEY' AS rule, count(*) FILTER (WHERE transaction_id IS NULL) AS v FROM s
   UNION ALL SELECT 'transaction_id', 'DUPLICATE_KEY',
     (SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM s WHERE transaction_id IS NOT NULL
                                           GROUP BY transaction_id))
-  {''.join(f"UNION ALL SELECT '{c}', 'TOO_LONG', count_if(length({c}) > {n}) FROM s " for c, n in _LIMITS.items())}
-  {''.join(f"UNION ALL SELECT '{c}', 'OVERFLOW', count_if(abs({c}) >= 10000000000000000) FROM s " for c in ('amount', 'balance_before', 'balance_after'))}
+  {''.join(f"UNION ALL SELECT '{c}', 'TOO_LONG', count(*) FILTER (WHERE length({c}) > {n}) FROM s " for c, n in _LIMITS.items())}
+  {''.join(f"UNION ALL SELECT '{c}', 'OVERFLOW', count(*) FILTER (WHERE abs({c}) >= 10000000000000000) FROM s " for c in ('amount', 'balance_before', 'balance_after'))}
 )
 SELECT 'bank_transactions' AS table_name, column_name, rule, CAST(v AS BIGINT) AS violating_rows
 FROM counts WHERE v > 0

@@ -12,8 +12,8 @@ from ledgerwork.plans.sqltext import with_loaded
 
 def feed_account_summary(sample: DataFrame) -> DataFrame:
     t = F.lower(F.col("transaction_type"))
-    gap_days = F.timestamp_diff("SECOND", F.col("previous_transaction_date"),
-                                F.col("transaction_date")) / 86400.0
+    gap_seconds = F.timestamp_diff("SECOND", F.col("previous_transaction_date"),
+                                   F.col("transaction_date"))
     return (sample.where(F.col("account_id").isNotNull()).groupBy("account_id")
             .agg(F.count(F.lit(1)).alias("transactions"),
                  F.coalesce(F.sum(F.when(t == "debit", F.col("transaction_amount"))), F.lit(0))
@@ -21,7 +21,7 @@ def feed_account_summary(sample: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(t == "credit", F.col("transaction_amount"))), F.lit(0))
                   .cast("decimal(38,2)").alias("total_credit"),
                  F.max("transaction_date").alias("last_transaction_date"),
-                 F.avg(gap_days).alias("avg_days_since_previous")))
+                 (F.avg(gap_seconds) / 86400.0).alias("avg_days_since_previous")))
 
 
 def feed_device_sharing(sample: DataFrame) -> DataFrame:
@@ -115,10 +115,10 @@ FROM trx_sample WHERE device_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT acc
 """, **_S)
 
 FEED_LOGIN_RISK_SQL = with_loaded("""
-SELECT account_id, count(*) AS transactions, count_if(login_attempts > 1) AS multi_login_transactions,
+SELECT account_id, count(*) AS transactions, count(*) FILTER (WHERE login_attempts > 1) AS multi_login_transactions,
        max(login_attempts) AS max_login_attempts,
        CAST(sum(transaction_amount) FILTER (WHERE login_attempts > 1) AS DECIMAL(38,2)) AS multi_login_amount
-FROM trx_sample WHERE account_id IS NOT NULL GROUP BY 1 HAVING count_if(login_attempts > 1) > 0
+FROM trx_sample WHERE account_id IS NOT NULL GROUP BY 1 HAVING count(*) FILTER (WHERE login_attempts > 1) > 0
 """, **_S)
 
 DEVICE_LINKED_ACCOUNT_CLUSTERS_SQL = with_loaded("""

@@ -215,8 +215,8 @@ _MART_BODY = f"""
 , base AS (SELECT * FROM fact WHERE transaction_date IS NOT NULL),
 g AS (
   SELECT t AS period_type, p AS period_start_date, count(*) AS n, sum(amount) AS s,
-         count(amount) AS c, count_if(status = 'SUCCESS') AS ok,
-         count_if(status = 'FAILED') AS failed, count_if(status = 'PENDING') AS pending
+         count(amount) AS c, count(*) FILTER (WHERE status = 'SUCCESS') AS ok,
+         count(*) FILTER (WHERE status = 'FAILED') AS failed, count(*) FILTER (WHERE status = 'PENDING') AS pending
   FROM (SELECT 'DAY' AS t, transaction_date AS p, * FROM base
         UNION ALL SELECT 'WEEK', CAST(date_trunc('week', transaction_date) AS DATE), * FROM base
         UNION ALL SELECT 'MONTH', CAST(date_trunc('month', transaction_date) AS DATE), * FROM base)

@@ -311,8 +311,8 @@ WHERE n >= 10 AND amount > account_mean + 3 * account_stddev
 
 FRAUD_RATE_BY_CHANNEL_MONTH_SQL = with_loaded(f"""
 SELECT CAST(date_trunc('month', f.transaction_date) AS DATE) AS month_start, ch.channel_name,
-       count(*) AS labelled, count_if(l.is_fraud) AS fraud,
-       {half_up_ratio_sql('count_if(l.is_fraud) * 100', 'count(*)')} AS fraud_pct,
+       count(*) AS labelled, count(*) FILTER (WHERE l.is_fraud) AS fraud,
+       {half_up_ratio_sql('count(*) FILTER (WHERE l.is_fraud) * 100', 'count(*)')} AS fraud_pct,
        CAST(coalesce(sum(f.amount) FILTER (WHERE l.is_fraud), 0) AS DECIMAL(38,2)) AS fraud_amount
 FROM dim_fraud_labels l JOIN fact f ON l.transaction_id = f.transaction_id
 JOIN dim_channels ch ON f.channel_id = ch.channel_id
@@ -321,7 +321,7 @@ WHERE f.transaction_date IS NOT NULL GROUP BY 1, 2
     dim_fraud_labels=L.DIM_FRAUD_LABELS_SQL)
 
 FRAUD_RISK_LEVEL_SUMMARY_SQL = with_loaded(f"""
-SELECT fraud_risk_level, fraud_type, count(*) AS labels, count_if(is_fraud) AS confirmed,
+SELECT fraud_risk_level, fraud_type, count(*) AS labels, count(*) FILTER (WHERE is_fraud) AS confirmed,
        {half_up_ratio_sql('sum(fraud_score)', 'count(fraud_score)', 4)} AS avg_score
 FROM dim_fraud_labels GROUP BY 1, 2
 """, dim_fraud_labels=L.DIM_FRAUD_LABELS_SQL)

@@ -287,8 +287,8 @@ def _metrics_sql(table: str, spec: specs.ExtractSpec, loaded_sql: str) -> str:
                 f"0 AS null_keys_dropped, 0 AS duplicates_removed, {loaded}")
     k = spec.key
     return (f"SELECT '{table}' AS table_name, count(*) AS rows_extracted, "
-            f"count_if({k} IS NULL) AS null_keys_dropped, "
-            f"count(*) - count_if({k} IS NULL) - count(DISTINCT {k}) AS duplicates_removed, "
+            f"count(*) FILTER (WHERE {k} IS NULL) AS null_keys_dropped, "
+            f"count(*) - count(*) FILTER (WHERE {k} IS NULL) - count(DISTINCT {k}) AS duplicates_removed, "
             f"{loaded} FROM ({S.staged(spec)})")
 
 

@@ -139,7 +139,7 @@ def _sql():
     fact = {"fact": L.FACT_TRANSACTIONS_SQL}
     totals = with_loaded("""
 SELECT transaction_date, channel_id, count(*) AS transactions,
-       CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount, count_if(status = 'SUCCESS') AS success_transactions
+       CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount, count(*) FILTER (WHERE status = 'SUCCESS') AS success_transactions
 FROM fact GROUP BY 1, 2
 """, **fact)
     join = with_loaded("""

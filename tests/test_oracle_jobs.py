@@ -126,17 +126,25 @@ def test_report_order(spark, sf001, name):
     oracle.assert_same(job(spark, sf001), sf001, sql, ordered=True)
 
 
-def test_odd_rows_match_statements(spark, data_root):
+ODD_ROW_JOBS = (
+    "load_fact_transactions", "load_dim_customers", "load_dim_accounts", "load_dim_branches",
+    "load_dim_channels", "load_dim_fraud_labels", "load_churn_clean", "load_trx_sample",
+    "mart_transaction_analytics", "top_branch_per_region", "segment_distribution",
+    "channel_monthly_share", "hourly_channel_profile", "churn_rollup", "customer_360_profile",
+    "account_running_balance", "digital_sessions", "velocity_alerts", "duplicate_key_report",
+    "customer_rfm_scores", "feed_account_summary", "device_linked_account_clusters",
+    "transaction_constraint_violations", "streaming_daily_channel_totals",
+)
+
+
+@pytest.mark.parametrize("name", ODD_ROW_JOBS)
+def test_odd_rows_match_statements(spark, data_root, name):
     """The small folder of nulls, repeats and repeated keys gives the same rows."""
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-rows folder next to the sample folders")
-    for name in ("load_fact_transactions", "load_dim_customers", "load_dim_accounts",
-                 "load_trx_sample", "mart_transaction_analytics", "top_branch_per_region",
-                 "account_running_balance", "digital_sessions", "velocity_alerts",
-                 "duplicate_key_report", "customer_rfm_scores"):
-        job, sql = CASES[name]
-        oracle.assert_same(job(spark, odd), odd, sql)
+    job, sql = CASES[name]
+    oracle.assert_same(job(spark, odd), odd, sql)
 
 
 def test_large_input_plans_match_statements(spark, sf001, monkeypatch):
