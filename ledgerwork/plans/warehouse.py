@@ -30,14 +30,24 @@ class ConstraintError(ValueError):
     """A written table breaks its key constraint and is not published."""
 
 
-def check_key(spark: SparkSession, key: str, fmt: str = "parquet"):
-    """A publish check: the written table's key is never NULL and never repeated."""
+def check_key(spark: SparkSession, key: str, fmt: str = "parquet",
+              text_limits: dict[str, int] | None = None):
+    """A publish check: the key is never NULL or repeated and no text is over its limit.
+
+    Numbers cannot overflow their columns: decimal casts fail the load first.
+    """
     def check(path: str) -> None:
-        keys = spark.read.format(fmt).load(path).select(key)
-        bad = (keys.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        table = spark.read.format(fmt).load(path)
+        bad = (table.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
                .where(F.col(key).isNull() | (F.col("n") > 1)).limit(1).collect())
         if bad:
             raise ConstraintError(f"{path}: key {key} is NULL or repeated: {bad[0][0]!r}")
+        limits = {c: n for c, n in (text_limits or {}).items() if c in table.columns}
+        if limits:
+            row = table.agg(*[F.count_if(F.length(c) > n).alias(c) for c, n in limits.items()]).first()
+            over = {c: row[c] for c in limits if row[c]}
+            if over:
+                raise ConstraintError(f"{path}: text over its length limit in {over}")
     return check
 
 
@@ -59,6 +69,22 @@ WAREHOUSE_TABLES = (
 )
 
 
+# Length limits of the published text columns, by table.
+TARGET_TEXT_LIMITS = {
+    "dim_customers": {**specs.CUSTOMERS.text_limits, "credit_score_segment": 20,
+                      "salary_segment": 20},
+    "dim_accounts": {**specs.ACCOUNTS.text_limits, "interest_segment": 30},
+    "dim_branches": {**specs.BRANCHES.text_limits, "branch_type_name": 50},
+    "dim_channels": {**specs.CHANNELS.text_limits, "channel_classification": 50},
+    "dim_date": {"month_name": 30, "day_name": 30},
+    "fact_transactions": dict(specs.TRANSACTIONS.text_limits),
+    "dim_fraud_labels": {**specs.FRAUD_LABELS.text_limits, "fraud_risk_level": 20},
+    "churn_clean": {**specs.CHURN.text_limits, "age_group": 20, "balance_segment": 20,
+                    "credit_score_segment": 20},
+    "trx_sample": dict(specs.TRX_FEED.text_limits),
+}
+
+
 def extract_metrics(staged: DataFrame, key: str | None) -> dict[str, int]:
     """Rows read, NULL keys and rows beyond the first per non-NULL key, from the key column."""
     if key is None:
@@ -96,12 +122,16 @@ def build_table(spark: SparkSession, table: str, raw: DataFrame, as_of, at) -> D
 
 def load_warehouse(spark: SparkSession, source: str, warehouse: str, fmt: str = "parquet",
                    as_of: _dt.date = DEFAULT_AS_OF,
-                   at: _dt.datetime = DEFAULT_LOAD_TIME) -> LoadResult:
+                   at: _dt.datetime = DEFAULT_LOAD_TIME,
+                   enforce_text_limits: bool = False) -> LoadResult:
     """Load every extract into its warehouse table with one as-of date and load time.
 
     Each table is published only after its key check passes on the written
-    files. A table whose load fails keeps its previous version; the others
-    still publish, and the failures are returned by table name.
+    files; with ``enforce_text_limits`` text over its column's length limit
+    also refuses the table (otherwise such rows are reported by
+    ``checks.constraint_violations`` and published as loaded). A table whose
+    load fails keeps its previous version; the others still publish, and the
+    failures are returned by table name.
     """
     store = TableStore(spark, warehouse)
     rows, failures = [], {}
@@ -117,7 +147,8 @@ def load_warehouse(spark: SparkSession, source: str, warehouse: str, fmt: str =
             df = build_table(spark, table, raw, as_of, at)
             seen = Observation(f"load_{table}")
             path = store.publish(table, df.observe(seen, F.count(F.lit(1)).alias("rows")),
-                                 check_key(spark, key))
+                                 check_key(spark, key, text_limits=TARGET_TEXT_LIMITS.get(table)
+                                           if enforce_text_limits else None))
             loaded = int(seen.get["rows"])
             log.info("published %s at %s with %d rows", table, path, loaded)
         except Exception as exc:  # one failed table must not stop the others

@@ -20,7 +20,7 @@ AT = dt.datetime(2026, 1, 1)
 
 
 def rows_of(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_failed_strict_date_keeps_previous_table(spark, scratch):
@@ -123,3 +123,82 @@ def test_csv_extracts_load_like_parquet(spark, sf0001, scratch):
     assert rows_of(csv.fact) == rows_of(pq.fact)
     # Blank close dates arrive as NULL from CSV and as '' from Parquet: both load as NULL.
     assert rows_of(csv.accounts) == rows_of(pq.accounts)
+
+
+def test_overlong_text_is_not_published(spark, scratch):
+    store = TableStore(spark, scratch)
+    # A made-up branch code longer than its 20-character column.
+    rows = spark.createDataFrame([(1, "B" * 21)], "branch_id long, branch_code string")
+    with pytest.raises(W.ConstraintError, match="branch_code"):
+        store.publish("dim_branches", rows,
+                      W.check_key(spark, "branch_id", text_limits={"branch_code": 20}))
+    assert store.current_version("dim_branches") is None
+
+
+def _split_extract(spark, source, folder):
+    """Copy an extract folder with the transactions as a directory of two files."""
+    for name in os.listdir(source):
+        if name != "bank_transactions.parquet":
+            os.symlink(os.path.join(source, name), os.path.join(folder, name))
+    tx = spark.read.parquet(os.path.join(source, "bank_transactions.parquet"))
+    first = tx.where(F.coalesce(F.col("transaction_id"), F.lit(0)) % 2 == 0)
+    second = tx.where(F.coalesce(F.col("transaction_id"), F.lit(0)) % 2 == 1)
+    return first, second
+
+
+def test_streams_resume_after_a_stop(spark, sf0001, scratch):
+    from ledgerwork.plans import reports as R
+    from ledgerwork.streaming import monitors as SM
+    from ledgerwork.tables import ExtractTables
+    src = os.path.join(scratch, "extracts")
+    os.makedirs(src)
+    first, second = _split_extract(spark, sf0001, src)
+    txdir = os.path.join(src, "bank_transactions.parquet")
+    first.coalesce(1).write.mode("append").parquet(txdir)
+    fact_sink, root = os.path.join(scratch, "fact"), os.path.join(scratch, "out")
+    ck = os.path.join(scratch, "ck")
+    t = ExtractTables(spark, sf0001)
+
+    def run_all():
+        SI.ingest_facts(spark, src, fact_sink, f"{ck}/ingest").awaitTermination()
+        SM.daily_channel_totals(spark, fact_sink, root, f"{ck}/totals").awaitTermination()
+        SM.failed_bursts(spark, fact_sink, t.accounts, t.customers, root,
+                         f"{ck}/bursts").awaitTermination()
+
+    run_all()
+    # The second file arrives after the stop; the streams resume from their state.
+    second.coalesce(1).write.mode("append").parquet(txdir)
+    run_all()
+    store = TableStore(spark, root)
+    want_totals = (t.fact.groupBy("transaction_date", "channel_id")
+                   .agg(F.count(F.lit(1)), F.sum("amount").cast("decimal(38,2)"),
+                        F.count_if(F.col("status") == "SUCCESS")))
+    assert rows_of(store.read("daily_channel_totals")) == rows_of(want_totals)
+    want_bursts = R.failed_attempt_bursts(t.fact, t.accounts, t.customers)
+    got = store.read("failed_bursts").select(*want_bursts.columns)
+    assert rows_of(got) == rows_of(want_bursts)
+    assert spark.read.parquet(fact_sink).count() == t.fact.count()
+
+
+def test_hourly_counts_close_hours_behind_the_watermark(spark, sf0001, scratch):
+    from ledgerwork.streaming import monitors as SM
+    from ledgerwork.tables import ExtractTables
+    fact_sink, out, ck = (os.path.join(scratch, x) for x in ("fact", "hourly", "ck"))
+    SI.ingest_facts(spark, sf0001, fact_sink, f"{ck}/ingest").awaitTermination()
+    SM.hourly_counts(spark, fact_sink, out, f"{ck}/hourly", lateness="2 hours").awaitTermination()
+    got = rows_of(spark.read.parquet(out).select("hour_start", "channel_id", "transactions"))
+    fact = ExtractTables(spark, sf0001).fact.where(F.col("transaction_at").isNotNull())
+    newest = fact.agg(F.max("transaction_at")).first()[0]
+    hour = F.date_trunc("hour", F.col("transaction_at")).cast("timestamp_ntz")
+    closed_before = newest - dt.timedelta(hours=2)
+    want = (fact.groupBy(hour.alias("hour_start"), "channel_id").agg(F.count(F.lit(1)))
+            .where(F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(closed_before)))
+    assert got == rows_of(want)
+
+
+def test_text_limits_can_refuse_a_table(spark, sf0001, scratch):
+    result = W.load_warehouse(spark, sf0001, scratch, enforce_text_limits=True)
+    # Some reference numbers in the sample extract run past their 100 characters.
+    assert "fact_transactions" in result.failures
+    assert TableStore(spark, scratch).current_version("fact_transactions") is None
+    assert TableStore(spark, scratch).current_version("dim_customers") == 1
