@@ -58,3 +58,28 @@ def job_dir(spark: SparkSession, name: str) -> str:
         os.makedirs(path, exist_ok=True)
         return path
     return base.rstrip("/") + "/ledgerwork/" + name
+
+
+def scale_settings(input_bytes: int, total_cores: int,
+                   target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for one run over ``input_bytes`` of extracts.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    (and at least three per core); adaptive execution then coalesces small
+    partitions and splits skewed ones, and joins whose small side is under
+    64 MiB at run time become broadcasts. Apply them when building the
+    session, e.g. ``builder.config(map=scale_settings(...))``.
+    """
+    partitions = max(total_cores * 3, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.ansi.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+    }

@@ -93,3 +93,20 @@ def test_growth_against_previous_row_of_the_grain(spark):
     assert days == [None, Decimal("50.00"), Decimal("-100.00"), None]
     report = [r["period_type"] for r in R.transaction_analytics_report(mart).collect()]
     assert report == ["DAY"] * 4 + ["WEEK"] + ["MONTH"]
+
+
+def test_feed_load_counts(spark):
+    from ledgerwork.sources import specs
+    headers = [h for h in specs.TRX_FEED.renames if h != "IP Address"] + ["line_no"]
+    # Made-up feed rows: ids 1, 1, NULL, NULL, 2 with different payloads.
+    data = []
+    for pos, tid in enumerate(["T1", "T1", None, None, "T2"], start=1):
+        row = dict.fromkeys(headers)
+        row.update(TransactionID=tid, TransactionAmount=str(pos), line_no=pos)
+        data.append(tuple(row[h] for h in headers))
+    ddl = ", ".join(f"`{h}` {'bigint' if h == 'line_no' else 'string'}" for h in headers)
+    raw = spark.createDataFrame(data, ddl)
+    m = L.trx_sample_metrics(raw).first()
+    assert (m["rows_extracted"], m["duplicates_removed"], m["rows_loaded"]) == (5, 2, 2)
+    loaded = {r["transaction_id"]: r["transaction_amount"] for r in L.trx_sample(raw, AT).collect()}
+    assert loaded == {"T1": Decimal("1.00"), "T2": Decimal("5.00")}
