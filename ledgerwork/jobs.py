@@ -28,7 +28,7 @@ from ledgerwork.plans import models as M
 from ledgerwork.plans import reports as R
 from ledgerwork.plans import risk as K
 from ledgerwork.plans import warehouse as W
-from ledgerwork.settings import job_dir, shared_dir
+from ledgerwork.settings import job_dir
 from ledgerwork.sources import specs
 from ledgerwork.sources.extracts import stage
 from ledgerwork.sources.tablestore import TableStore
@@ -337,7 +337,6 @@ def feed_login_risk(spark: SparkSession, source: str) -> DataFrame:
 
 
 def device_linked_account_clusters(spark: SparkSession, source: str) -> DataFrame:
-    shared_dir(spark)
     return FD.device_linked_account_clusters(_t(spark, source).trx_sample)
 
 

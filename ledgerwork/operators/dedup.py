@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwork.settings import checkpointed
 from ledgerwork.sources.files import is_large
 
 # Above this many repeated keys the split dedup falls back to one window dedup.
@@ -38,7 +39,7 @@ def dedup_by_key(df: DataFrame, key: str, order_by: Sequence[str] = (),
     if not split:
         return window_dedup(df, key, order_by)
     repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") > 1).select(key).checkpoint(eager=True))
+                  .where(F.col("_n") > 1).select(key).transform(checkpointed))
     if repeated.limit(max_repeated_keys + 1).count() > max_repeated_keys:
         return window_dedup(df, key, order_by)
     rep = F.broadcast(repeated)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwork.settings import checkpointed
+
 
 def count_below(df: DataFrame, value: str, out: str, descending: bool = False,
                 weight: str | None = None) -> DataFrame:
@@ -29,7 +31,7 @@ def count_below(df: DataFrame, value: str, out: str, descending: bool = False,
               .withColumn("_k", -F.col("_v") if descending else F.col("_v")))
     parts = (hist.repartitionByRange("_k")
                  .withColumn("_pid", F.spark_partition_id())
-                 .checkpoint(eager=True))
+                 .transform(checkpointed))
     totals = parts.groupBy("_pid").agg(F.sum("_c").alias("_t"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition: a proven bound on the broadcast side.

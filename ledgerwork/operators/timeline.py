@@ -17,6 +17,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwork.settings import checkpointed
 from ledgerwork.sources.files import is_large
 
 _EPOCH = _dt.datetime(1970, 1, 1)
@@ -52,7 +53,7 @@ def range_buckets(df: DataFrame, key: str, order: list[str],
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (df.repartitionByRange(n, key, *order)
               .withColumn("_b", F.spark_partition_id())
-              .checkpoint(eager=True))
+              .transform(checkpointed))
 
 
 def _earlier(key: str) -> Window:

@@ -19,7 +19,7 @@ from ledgerwork.operators.ranking import count_below
 from ledgerwork.plans import loads as L
 from ledgerwork.plans.reports import with_owner
 from ledgerwork.plans.sqltext import with_loaded
-from ledgerwork.settings import DEFAULT_AS_OF
+from ledgerwork.settings import DEFAULT_AS_OF, checkpointed
 
 
 def _dec(c: F.Column) -> F.Column:
@@ -107,7 +107,7 @@ def customer_rfm_scores(fact: DataFrame, accounts: DataFrame, customers: DataFra
         F.datediff(asof, F.max("last")).alias("recency_days"),
         F.sum("n").cast("bigint").alias("frequency"),
         _dec(F.coalesce(F.sum("s"), F.lit(0))).alias("monetary"))
-    rfm = rfm.checkpoint(eager=True)
+    rfm = rfm.transform(checkpointed)
     n = rfm.count()
     if n <= SINGLE_TASK_MAX_ROWS:
         # A proven-small table: three ordinary rank windows in one task.
@@ -165,7 +165,7 @@ def heavy_hitter_accounts(fact: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are exact: a partially aggregated count per account is cheap at
     any scale, so there is no need to approximate.
     """
-    per = fact.groupBy("account_id").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
+    per = fact.groupBy("account_id").agg(F.count(F.lit(1)).alias("c")).transform(checkpointed)
     total = per.agg(F.sum("c")).first()[0] or 0
     return (per.where(F.col("account_id").isNotNull() & (F.col("c") >= F.lit(share * total)))
             .select("account_id", F.col("c").alias("approx_transactions"),

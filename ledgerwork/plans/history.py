@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwork.settings import checkpointed
+
 HISTORY_COLUMNS = ("valid_from", "valid_to", "is_current", "row_hash")
 
 
@@ -64,7 +66,7 @@ def customer_history(snapshots: DataFrame, key: str = "customer_id",
     history = None
     for d in dates:
         snap = snapshots.where(F.col(date_column) == F.lit(d)).drop(date_column)
-        history = apply_snapshot(history, snap, key, tracked, d).checkpoint()
+        history = apply_snapshot(history, snap, key, tracked, d).transform(checkpointed)
     if history is None:
         raise ValueError("no snapshot to build a history from")
     return history

@@ -6,7 +6,7 @@ import datetime as _dt
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Reports and loads are reproducible: unless a caller passes its own dates,
 # ages are measured to this date and every loaded row is stamped with this time.
@@ -50,6 +50,12 @@ def shared_dir(spark: SparkSession) -> str:
     return current
 
 
+def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=eager)
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the shared folder for one job's written tables."""
     base = shared_dir(spark)
