@@ -99,3 +99,51 @@ def test_anomaly_scores_rank_an_outlier_first(spark):
     out = FD.feed_anomaly_scores(df).orderBy(F.col("anomaly_score").desc()).collect()
     assert out[0]["transaction_id"] == "T99"
     assert all(0 <= r["anomaly_score"] < 1 for r in out)
+
+
+def shares(df, col):
+    counts = {r[0]: r[1] for r in df.groupBy(col).count().collect()}
+    total = sum(counts.values())
+    return {k: 100.0 * v / total for k, v in counts.items()}
+
+
+def test_builder_distributions_at_size(spark, sf0001):
+    t = ExtractTables(spark, sf0001)
+    custs = B.generate_customers(spark, t.branches, 12_000, seed=5)
+    seg = shares(custs, "segment")
+    assert abs(seg["RETAIL"] - 80) <= 2 and abs(seg["PRIORITY"] - 15) <= 2 and abs(seg["VIP"] - 5) <= 2
+    assert abs(shares(custs, "is_active")["True"] - 90) <= 2
+    accts = B.expand_accounts(custs, seed=5)
+    per = accts.groupBy("customer_id").count().withColumnRenamed("count", "k")
+    k = shares(per, "k")
+    assert abs(k[1] - 60) <= 2 and abs(k[2] - 30) <= 2 and abs(k[3] - 10) <= 2
+    typ = shares(accts, "account_type")
+    assert abs(typ["TABUNGAN"] - 60) <= 2 and abs(typ["GIRO"] - 20) <= 2
+    assert abs(shares(accts, "currency")["USD"] - 5) <= 2
+    assert abs(shares(accts, "status")["CLOSED"] - 5) <= 2
+    six = spark.createDataFrame([(i,) for i in range(1, 7)], "channel_id long")
+    tx = B.draw_transactions(spark, accts, six, 100_000, seed=5)
+    mix = shares(tx, "transaction_type")
+    for name, weight in B.TYPE_MIX:
+        assert abs(mix[name] - weight) <= 1, name
+    status = shares(tx, "status")
+    for name, weight in B.STATUS_MIX:
+        assert abs(status[name] - 100 * weight / 7) <= 1, name
+    channel = shares(tx, "channel_id")
+    for cid, weight in zip(range(1, 7), B.SIX_CHANNEL_MIX):
+        assert abs(channel[cid] - weight) <= 1, cid
+    amounts = tx.groupBy("transaction_type").agg(F.min("amount"), F.max("amount")).collect()
+    for name, lo, hi in amounts:
+        if name in ("TARIK_TUNAI", "SETOR_TUNAI"):
+            assert {int(r[0]) for r in tx.where(F.col("transaction_type") == name)
+                    .select("amount").distinct().collect()} <= set(B.CASH_AMOUNTS)
+        elif name in ("TRANSFER_OUT", "TRANSFER_IN", "PEMBAYARAN"):
+            assert 50_000 <= lo and hi <= 10_000_000
+        else:
+            assert 10_000 <= lo and hi <= 5_000_000
+    labels = B.sample_fraud_labels(tx, rate=0.2, seed=5)
+    kinds = shares(labels, "fraud_type")
+    assert labels.count() >= 10_000
+    assert all(abs(v - 100 / 6) <= 2 for v in kinds.values())
+    scores = labels.agg(F.min("fraud_score"), F.max("fraud_score")).first()
+    assert float(scores[0]) >= 0.7 and float(scores[1]) <= 0.99
