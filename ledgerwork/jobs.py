@@ -245,6 +245,10 @@ def account_monthly_statement(spark: SparkSession, source: str) -> DataFrame:
     return K.account_monthly_statement(_t(spark, source).fact)
 
 
+def branch_cash_position(spark: SparkSession, source: str) -> DataFrame:
+    return K.branch_cash_position(_t(spark, source).fact)
+
+
 def cash_threshold_report(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
     return K.cash_threshold_report(t.fact, t.accounts, t.customers)

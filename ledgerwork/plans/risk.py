@@ -90,6 +90,23 @@ def account_monthly_statement(fact: DataFrame) -> DataFrame:
                     F.col("c.balance_after").alias("closing_balance"))
 
 
+def branch_cash_position(fact: DataFrame) -> DataFrame:
+    """Cash handled per branch and day: deposits in, withdrawals out, the net.
+
+    Successful cash transactions of the branch named on the fact, orphan
+    branch ids kept, so a branch's daily cash needs can be planned.
+    """
+    cash = fact.where((F.col("status") == "SUCCESS") & F.col("transaction_date").isNotNull()
+                      & F.col("transaction_type").isin("SETOR_TUNAI", "TARIK_TUNAI"))
+    g = (cash.groupBy("branch_id", "transaction_date")
+         .agg(F.count(F.lit(1)).alias("cash_transactions"),
+              _zero_sum(F.when(F.col("transaction_type") == "SETOR_TUNAI", F.col("amount")))
+              .alias("cash_in"),
+              _zero_sum(F.when(F.col("transaction_type") == "TARIK_TUNAI", F.col("amount")))
+              .alias("cash_out")))
+    return g.withColumn("net_cash", _dec(F.col("cash_in") - F.col("cash_out")))
+
+
 def cash_threshold_report(fact: DataFrame, accounts: DataFrame, customers: DataFrame,
                           threshold: int = 10_000_000) -> DataFrame:
     """Customer-days whose cash deposits plus withdrawals reach the threshold."""
@@ -260,6 +277,18 @@ FROM fact WHERE status = 'SUCCESS' AND account_id IS NOT NULL AND transaction_da
 GROUP BY 1, 2
 """, **_F)
 
+BRANCH_CASH_POSITION_SQL = with_loaded("""
+SELECT branch_id, transaction_date, count(*) AS cash_transactions,
+       CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'SETOR_TUNAI'), 0) AS DECIMAL(38,2)) AS cash_in,
+       CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'TARIK_TUNAI'), 0) AS DECIMAL(38,2)) AS cash_out,
+       CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'SETOR_TUNAI'), 0)
+            - coalesce(sum(amount) FILTER (WHERE transaction_type = 'TARIK_TUNAI'), 0) AS DECIMAL(38,2))
+         AS net_cash
+FROM fact WHERE status = 'SUCCESS' AND transaction_date IS NOT NULL
+  AND transaction_type IN ('SETOR_TUNAI', 'TARIK_TUNAI')
+GROUP BY 1, 2
+""", **_F)
+
 CASH_THRESHOLD_REPORT_SQL = with_loaded("""
 SELECT * FROM (
   SELECT c.customer_id, f.transaction_date, c.full_name, count(*) AS transactions,

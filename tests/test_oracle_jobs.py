@@ -64,6 +64,7 @@ CASES = {
     "cash_threshold_report": (jobs.cash_threshold_report, K.CASH_THRESHOLD_REPORT_SQL),
     "account_monthly_statement": (jobs.account_monthly_statement,
                                   K.ACCOUNT_MONTHLY_STATEMENT_SQL),
+    "branch_cash_position": (jobs.branch_cash_position, K.BRANCH_CASH_POSITION_SQL),
     "velocity_alerts": (jobs.velocity_alerts, K.VELOCITY_ALERTS_SQL),
     "digital_sessions": (jobs.digital_sessions, K.DIGITAL_SESSIONS_SQL),
     "amount_outliers_per_account": (jobs.amount_outliers_per_account,
