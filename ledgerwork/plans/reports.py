@@ -21,10 +21,6 @@ from ledgerwork.plans.sqltext import with_loaded
 PERIOD_TYPES = ("DAY", "WEEK", "MONTH")
 
 
-def _sum_dec(c: str) -> F.Column:
-    return F.sum(c).cast("decimal(38,2)")
-
-
 def account_totals(fact: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Per account (and extra keys): rows, sum and non-NULL count of amounts."""
     return (fact.groupBy("account_id", *keys)

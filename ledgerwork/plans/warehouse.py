@@ -51,10 +51,6 @@ def check_key(spark: SparkSession, key: str, fmt: str = "parquet",
     return check
 
 
-def read_published(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    return TableStore(spark, warehouse).read(table)
-
-
 # Warehouse table, source extract, key of the published table.
 WAREHOUSE_TABLES = (
     ("dim_customers", "customers", "customer_id"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ledgerwork.settings import NA_TOKENS
 from ledgerwork.sources.specs import ExtractSpec
@@ -65,6 +64,3 @@ def stage(raw: DataFrame, spec: ExtractSpec) -> DataFrame:
         cols.append(c.alias(name))
     return renamed.select(*cols)
 
-
-def text_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
