@@ -198,13 +198,15 @@ def churn_rollup(churn: DataFrame) -> DataFrame:
 def customer_360_profile(customers: DataFrame, accounts: DataFrame, fact: DataFrame,
                          labels: DataFrame) -> DataFrame:
     """One row per customer: accounts, activity and confirmed fraud."""
-    fraud_ids = broadcast_if_small(
-        labels.where(F.col("is_fraud")).select("transaction_id", F.lit(1).alias("fraud")))
-    per_acct = (fact.select("transaction_id", "account_id", "amount", "transaction_date")
-                .join(fraud_ids, "transaction_id", "left")
-                .groupBy("account_id")
+    # Confirmed fraud per account: an inner join, which Spark can pre-filter
+    # with the label ids, so the fact's shuffle holds only candidate rows.
+    fraud_ids = broadcast_if_small(labels.where(F.col("is_fraud")).select("transaction_id"))
+    fraud = (fact.select("transaction_id", "account_id").join(fraud_ids, "transaction_id")
+             .groupBy("account_id").agg(F.count(F.lit(1)).alias("fraud")))
+    per_acct = (fact.groupBy("account_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"),
-                     F.max("transaction_date").alias("last"), F.count("fraud").alias("fraud")))
+                     F.max("transaction_date").alias("last"))
+                .join(fraud, "account_id", "left"))
     acc = (accounts.select("account_id", "customer_id", "status")
            .join(per_acct, "account_id", "left")
            .groupBy("customer_id")
