@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwork.functions import rules as R
+from ledgerwork.operators.dedup import MAX_REPEATED_KEYS
 from ledgerwork.plans import loads as L
 from ledgerwork.plans.sqltext import staged as staged_sql
+from ledgerwork.settings import checkpointed
+from ledgerwork.sources.files import is_large
 from ledgerwork.plans.sqltext import with_loaded
 from ledgerwork.sources import specs
 from ledgerwork.sources.specs import ExtractSpec
@@ -28,18 +31,30 @@ RAW_KEYS = (
 POSITION_COLUMNS = ("line_no",)
 
 
-def duplicate_keys(raw: DataFrame, table_name: str, key: str) -> DataFrame:
+def duplicate_keys(raw: DataFrame, table_name: str, key: str,
+                   split: bool | None = None) -> DataFrame:
     """Keys present in two or more rows, with copies and distinct whole-row versions.
 
     Whole rows are compared on every content column with NULLs equal (a
-    grouping compares NULLs as equal). Two aggregations, both partial: the
-    first collapses identical rows map-side, so a key repeated many times
-    costs one row per version in the shuffle.
+    grouping compares NULLs as equal). Both aggregations are partial, so a
+    key repeated many times costs one row per version in the shuffle. For
+    large extracts (``split``) a key-only aggregation first finds the
+    repeated keys; when they are few enough to broadcast, only their rows
+    are grouped whole, so rows of keys that arrive once never cross the
+    network.
     """
+    k = F.col(f"`{key}`")
     content = [c for c in raw.columns if c not in POSITION_COLUMNS]
-    versions = raw.groupBy(*[F.col(f"`{c}`") for c in content]).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = (versions.where(F.col(f"`{key}`").isNotNull())
-               .groupBy(F.col(f"`{key}`").alias("_k"))
+    rows = raw.where(k.isNotNull())
+    if split is None:
+        split = is_large(raw)
+    if split:
+        repeated = checkpointed(rows.groupBy(k.alias(key)).agg(F.count(F.lit(1)).alias("_n"))
+                                .where(F.col("_n") > 1).select(key))
+        if repeated.limit(MAX_REPEATED_KEYS + 1).count() <= MAX_REPEATED_KEYS:
+            rows = rows.join(F.broadcast(repeated), key, "left_semi")
+    versions = rows.groupBy(*[F.col(f"`{c}`") for c in content]).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = (versions.groupBy(k.alias("_k"))
                .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions")))
     return (per_key.where(F.col("copies") >= 2)
             .select(F.lit(table_name).alias("table_name"),

@@ -154,7 +154,7 @@ def test_large_input_plans_match_statements(spark, sf001, monkeypatch):
     monkeypatch.setattr(settings, "LARGE_INPUT_BYTES", 0)
     for name in ("load_fact_transactions", "load_dim_customers", "load_dim_accounts",
                  "top_branch_per_region", "customer_360_profile", "account_running_balance",
-                 "velocity_alerts", "digital_sessions"):
+                 "velocity_alerts", "digital_sessions", "duplicate_key_report"):
         job, sql = CASES[name]
         oracle.assert_same(job(spark, sf001), sf001, sql)
 
