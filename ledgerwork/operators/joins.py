@@ -13,17 +13,22 @@ BROADCAST_MAX_ROWS = 200_000
 BROADCAST_MAX_INPUT_BYTES = 4 << 20
 
 
+def is_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``dim`` is proven small enough to broadcast.
+
+    A table computed from files of at most ``BROADCAST_MAX_INPUT_BYTES`` in
+    total is small without running anything. Otherwise a count, stopped at
+    ``max_rows + 1``, decides.
+    """
+    if dim.inputFiles() and input_bytes(dim) <= BROADCAST_MAX_INPUT_BYTES:
+        return True
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast of ``dim`` only if it is proven to be small.
 
-    A dimension computed from files of at most ``BROADCAST_MAX_INPUT_BYTES``
-    in total is small without running anything. Otherwise a count, stopped
-    at ``max_rows + 1``, decides. A larger dimension is returned unhinted and
-    joins by shuffle, where adaptive execution still handles skewed keys.
+    A larger table is returned unhinted and joins by shuffle, where adaptive
+    execution still handles skewed keys.
     """
-    files = dim.inputFiles()
-    if files and input_bytes(dim) <= BROADCAST_MAX_INPUT_BYTES:
-        return F.broadcast(dim)
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    return F.broadcast(dim) if is_small(dim, max_rows) else dim

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwork.functions import rules as R
 from ledgerwork.operators.dedup import MAX_REPEATED_KEYS
+from ledgerwork.operators.joins import broadcast_if_small, is_small
 from ledgerwork.plans import loads as L
 from ledgerwork.plans.sqltext import staged as staged_sql
 from ledgerwork.settings import checkpointed
@@ -67,12 +68,27 @@ def duplicate_key_report(raw_tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def orphan_fact_references(fact: DataFrame, accounts: DataFrame, branches: DataFrame,
-                           channels: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Fact references that are NULL or match no dimension row, one row each.
+def missing_references(fact: DataFrame, column: str, dim_keys: DataFrame) -> DataFrame:
+    """(transaction_id, value) of facts whose ``column`` is NULL or absent from ``dim_keys``.
 
-    Anti joins keep NULL references, since NULL matches nothing.
+    A small dimension is broadcast into an anti join. Against a large one,
+    the fact's distinct values are checked first (a partially aggregated
+    shuffle of values, not rows) and the facts carrying a missing value are
+    then picked with a semi join, broadcast when few values are missing, so
+    the fact's rows are not shuffled for a check most of them pass.
     """
+    refs = fact.select("transaction_id", column)
+    if is_small(dim_keys):
+        return refs.join(F.broadcast(dim_keys), column, "left_anti").select(*refs.columns)
+    values = refs.select(column).where(F.col(column).isNotNull()).distinct()
+    absent = values.join(dim_keys, column, "left_anti")
+    picked = refs.join(broadcast_if_small(absent), column, "left_semi").select(*refs.columns)
+    return picked.unionByName(refs.where(F.col(column).isNull()))
+
+
+def orphan_fact_references(fact: DataFrame, accounts: DataFrame, branches: DataFrame,
+                           channels: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Fact references that are NULL or match no dimension row, one row each."""
     refs = [
         ("account", "account_id", accounts.select("account_id"), F.col("account_id")),
         ("branch", "branch_id", branches.select("branch_id"), F.col("branch_id")),
@@ -83,7 +99,7 @@ def orphan_fact_references(fact: DataFrame, accounts: DataFrame, branches: DataF
     ]
     parts = []
     for name, col, dim, text in refs:
-        missing = fact.select("transaction_id", col).join(dim, col, "left_anti")
+        missing = missing_references(fact, col, dim)
         parts.append(missing.select("transaction_id", F.lit(name).alias("reference"),
                                     text.cast("string").alias("missing_value")))
     return reduce(DataFrame.unionByName, parts)

@@ -136,3 +136,17 @@ def test_keep_first_counts_null_as_a_key(spark):
     df = spark.createDataFrame(rows, "k string, pos long")
     got = {r["k"]: r["pos"] for r in keep_first(df, "k", "pos").collect()}
     assert got == {None: 2, "t1": 1, "t2": 4}
+
+
+def test_missing_references_against_a_large_dimension(spark, monkeypatch):
+    from ledgerwork.operators import joins
+    from ledgerwork.plans import checks
+    # Force the large-dimension path: nothing counts as small.
+    monkeypatch.setattr(checks, "is_small", lambda df, max_rows=0: False)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_INPUT_BYTES", -1)
+    fact = spark.createDataFrame([(1, 10), (2, 11), (3, None), (4, 10), (5, 99)],
+                                 "transaction_id long, account_id long")
+    dim = spark.createDataFrame([(10,), (11,)], "account_id long")
+    got = sorted((tuple(r) for r in checks.missing_references(fact, "account_id", dim).collect()),
+                 key=repr)
+    assert got == sorted([(3, None), (5, 99)], key=repr)
