@@ -37,3 +37,20 @@ def test_reports_agree_on_extracts_and_on_the_warehouse(spark, sf0001, scratch):
         a = sorted(tuple(r) for r in job(spark, sf0001).collect())
         b = sorted(tuple(r) for r in job(spark, scratch).collect())
         assert a == b
+
+
+@pytest.mark.parametrize("name", ["account_running_balance", "velocity_alerts",
+                                  "digital_sessions", "load_fact_transactions"])
+def test_large_input_plans_have_no_single_task_exchange(spark, sf0001, monkeypatch, name):
+    from ledgerwork import settings
+    monkeypatch.setattr(settings, "LARGE_INPUT_BYTES", 0)
+    plan = plan_of(getattr(jobs, name)(spark, sf0001))
+    assert "SinglePartition" not in plan
+
+
+def test_scale_settings_size_partitions_by_input():
+    from ledgerwork.settings import scale_settings
+    conf = scale_settings(100 * (1 << 40), 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(scale_settings(1 << 20, 8)["spark.sql.shuffle.partitions"]) == 24
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
