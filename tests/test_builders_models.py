@@ -147,3 +147,15 @@ def test_builder_distributions_at_size(spark, sf0001):
     assert all(abs(v - 100 / 6) <= 2 for v in kinds.values())
     scores = labels.agg(F.min("fraud_score"), F.max("fraud_score")).first()
     assert float(scores[0]) >= 0.7 and float(scores[1]) <= 0.99
+
+
+def test_saved_model_keeps_its_held_out_figures(spark, sf001, scratch):
+    from pyspark.ml import PipelineModel
+    churn = ExtractTables(spark, sf001).churn
+    path = f"{scratch}/churn-model"
+    result = M.churn_model(churn, seed=3, model_path=path)
+    metrics = spark.read.json(f"{path}/held_out_metrics").first()
+    assert metrics["held_out_rows"] == result.held_out_rows
+    assert abs(metrics["held_out_auc"] - result.held_out_auc) < 1e-12
+    again = PipelineModel.load(path).transform(churn.where("exited IS NOT NULL").limit(5))
+    assert again.count() == 5
