@@ -31,6 +31,7 @@ from ledgerwork.plans import warehouse as W
 from ledgerwork.settings import job_dir
 from ledgerwork.sources import specs
 from ledgerwork.sources.extracts import stage
+from ledgerwork.sources.jdbc import check_settings, jdbc_replace
 from ledgerwork.sources.tablestore import TableStore
 from ledgerwork.streaming import ingest as SI
 from ledgerwork.streaming import monitors as SM
@@ -484,3 +485,19 @@ def fraud_classifier(spark: SparkSession, source: str) -> DataFrame:
 def customer_kmeans_segments(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
     return M.customer_kmeans_segments(t.fact, t.accounts, t.customers)
+
+
+# -- database export ------------------------------------------------------------------
+
+def export_trx_sample_jdbc(spark: SparkSession, source: str, options: dict[str, str],
+                           table: str = "trx_sample") -> DataFrame:
+    """Replace a database table's rows with the loaded feed sample.
+
+    ``options`` holds url, user, password, database and host; a missing one
+    fails the job before any data is read. The target keeps its definition
+    (rows are truncated, not the table dropped). Returns the rows written.
+    """
+    check_settings(options)
+    sample = _t(spark, source).trx_sample
+    jdbc_replace(sample, table, options)
+    return sample

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 REQUIRED_SETTINGS = ("url", "user", "password", "database", "host")
 
@@ -18,22 +19,22 @@ def check_settings(options: dict[str, str | None]) -> None:
             raise MissingSetting(f"missing connection setting: {name}")
 
 
-def jdbc_replace(df: DataFrame, table: str, options: dict[str, str], key: str,
+def jdbc_replace(df: DataFrame, table: str, options: dict[str, str],
                  batch_size: int = 1000) -> int:
     """Replace the rows of ``table`` with ``df`` and return the rows written.
 
     The table keeps its definition (TRUNCATE, not DROP), so a table created
-    with its primary key stays keyed. ``createTableColumnTypes`` and the
-    key's constraint are the caller's DDL concern when the table is absent.
-    Partitions insert in parallel, ``batch_size`` rows per statement batch.
-    Truncate and insert are separate statements: readers may see the table
-    empty while it is being reloaded.
+    with its primary key stays keyed; an absent table is created from the
+    DataFrame's types. Partitions insert in parallel, ``batch_size`` rows per
+    statement batch, and the rows are counted as they are written. Truncate
+    and insert are separate statements: readers may see the table empty
+    while it is being reloaded.
     """
     check_settings(options)
-    rows = df.count()
-    (df.write.format("jdbc")
+    seen = Observation("jdbc_rows")
+    (df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("jdbc")
        .option("url", options["url"]).option("dbtable", table)
        .option("user", options["user"]).option("password", options["password"])
        .option("truncate", "true").option("batchsize", str(batch_size))
        .mode("overwrite").save())
-    return rows
+    return int(seen.get["rows"])

@@ -202,3 +202,12 @@ def test_text_limits_can_refuse_a_table(spark, sf0001, scratch):
     assert "fact_transactions" in result.failures
     assert TableStore(spark, scratch).current_version("fact_transactions") is None
     assert TableStore(spark, scratch).current_version("dim_customers") == 1
+
+
+def test_jdbc_export_job_fails_before_reading(spark):
+    # Connection values made up for the test; the folder does not exist either,
+    # so the job must fail on the setting before touching any data.
+    with pytest.raises(MissingSetting, match="host"):
+        jobs.export_trx_sample_jdbc(spark, "/nonexistent/extracts",
+                                    {"url": "jdbc:postgresql://db.invalid/x", "user": "u",
+                                     "password": "p", "database": "x"})
