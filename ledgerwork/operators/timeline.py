@@ -127,9 +127,13 @@ def sessions(df: DataFrame, key: str, ts: str, tiebreak: str, gap_us: int,
     inputs use one window per key.
     """
     if not _scalable(df, scalable):
-        d = df.withColumn("_t", micros(F.col(ts))).withColumn("_b", F.lit(0))
-    else:
-        d = range_buckets(df.withColumn("_t", micros(F.col(ts))), key, ["_t", tiebreak])
+        by_key = Window.partitionBy(key).orderBy("_t", tiebreak)
+        d = df.withColumn("_t", micros(F.col(ts)))
+        gap = F.col("_t") - F.lag("_t").over(by_key)
+        d = d.withColumn("_start", F.when(gap.isNull() | (gap > gap_us), F.col(ts)))
+        upto_key = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return d.select(*df.columns, F.max("_start").over(upto_key).alias("session_start"))
+    d = range_buckets(df.withColumn("_t", micros(F.col(ts))), key, ["_t", tiebreak])
     in_bucket = Window.partitionBy(key, "_b").orderBy("_t", tiebreak)
     d = d.withColumn("_prev_in", F.lag("_t").over(in_bucket))
     last = d.groupBy(key, "_b").agg(F.max("_t").alias("_last"))
