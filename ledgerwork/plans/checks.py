@@ -97,6 +97,20 @@ def orphan_fact_references(fact: DataFrame, accounts: DataFrame, branches: DataF
          calendar.select(F.col("full_date").alias("transaction_date")),
          F.date_format("transaction_date", "yyyy-MM-dd")),
     ]
+    if all(is_small(dim) for _, _, dim, _ in refs):
+        # Every dimension broadcasts: mark matches with left joins and read
+        # the fact once, one output row per missing reference.
+        f = fact.select("transaction_id", *[col for _, col, _, _ in refs])
+        for name, col, dim, _ in refs:
+            f = f.join(F.broadcast(dim.distinct().withColumn(f"_has_{name}", F.lit(True))),
+                       col, "left")
+        found = F.explode(F.array(*[
+            F.struct(F.lit(name).alias("reference"), text.cast("string").alias("missing_value"),
+                     F.col(f"_has_{name}").isNull().alias("missing"))
+            for name, _, _, text in refs]))
+        return (f.select("transaction_id", found.alias("r"))
+                .where(F.col("r.missing"))
+                .select("transaction_id", "r.reference", "r.missing_value"))
     parts = []
     for name, col, dim, text in refs:
         missing = missing_references(fact, col, dim)

@@ -165,3 +165,11 @@ def test_distributed_ranks_match_statement(spark, sf001, monkeypatch):
     monkeypatch.setattr(activity, "SINGLE_TASK_MAX_ROWS", 0)
     job, sql = CASES["customer_rfm_scores"]
     oracle.assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_orphans_against_large_dimensions_match_statement(spark, sf001, monkeypatch):
+    """Dimensions too large to broadcast take the per-reference path; force it."""
+    from ledgerwork.plans import checks
+    monkeypatch.setattr(checks, "is_small", lambda df, max_rows=0: False)
+    job, sql = CASES["orphan_fact_references"]
+    oracle.assert_same(job(spark, sf001), sf001, sql)
