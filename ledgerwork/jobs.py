@@ -87,6 +87,11 @@ def load_trx_sample(spark: SparkSession, source: str) -> DataFrame:
     return _t(spark, source).trx_sample
 
 
+def trx_sample_load_report(spark: SparkSession, source: str) -> DataFrame:
+    """Counts of the feed load: rows read, duplicates removed, rows loaded."""
+    return L.trx_sample_metrics(_t(spark, source).raw("trx_feed"))
+
+
 def build_calendar(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
     return L.build_calendar(spark, L.holiday_dates(t.raw("holidays")))

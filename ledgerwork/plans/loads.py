@@ -435,3 +435,12 @@ FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id OR
                      AS rn__ FROM ({S.staged(specs.TRX_FEED)})) WHERE rn__ = 1)
 WHERE transaction_id IS NOT NULL
 """
+
+TRX_SAMPLE_LOAD_REPORT_SQL = f"""
+SELECT 'trx_feed' AS source, 'trx_sample' AS target, CAST(count(*) AS BIGINT) AS rows_extracted,
+       CAST(count(*) - count(DISTINCT transaction_id)
+            - CASE WHEN count(*) FILTER (WHERE transaction_id IS NULL) > 0 THEN 1 ELSE 0 END
+            AS BIGINT) AS duplicates_removed,
+       CAST(count(DISTINCT transaction_id) AS BIGINT) AS rows_loaded
+FROM ({S.staged(specs.TRX_FEED)})
+"""

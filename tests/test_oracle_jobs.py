@@ -25,6 +25,7 @@ CASES = {
     "load_dim_fraud_labels": (jobs.load_dim_fraud_labels, L.DIM_FRAUD_LABELS_SQL),
     "load_churn_clean": (jobs.load_churn_clean, L.CHURN_CLEAN_SQL),
     "load_trx_sample": (jobs.load_trx_sample, L.TRX_SAMPLE_SQL),
+    "trx_sample_load_report": (jobs.trx_sample_load_report, L.TRX_SAMPLE_LOAD_REPORT_SQL),
     "build_calendar": (jobs.build_calendar, L.BUILD_CALENDAR_SQL),
     "mart_transaction_analytics": (jobs.mart_transaction_analytics, R.MART_TRANSACTION_ANALYTICS_SQL),
     "top_customers_by_value": (jobs.top_customers_by_value, R.TOP_CUSTOMERS_BY_VALUE_SQL),
@@ -130,6 +131,7 @@ def test_report_order(spark, sf001, name):
 ODD_ROW_JOBS = (
     "load_fact_transactions", "load_dim_customers", "load_dim_accounts", "load_dim_branches",
     "load_dim_channels", "load_dim_fraud_labels", "load_churn_clean", "load_trx_sample",
+    "trx_sample_load_report",
     "mart_transaction_analytics", "top_branch_per_region", "segment_distribution",
     "channel_monthly_share", "hourly_channel_profile", "churn_rollup", "customer_360_profile",
     "account_running_balance", "digital_sessions", "velocity_alerts", "duplicate_key_report",
