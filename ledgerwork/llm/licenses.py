@@ -101,8 +101,10 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     .select(F.slice("words", 1, 6).alias("more")).collect())]
     known = notices.select("label", F.explode(F.array(*(
         F.concat(F.array(*map(F.lit, more)).cast("array<string>"), "words") for more in around))).alias("words"))
-    model = LogisticRegression(maxIter=40, regParam=1e-3, family="multinomial").fit(
-        _vectors(known.unionByName(unknown.where(~F.col("held")).select("label", "words"))))
+    # A few thousand short rows: one partition spares the fit's many passes their overhead.
+    examples = (known.unionByName(unknown.where(~F.col("held")).select("label", "words"))
+                .coalesce(1).transform(_vectors).select("label", "features").transform(checkpointed))
+    model = LogisticRegression(maxIter=40, regParam=1e-3, family="multinomial").fit(examples)
     most = (model.transform(_vectors(unknown.where("held")))
             .agg(F.max(1 - vector_to_array("probability")[0])).first()[0])
     return model, min(0.99, max(0.5, most or 0.0))
