@@ -49,42 +49,56 @@ def _t(spark: SparkSession, source: str) -> ExtractTables | PublishedTables:
     return tables_for(spark, source)
 
 
+def _published(spark: SparkSession, source: str, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a table whole with ``rows`` after its key check, and read it back.
+
+    The previous version stays current if the load or the check fails. A
+    source that is itself a published warehouse is only read.
+    """
+    if isinstance(_t(spark, source), PublishedTables):
+        return rows
+    keys = {name: key for name, _, key in W.WAREHOUSE_TABLES}
+    store = TableStore(spark, _work(spark, "tables", source))
+    store.publish(table, rows, W.check_key(spark, keys[table]) if table in keys else None)
+    return store.read(table)
+
+
 # -- loads -------------------------------------------------------------------
 
 def load_dim_customers(spark: SparkSession, source: str) -> DataFrame:
-    return _t(spark, source).customers
+    return _published(spark, source, "dim_customers", _t(spark, source).customers)
 
 
 def load_dim_accounts(spark: SparkSession, source: str) -> DataFrame:
-    return _t(spark, source).accounts
+    return _published(spark, source, "dim_accounts", _t(spark, source).accounts)
 
 
 def load_dim_branches(spark: SparkSession, source: str) -> DataFrame:
-    return _t(spark, source).branches
+    return _published(spark, source, "dim_branches", _t(spark, source).branches)
 
 
 def load_dim_channels(spark: SparkSession, source: str) -> DataFrame:
-    return _t(spark, source).channels
+    return _published(spark, source, "dim_channels", _t(spark, source).channels)
 
 
 def load_dim_date(spark: SparkSession, source: str) -> DataFrame:
-    return _t(spark, source).calendar
+    return _published(spark, source, "dim_date", _t(spark, source).calendar)
 
 
 def load_fact_transactions(spark: SparkSession, source: str) -> DataFrame:
-    return _t(spark, source).fact
+    return _published(spark, source, "fact_transactions", _t(spark, source).fact)
 
 
 def load_dim_fraud_labels(spark: SparkSession, source: str) -> DataFrame:
-    return _t(spark, source).fraud_labels
+    return _published(spark, source, "dim_fraud_labels", _t(spark, source).fraud_labels)
 
 
 def load_churn_clean(spark: SparkSession, source: str) -> DataFrame:
-    return _t(spark, source).churn
+    return _published(spark, source, "churn_clean", _t(spark, source).churn)
 
 
 def load_trx_sample(spark: SparkSession, source: str) -> DataFrame:
-    return _t(spark, source).trx_sample
+    return _published(spark, source, "trx_sample", _t(spark, source).trx_sample)
 
 
 def trx_sample_load_report(spark: SparkSession, source: str) -> DataFrame:
@@ -100,7 +114,9 @@ def build_calendar(spark: SparkSession, source: str) -> DataFrame:
 # -- standard reports ----------------------------------------------------------
 
 def mart_transaction_analytics(spark: SparkSession, source: str) -> DataFrame:
-    return R.mart_transaction_analytics(_t(spark, source).fact)
+    """Write the analytics mart and return it."""
+    mart = R.mart_transaction_analytics(_t(spark, source).fact)
+    return _published(spark, source, "mart_transaction_analytics", mart)
 
 
 def transaction_analytics_report(spark: SparkSession, source: str) -> DataFrame:
@@ -357,11 +373,8 @@ def feed_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
 # -- publishing ----------------------------------------------------------------------
 
 def load_warehouse(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Load all nine tables; raise after publishing the others if any load failed."""
-    result = W.load_warehouse(spark, source, warehouse or _work(spark, "warehouse", source))
-    if result.failures:
-        raise RuntimeError(f"loads failed, previous versions kept: {result.failures}")
-    return result.metrics
+    """Load all nine tables; one row per table, also for loads that failed (see the log)."""
+    return W.load_warehouse(spark, source, warehouse or _work(spark, "warehouse", source)).metrics
 
 
 def load_fact_with_quarantine(spark: SparkSession, source: str,

@@ -28,15 +28,12 @@ RAW_KEYS = (
     ("trx_feed", "TransactionID"),
 )
 
-# Columns that record where a row sat in the delivery, not what it says.
-POSITION_COLUMNS = ("line_no",)
-
 
 def duplicate_keys(raw: DataFrame, table_name: str, key: str,
                    split: bool | None = None) -> DataFrame:
     """Keys present in two or more rows, with copies and distinct whole-row versions.
 
-    Whole rows are compared on every content column with NULLs equal (a
+    Whole rows are compared on every column with NULLs equal (a
     grouping compares NULLs as equal). Both aggregations are partial, so a
     key repeated many times costs one row per version in the shuffle. For
     large extracts (``split``) a key-only aggregation first finds the
@@ -45,7 +42,6 @@ def duplicate_keys(raw: DataFrame, table_name: str, key: str,
     network.
     """
     k = F.col(f"`{key}`")
-    content = [c for c in raw.columns if c not in POSITION_COLUMNS]
     rows = raw.where(k.isNotNull())
     if split is None:
         split = is_large(raw)
@@ -54,7 +50,7 @@ def duplicate_keys(raw: DataFrame, table_name: str, key: str,
                                 .where(F.col("_n") > 1).select(key))
         if repeated.limit(MAX_REPEATED_KEYS + 1).count() <= MAX_REPEATED_KEYS:
             rows = rows.join(F.broadcast(repeated), key, "left_semi")
-    versions = rows.groupBy(*[F.col(f"`{c}`") for c in content]).agg(F.count(F.lit(1)).alias("_n"))
+    versions = rows.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("_n"))
     per_key = (versions.groupBy(k.alias("_k"))
                .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions")))
     return (per_key.where(F.col("copies") >= 2)
@@ -201,7 +197,7 @@ def _dup_sql(table: str, key: str, columns: list[str]) -> str:
 
 def _raw_columns(spec: ExtractSpec) -> list[str]:
     back = {dst: src for src, dst in spec.renames.items() if src != "IP Address"}
-    return [back.get(c, c) for c in spec.names if c not in POSITION_COLUMNS]
+    return [back.get(c, c) for c in spec.names]
 
 
 DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(

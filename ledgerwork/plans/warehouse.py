@@ -126,20 +126,20 @@ def load_warehouse(spark: SparkSession, source: str, warehouse: str, fmt: str =
     files; with ``enforce_text_limits`` text over its column's length limit
     also refuses the table (otherwise such rows are reported by
     ``checks.constraint_violations`` and published as loaded). A table whose
-    load fails keeps its previous version; the others still publish, and the
-    failures are returned by table name.
+    extract cannot be read or whose load fails keeps its previous version; the
+    others still publish, and the failures are returned by table name. The
+    counts of an extract that cannot be read are NULL.
     """
     store = TableStore(spark, warehouse)
     rows, failures = [], {}
     for table, extract, key in WAREHOUSE_TABLES:
-        spec = specs.ALL[extract]
-        raw = read_extract(spark, source, spec, fmt)
-        staged_key = None if table == "dim_date" else spec.key
-        metrics = extract_metrics(stage(raw, spec), staged_key)
-        if table == "dim_date":
-            metrics = {"rows_extracted": metrics["rows_extracted"], "null_keys_dropped": 0,
-                       "duplicates_removed": 0}
+        metrics = dict.fromkeys(("rows_extracted", "null_keys_dropped", "duplicates_removed"))
         try:
+            spec = specs.ALL[extract]
+            raw = read_extract(spark, source, spec, fmt)
+            metrics = extract_metrics(stage(raw, spec), None if table == "dim_date" else spec.key)
+            if table == "dim_date":
+                metrics |= {"null_keys_dropped": 0, "duplicates_removed": 0}
             df = build_table(spark, table, raw, as_of, at)
             seen = Observation(f"load_{table}")
             path = store.publish(table, df.observe(seen, F.count(F.lit(1)).alias("rows")),
@@ -206,22 +206,24 @@ def incremental_fact_merge(spark: SparkSession, raw: DataFrame, warehouse: str,
                            cutoff: _dt.date | str = "2025-07-01",
                            at: _dt.datetime = DEFAULT_LOAD_TIME,
                            merge_at: _dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Publish the fact of rows dated before ``cutoff``, then merge the rest into it.
+    """Merge the rows dated from ``cutoff`` on into the published fact.
 
-    The merge writes the merged fact as a new version and publishes it only
-    after the key check, so a failed merge leaves the previous fact and the
-    same batch merged twice gives the same table.
+    Without a published fact the merge starts from the rows dated before
+    ``cutoff``. The merged fact is written and checked first and published
+    once, so a failed merge leaves the previous fact and the same batch
+    merged twice gives the same table.
     """
     cut = F.lit(_dt.date.fromisoformat(cutoff) if isinstance(cutoff, str) else cutoff)
     staged = stage(raw, specs.TRANSACTIONS)
     before = F.to_date(F.col("transaction_date"), "yyyy-MM-dd") < cut
     store = TableStore(spark, warehouse)
-    existing = L.fact_from_staged(dedup_by_key(staged.where(before), "transaction_id"), at)
-    store.publish("fact_transactions", existing, check_key(spark, "transaction_id"))
+    if store.current_version("fact_transactions") is None:
+        existing = L.fact_from_staged(dedup_by_key(staged.where(before), "transaction_id"), at)
+    else:
+        existing = store.read("fact_transactions")
     batch = L.fact_from_staged(
         dedup_by_key(staged.where(~F.coalesce(before, F.lit(False))), "transaction_id"), merge_at)
-    merged = merge_fact(store.read("fact_transactions"), batch)
-    store.publish("fact_transactions", merged, check_key(spark, "transaction_id"))
+    store.publish("fact_transactions", merge_fact(existing, batch), check_key(spark, "transaction_id"))
     return store.read("fact_transactions")
 
 

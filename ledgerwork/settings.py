@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,13 +56,13 @@ def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
-    """A sub-folder of the shared folder for one job's written tables."""
-    base = shared_dir(spark)
-    if "://" not in base:
-        path = os.path.join(base, "ledgerwork", name)
-        os.makedirs(path, exist_ok=True)
-        return path
-    return base.rstrip("/") + "/ledgerwork/" + name
+    """A sub-folder of the shared folder for one job's written tables and progress.
+
+    Under a configured ``spark.checkpoint.dir`` it is the same in every
+    session, so a stopped stream resumes where it was. Writers create it.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/ledgerwork/{name}"
 
 
 def scale_settings(input_bytes: int, total_cores: int,

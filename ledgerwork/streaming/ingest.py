@@ -44,6 +44,11 @@ def _append(df: DataFrame, sink: str, key: str) -> None:
     df.sortWithinPartitions(key).write.mode("append").parquet(sink)
 
 
+def append_new(spark: SparkSession, rows: DataFrame, sink: str, key: str) -> None:
+    """Append the rows whose key the sink does not hold yet."""
+    _append(_new_keys(spark, rows, sink, key), sink, key)
+
+
 def ingest_facts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                  at: _dt.datetime | None = DEFAULT_LOAD_TIME,
                  available_now: bool = True) -> StreamingQuery:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwork.operators.timeline import event_time, wall_clock
 from ledgerwork.sources.tablestore import TableStore
+from ledgerwork.streaming.ingest import append_new
 from ledgerwork.streaming.sources import stream_table
 
 
@@ -96,37 +97,32 @@ def hourly_counts(spark: SparkSession, fact_sink: str, sink: str, checkpoint: st
 
 
 def fraud_label_join(spark: SparkSession, fact_sink: str, label_sink: str, sink: str,
-                     checkpoint: str, within_hours: int = 72, lateness: str = "7 days",
+                     checkpoint: str, within_hours: int = 72,
                      available_now: bool = True) -> StreamingQuery:
     """Match labels to the transaction they flag, within ``within_hours`` after it.
 
-    A stream-stream inner join on the id with an event-time range; the
-    watermarks on both sides let Spark drop join state once no later row
-    can match it.
+    Whichever side arrives last completes a pair, however late: the ids of
+    each batch's new facts and labels are looked up in both sinks. Pairs
+    already written are skipped, so a replayed batch repeats none.
     """
-    facts = (stream_table(spark, fact_sink)
-             .select("transaction_id", "transaction_at", "amount", "channel_id")
-             .where(F.col("transaction_at").isNotNull())
-             .withColumn("_t_ev", event_time(F.col("transaction_at")))
-             .withWatermark("_t_ev", lateness))
-    labels = (stream_table(spark, label_sink)
-              .select(F.col("transaction_id").alias("label_id"), "is_fraud", "fraud_score",
-                      "flagged_at")
-              .where(F.col("flagged_at").isNotNull())
-              .withColumn("_f_ev", event_time(F.col("flagged_at")))
-              .withWatermark("_f_ev", lateness))
-    cond = ((F.col("label_id") == F.col("transaction_id"))
-            & (F.col("_f_ev") >= F.col("_t_ev"))
-            & (F.col("_f_ev") <= F.col("_t_ev") + F.expr(f"INTERVAL {within_hours} HOURS")))
-    joined = facts.join(labels, cond).select(
-        "transaction_id", "transaction_at", "amount", "channel_id", "is_fraud", "fraud_score",
-        "flagged_at",
-        F.floor(F.timestamp_diff("SECOND", F.col("transaction_at"), F.col("flagged_at")) / 60)
-        .cast("bigint").alias("minutes_to_flag"))
-    w = (joined.writeStream.outputMode("append").format("parquet")
-         .option("checkpointLocation", checkpoint))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        ids = batch.distinct()
+        facts = (spark.read.parquet(fact_sink).join(ids, "transaction_id", "left_semi")
+                 .select("transaction_id", "transaction_at", "amount", "channel_id"))
+        labels = spark.read.parquet(label_sink).select("transaction_id", "is_fraud", "fraud_score", "flagged_at")
+        delay = F.timestamp_diff("SECOND", F.col("transaction_at"), F.col("flagged_at"))
+        pairs = (facts.join(labels, "transaction_id")
+                 .where((F.col("flagged_at") >= F.col("transaction_at"))
+                        & (F.col("flagged_at") <= F.col("transaction_at") + F.expr(f"INTERVAL {within_hours} HOURS")))
+                 .select("transaction_id", "transaction_at", "amount", "channel_id", "is_fraud", "fraud_score",
+                         "flagged_at", F.floor(delay / 60).cast("bigint").alias("minutes_to_flag")))
+        append_new(spark, pairs, sink, "transaction_id")
+
+    arrived = (stream_table(spark, fact_sink).select("transaction_id")
+               .unionByName(stream_table(spark, label_sink).select("transaction_id")))
+    w = arrived.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start(sink)
+    return w.start()
 
 
 # ---------------------------------------------------------------------------

@@ -16,8 +16,8 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_extract(spark: SparkSession, folder: str, spec: ExtractSpec,
-                   max_files_per_trigger: int = 1) -> DataFrame:
-    """New files of an extract as a stream, one file per micro-batch by default.
+                   max_files_per_trigger: int = 1000) -> DataFrame:
+    """New files of an extract as a stream, up to a thousand per micro-batch by default.
 
     An extract is either a folder of Parquet part files, streamed as the
     files arrive, or a single Parquet file in ``folder``.
@@ -30,8 +30,11 @@ def stream_extract(spark: SparkSession, folder: str, spec: ExtractSpec,
     return reader.option("pathGlobFilter", f"{spec.name}.parquet").parquet(folder)
 
 
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
-    """A Parquet sink folder written by another stream, read as a stream of its new files."""
+def stream_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet sink folder written by another stream, read as a stream of its new files.
+
+    A batch takes all files there are: sink files are not in order of event
+    time, so reading them in portions would move a watermark past rows not yet read.
+    """
     schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
+    return spark.readStream.schema(schema).parquet(path)
