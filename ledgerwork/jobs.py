@@ -15,6 +15,7 @@ tables put them under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from ledgerwork.plans import loads as L
 from ledgerwork.plans import models as M
 from ledgerwork.plans import reports as R
 from ledgerwork.plans import risk as K
+from ledgerwork.plans import trends as T
 from ledgerwork.plans import warehouse as W
 from ledgerwork.settings import job_dir
 from ledgerwork.sources import specs
@@ -38,6 +40,9 @@ from ledgerwork.streaming import monitors as SM
 from ledgerwork.tables import ExtractTables, PublishedTables, tables_for
 
 
+log = logging.getLogger(__name__)
+
+
 def _work(spark: SparkSession, name: str, source: str) -> str:
     """Default work folder of a writing job for one source folder."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
@@ -345,7 +350,44 @@ def unmatched_fraud_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def transaction_constraint_violations(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
-    return Q.transaction_constraint_violations(stage(t.raw("bank_transactions"), specs.TRANSACTIONS))
+    return Q.transaction_constraint_violations(stage(t.raw("bank_transactions"), Q.WIDE_TRANSACTIONS))
+
+
+def profile_extracts(spark: SparkSession, source: str) -> DataFrame:
+    """Missing values, distinct values and text lengths of every raw column, before any load."""
+    t = _t(spark, source)
+    return Q.profile_extracts({name: t.raw(name) for name in specs.ALL})
+
+
+# -- customers and branches over time -------------------------------------------
+
+def customer_history_scd2(spark: SparkSession, source: str) -> DataFrame:
+    return _t(spark, source).customer_history
+
+
+def account_interest_accrual(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return T.account_interest_accrual(K.account_end_of_day_balance(t.fact), t.accounts)
+
+
+def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return T.customer_cohort_retention(t.fact, t.accounts, t.customers)
+
+
+def monthly_value_by_segment_at_time(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return T.monthly_value_by_segment_at_time(t.fact, t.accounts, t.customer_history)
+
+
+def branch_volume_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Forecast per branch and day; logs its error and that of repeating the last week."""
+    fact = _t(spark, source).fact
+    forecast = T.branch_volume_forecast(fact)
+    errors = T.forecast_errors(forecast, fact).first()
+    log.info("forecast error %s, error of repeating the last week %s",
+             errors["forecast_error"], errors["repeat_error"])
+    return forecast
 
 
 # -- second feed -------------------------------------------------------------------
@@ -377,6 +419,22 @@ def load_warehouse(spark: SparkSession, source: str, warehouse: str | None = Non
     return W.load_warehouse(spark, source, warehouse or _work(spark, "warehouse", source)).metrics
 
 
+def publish_reports(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Load the warehouse, then write its analytics reports as tables beside it."""
+    target = warehouse or _work(spark, "reports", source)
+    W.load_warehouse(spark, source, target)
+    t = PublishedTables(spark, target)
+    return W.publish_reports(TableStore(spark, target), {
+        "mart_transaction_analytics": lambda: R.mart_transaction_analytics(t.fact),
+        "top_customers_by_value": lambda: R.top_customers_by_value(t.fact, t.accounts, t.customers),
+        "segment_distribution": lambda: R.segment_distribution(t.fact, t.accounts, t.customers),
+        "top_branch_per_region": lambda: R.top_branch_per_region(t.fact, t.branches),
+        "channel_monthly_share": lambda: R.channel_monthly_share(t.fact, t.channels, t.calendar),
+        "product_performance": lambda: R.product_performance(t.fact, t.accounts),
+        "failed_attempt_bursts": lambda: R.failed_attempt_bursts(t.fact, t.accounts, t.customers),
+    })
+
+
 def load_fact_with_quarantine(spark: SparkSession, source: str,
                               warehouse: str | None = None) -> DataFrame:
     raw = _t(spark, source).raw("bank_transactions")

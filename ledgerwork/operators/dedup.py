@@ -7,49 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwork.settings import checkpointed
-from ledgerwork.sources.files import is_large
-
-# Above this many repeated keys the split dedup falls back to one window dedup.
-MAX_REPEATED_KEYS = 1_000_000
-
 
 def dedup_by_key(df: DataFrame, key: str, order_by: Sequence[str] = (),
-                 drop_null_keys: bool = True, split: bool | None = None,
-                 max_repeated_keys: int = MAX_REPEATED_KEYS) -> DataFrame:
+                 drop_null_keys: bool = True) -> DataFrame:
     """One whole row per key.
 
     The surviving row is the first by ``order_by``, then by every other
     column ascending with NULLs last, so the choice is deterministic and
-    independent of partitioning.
-
-    Large inputs (``split``; by default when the files read are at least
-    ``settings.LARGE_INPUT_BYTES``) are split: most keys arrive once, so a key-only
-    aggregation finds the repeated keys and checkpoints them; when there are
-    at most ``max_repeated_keys`` of them they are broadcast, rows of keys
-    that arrive once pass through without any shuffle and keep only the
-    columns later steps use, and only rows of repeated keys are ranked.
-    Otherwise every row goes through one window dedup, whose per-key limit
-    Spark applies before the shuffle.
+    independent of partitioning. Spark keeps only the first row per key and
+    task before the shuffle, so a key repeated many times stays cheap.
     """
     if drop_null_keys:
         df = df.where(F.col(key).isNotNull())
-    if split is None:
-        split = is_large(df)
-    if not split:
-        return window_dedup(df, key, order_by)
-    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") > 1).select(key).transform(checkpointed))
-    if repeated.limit(max_repeated_keys + 1).count() > max_repeated_keys:
-        return window_dedup(df, key, order_by)
-    rep = F.broadcast(repeated)
-    once = df.join(rep, key, "left_anti")
-    several = window_dedup(df.join(rep, key, "left_semi"), key, order_by)
-    return once.unionByName(several)
-
-
-def window_dedup(df: DataFrame, key: str, order_by: Sequence[str] = ()) -> DataFrame:
-    """One row per key by a row_number window over all columns."""
     ordering = [F.col(c).asc_nulls_last() for c in order_by]
     ordering += [F.col(f"`{c}`").asc_nulls_last() for c in df.columns
                  if c != key and c not in order_by]
@@ -59,9 +28,10 @@ def window_dedup(df: DataFrame, key: str, order_by: Sequence[str] = ()) -> DataF
               .drop("_keep"))
 
 
-def keep_first(df: DataFrame, key: str, position: str) -> DataFrame:
+def keep_first(df: DataFrame, key: str | Sequence[str], position: str) -> DataFrame:
     """One row per key (NULL a key of its own): the one with the smallest position."""
-    w = Window.partitionBy(key).orderBy(F.col(position).asc_nulls_last())
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(F.col(position).asc_nulls_last())
     return (df.withColumn("_keep", F.row_number().over(w))
               .where(F.col("_keep") == 1)
               .drop("_keep"))

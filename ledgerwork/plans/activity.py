@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerwork.functions import calendar as cal
 from ledgerwork.functions import rules as R
 from ledgerwork.functions.columns import date_literal, half_up_ratio, half_up_ratio_sql
-from ledgerwork.operators.joins import broadcast_if_small
 from ledgerwork.operators.ranking import count_below
 from ledgerwork.plans import loads as L
 from ledgerwork.plans.reports import with_owner
@@ -62,7 +61,7 @@ def branch_monthly_growth(fact: DataFrame, branches: DataFrame) -> DataFrame:
     per = (fact.where(F.col("transaction_date").isNotNull())
            .groupBy("branch_id", cal.month_start(F.col("transaction_date")).alias("month_start"))
            .agg(F.count(F.lit(1)).alias("transactions"), _dec(F.sum("amount")).alias("total_amount")))
-    j = per.join(broadcast_if_small(branches.select("branch_id", "branch_name", "region")),
+    j = per.join(branches.select("branch_id", "branch_name", "region"),
                  "branch_id")
     prev = F.lag("total_amount").over(Window.partitionBy("branch_id").orderBy("month_start"))
     j = j.withColumn("previous_total_amount", prev)
@@ -85,17 +84,12 @@ def monthly_active_customers_by_segment(fact: DataFrame, accounts: DataFrame,
         _dec(F.sum("s")).alias("total_amount"))
 
 
-# Tables of at most this many rows may be ranked in a single task.
-SINGLE_TASK_MAX_ROWS = 100_000
-
-
 def customer_rfm_scores(fact: DataFrame, accounts: DataFrame, customers: DataFrame,
                         as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary value with 1-5 scores against all customers.
 
     A score is 1 + floor(5 * W / N), W counting customers strictly worse.
-    Up to ``SINGLE_TASK_MAX_ROWS`` customers W comes from rank windows; above
-    it from an exact distributed rank, so no unbounded group meets in one task.
+    W comes from an exact distributed rank, so no unbounded group meets in one task.
     """
     asof = date_literal(as_of)
     per = (fact.where((F.col("status") == "SUCCESS") & (F.col("transaction_date") < asof))
@@ -109,18 +103,9 @@ def customer_rfm_scores(fact: DataFrame, accounts: DataFrame, customers: DataFra
         _dec(F.coalesce(F.sum("s"), F.lit(0))).alias("monetary"))
     rfm = rfm.transform(checkpointed)
     n = rfm.count()
-    if n <= SINGLE_TASK_MAX_ROWS:
-        # A proven-small table: three ordinary rank windows in one task.
-        def worse(col: str, descending: bool) -> F.Column:
-            order = F.col(col).desc() if descending else F.col(col).asc()
-            return F.rank().over(Window.orderBy(order)) - 1
-        scored = (rfm.withColumn("w_r", worse("recency_days", True))
-                     .withColumn("w_f", worse("frequency", False))
-                     .withColumn("w_m", worse("monetary", False)))
-    else:
-        scored = count_below(rfm, "recency_days", "w_r", descending=True)
-        scored = count_below(scored, "frequency", "w_f")
-        scored = count_below(scored, "monetary", "w_m")
+    scored = count_below(rfm, "recency_days", "w_r", descending=True)
+    scored = count_below(scored, "frequency", "w_f")
+    scored = count_below(scored, "monetary", "w_m")
 
     def score(w: str) -> F.Column:
         return (F.floor(F.col(w) * 5 / F.lit(n)) + 1).cast("int")
@@ -198,15 +183,11 @@ def churn_rollup(churn: DataFrame) -> DataFrame:
 def customer_360_profile(customers: DataFrame, accounts: DataFrame, fact: DataFrame,
                          labels: DataFrame) -> DataFrame:
     """One row per customer: accounts, activity and confirmed fraud."""
-    # Confirmed fraud per account: an inner join, which Spark can pre-filter
-    # with the label ids, so the fact's shuffle holds only candidate rows.
-    fraud_ids = broadcast_if_small(labels.where(F.col("is_fraud")).select("transaction_id"))
-    fraud = (fact.select("transaction_id", "account_id").join(fraud_ids, "transaction_id")
-             .groupBy("account_id").agg(F.count(F.lit(1)).alias("fraud")))
-    per_acct = (fact.groupBy("account_id")
+    confirmed = labels.where(F.col("is_fraud")).select("transaction_id", F.lit(1).alias("fraud"))
+    per_acct = (fact.select("transaction_id", "account_id", "amount", "transaction_date")
+                .join(confirmed, "transaction_id", "left").groupBy("account_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"),
-                     F.max("transaction_date").alias("last"))
-                .join(fraud, "account_id", "left"))
+                     F.max("transaction_date").alias("last"), F.sum("fraud").alias("fraud")))
     acc = (accounts.select("account_id", "customer_id", "status")
            .join(per_acct, "account_id", "left")
            .groupBy("customer_id")
@@ -242,7 +223,7 @@ def branch_customer_base(customers: DataFrame, branches: DataFrame) -> DataFrame
            .agg(F.count(F.lit(1)).alias("customers"),
                 F.count_if(F.col("is_active")).alias("active_customers"),
                 F.sum("credit_score").alias("s"), F.count("credit_score").alias("c")))
-    j = per.join(broadcast_if_small(branches.select("branch_id", "branch_name", "region")),
+    j = per.join(branches.select("branch_id", "branch_name", "region"),
                  "branch_id")
     return j.select("region", "branch_id", "branch_name", "customers", "active_customers",
                     half_up_ratio(F.col("s"), F.col("c")).alias("avg_credit_score"))
@@ -254,7 +235,7 @@ def digital_adoption_by_segment(fact: DataFrame, accounts: DataFrame, customers:
            .groupBy("account_id", "channel_id",
                     cal.month_start(F.col("transaction_date")).alias("month_start"))
            .agg(F.count(F.lit(1)).alias("n")))
-    per = per.join(broadcast_if_small(channels.select("channel_id", "is_digital")), "channel_id")
+    per = per.join(channels.select("channel_id", "is_digital"), "channel_id")
     j = with_owner(per, accounts, customers, ("segment",))
     g = j.groupBy("month_start", "segment").agg(
         F.sum("n").cast("bigint").alias("transactions"),

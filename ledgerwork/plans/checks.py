@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwork.functions import rules as R
-from ledgerwork.operators.dedup import MAX_REPEATED_KEYS
-from ledgerwork.operators.joins import broadcast_if_small, is_small
 from ledgerwork.plans import loads as L
 from ledgerwork.plans.sqltext import staged as staged_sql
-from ledgerwork.settings import checkpointed
-from ledgerwork.sources.files import is_large
+from ledgerwork.settings import NA_TOKENS
 from ledgerwork.plans.sqltext import with_loaded
 from ledgerwork.sources import specs
 from ledgerwork.sources.specs import ExtractSpec
@@ -29,27 +27,15 @@ RAW_KEYS = (
 )
 
 
-def duplicate_keys(raw: DataFrame, table_name: str, key: str,
-                   split: bool | None = None) -> DataFrame:
+def duplicate_keys(raw: DataFrame, table_name: str, key: str) -> DataFrame:
     """Keys present in two or more rows, with copies and distinct whole-row versions.
 
     Whole rows are compared on every column with NULLs equal (a
     grouping compares NULLs as equal). Both aggregations are partial, so a
-    key repeated many times costs one row per version in the shuffle. For
-    large extracts (``split``) a key-only aggregation first finds the
-    repeated keys; when they are few enough to broadcast, only their rows
-    are grouped whole, so rows of keys that arrive once never cross the
-    network.
+    key repeated many times costs one row per version in the shuffle.
     """
     k = F.col(f"`{key}`")
     rows = raw.where(k.isNotNull())
-    if split is None:
-        split = is_large(raw)
-    if split:
-        repeated = checkpointed(rows.groupBy(k.alias(key)).agg(F.count(F.lit(1)).alias("_n"))
-                                .where(F.col("_n") > 1).select(key))
-        if repeated.limit(MAX_REPEATED_KEYS + 1).count() <= MAX_REPEATED_KEYS:
-            rows = rows.join(F.broadcast(repeated), key, "left_semi")
     versions = rows.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("_n"))
     per_key = (versions.groupBy(k.alias("_k"))
                .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions")))
@@ -64,27 +50,13 @@ def duplicate_key_report(raw_tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def missing_references(fact: DataFrame, column: str, dim_keys: DataFrame) -> DataFrame:
-    """(transaction_id, value) of facts whose ``column`` is NULL or absent from ``dim_keys``.
-
-    A small dimension is broadcast into an anti join. Against a large one,
-    the fact's distinct values are checked first (a partially aggregated
-    shuffle of values, not rows) and the facts carrying a missing value are
-    then picked with a semi join, broadcast when few values are missing, so
-    the fact's rows are not shuffled for a check most of them pass.
-    """
-    refs = fact.select("transaction_id", column)
-    if is_small(dim_keys):
-        return refs.join(F.broadcast(dim_keys), column, "left_anti").select(*refs.columns)
-    values = refs.select(column).where(F.col(column).isNotNull()).distinct()
-    absent = values.join(dim_keys, column, "left_anti")
-    picked = refs.join(broadcast_if_small(absent), column, "left_semi").select(*refs.columns)
-    return picked.unionByName(refs.where(F.col(column).isNull()))
-
-
 def orphan_fact_references(fact: DataFrame, accounts: DataFrame, branches: DataFrame,
                            channels: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Fact references that are NULL or match no dimension row, one row each."""
+    """Fact references that are NULL or match no dimension row, one row each.
+
+    Left joins mark the matches, so the fact is read once and only missing
+    references become rows.
+    """
     refs = [
         ("account", "account_id", accounts.select("account_id"), F.col("account_id")),
         ("branch", "branch_id", branches.select("branch_id"), F.col("branch_id")),
@@ -93,26 +65,15 @@ def orphan_fact_references(fact: DataFrame, accounts: DataFrame, branches: DataF
          calendar.select(F.col("full_date").alias("transaction_date")),
          F.date_format("transaction_date", "yyyy-MM-dd")),
     ]
-    if all(is_small(dim) for _, _, dim, _ in refs):
-        # Every dimension broadcasts: mark matches with left joins and read
-        # the fact once, one output row per missing reference.
-        f = fact.select("transaction_id", *[col for _, col, _, _ in refs])
-        for name, col, dim, _ in refs:
-            f = f.join(F.broadcast(dim.distinct().withColumn(f"_has_{name}", F.lit(True))),
-                       col, "left")
-        found = F.explode(F.array(*[
-            F.struct(F.lit(name).alias("reference"), text.cast("string").alias("missing_value"),
-                     F.col(f"_has_{name}").isNull().alias("missing"))
-            for name, _, _, text in refs]))
-        return (f.select("transaction_id", found.alias("r"))
-                .where(F.col("r.missing"))
-                .select("transaction_id", "r.reference", "r.missing_value"))
-    parts = []
-    for name, col, dim, text in refs:
-        missing = missing_references(fact, col, dim)
-        parts.append(missing.select("transaction_id", F.lit(name).alias("reference"),
-                                    text.cast("string").alias("missing_value")))
-    return reduce(DataFrame.unionByName, parts)
+    f = fact.select("transaction_id", *[col for _, col, _, _ in refs])
+    for name, col, dim, _ in refs:
+        f = f.join(dim.withColumn(f"_has_{name}", F.lit(True)), col, "left")
+    missing = F.array_compact(F.array(*[
+        F.when(F.col(f"_has_{name}").isNull(),
+               F.struct(F.lit(name).alias("reference"), text.cast("string").alias("missing_value")))
+        for name, _, _, text in refs]))
+    return (f.select("transaction_id", F.explode(missing).alias("r"))
+            .select("transaction_id", "r.reference", "r.missing_value"))
 
 
 def account_owner_mismatches(fact: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -144,7 +105,10 @@ def transactions_outside_account_life(fact: DataFrame, accounts: DataFrame) -> D
 
 
 def unmatched_fraud_labels(labels: DataFrame, fact: DataFrame) -> DataFrame:
-    return (labels.join(fact.select("transaction_id"), "transaction_id", "left_anti")
+    """Labels of unknown transactions; only facts that carry a label are compared."""
+    labelled = fact.select("transaction_id").join(labels.select("transaction_id"),
+                                                  "transaction_id", "left_semi")
+    return (labels.join(labelled, "transaction_id", "left_anti")
             .select("transaction_id", "transaction_code", "is_fraud", "fraud_score", "flagged_at"))
 
 
@@ -184,6 +148,45 @@ def transaction_constraint_violations(staged: DataFrame) -> DataFrame:
                                  ("amount", "balance_before", "balance_after"))
 
 
+# The transaction extract with room for amounts that the fact cannot hold, so
+# that they are counted instead of failing the cast.
+WIDE_TRANSACTIONS = replace(specs.TRANSACTIONS, columns=tuple(
+    (name, "decimal(38,2)" if typ.startswith("decimal") else typ)
+    for name, typ in specs.TRANSACTIONS.columns))
+
+
+def profile_columns(raw: DataFrame, table_name: str) -> DataFrame:
+    """Missing values, distinct values and text lengths of every column as delivered.
+
+    Each row becomes one (column, value) pair per column, counted before the
+    shuffle; everything reported follows from the counts of distinct values,
+    so one pass serves all columns and a very common value is one row a task.
+    """
+    text = [c for c, t in raw.dtypes if t == "string"]
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
+        for c in raw.columns])).alias("p")
+    values = raw.select(pairs).groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("n"))
+    is_text = F.col("column_name").isin(*text)
+    found = values.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+        F.sum(F.when(is_text & F.col("value").isin(*NA_TOKENS), F.col("n"))).alias("token_count"),
+        F.count("value").alias("distinct_count"),
+        F.max(F.when(is_text, F.length("value"))).alias("max_length"))
+    # An empty table still reports its columns.
+    columns = raw.sparkSession.createDataFrame([(c,) for c in raw.columns], "column_name string")
+    counts = ("row_count", "null_count", "token_count", "distinct_count")
+    return columns.join(found, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts], "max_length")
+
+
+def profile_extracts(raw_tables: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName,
+                  [profile_columns(raw, name) for name, raw in raw_tables.items()])
+
+
 # ---------------------------------------------------------------------------
 # Reference statements in DuckDB SQL over the raw extracts.
 
@@ -200,6 +203,22 @@ def _raw_columns(spec: ExtractSpec) -> list[str]:
     return [back.get(c, c) for c in spec.names]
 
 
+_TOKENS = ", ".join(f"'{t}'" for t in NA_TOKENS)
+
+
+def _profile_sql(table: str, column: str) -> str:
+    text = f"typeof(\"{column}\") = 'VARCHAR'"
+    value = f'CAST("{column}" AS VARCHAR)'
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, "
+            f"count(*) - count(\"{column}\") AS null_count, "
+            f"count(*) FILTER (WHERE {text} AND {value} IN ({_TOKENS})) AS token_count, "
+            f"count(DISTINCT \"{column}\") AS distinct_count, "
+            f"CAST(max(length({value})) FILTER (WHERE {text}) AS INTEGER) AS max_length FROM {table}")
+
+
+PROFILE_EXTRACTS_SQL = "\nUNION ALL\n".join(
+    _profile_sql(name, c) for name, spec in specs.ALL.items() for c in _raw_columns(spec))
+
 DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(
     _dup_sql(t, k, _raw_columns(specs.ALL[t])) for t, k in RAW_KEYS)
 

@@ -1,72 +1,71 @@
 """Slowly changing customer history (type 2) across successive extracts.
 
-Each extract is a full snapshot of the customers on its date. Applying a
-snapshot closes the current version of every customer whose tracked
-attributes changed or who is no longer delivered, and opens a new version
-for changed and new customers. One full outer join on the key per snapshot;
-no per-customer work ever meets in one task.
+Each extract is a full snapshot of the customers on its date. A version of a
+customer ends when a later snapshot shows other attributes or no longer
+shows the customer.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwork.settings import checkpointed
-
-HISTORY_COLUMNS = ("valid_from", "valid_to", "is_current", "row_hash")
-
+from ledgerwork.functions.columns import strict_date
+from ledgerwork.operators.dedup import keep_first
+from ledgerwork.plans.loads import customers_from_staged
+from ledgerwork.sources import specs
+from ledgerwork.sources.extracts import stage
 
 def row_hash(columns: Sequence[str]) -> F.Column:
     """A hash of the tracked attributes, NULLs distinguished from every value."""
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
 
 
-def apply_snapshot(history: DataFrame | None, snapshot: DataFrame, key: str,
-                   tracked: Sequence[str], snapshot_date: _dt.date) -> DataFrame:
-    """The history after one more snapshot, dated ``snapshot_date``."""
-    d = F.lit(snapshot_date)
-    snap = snapshot.select(key, *tracked).withColumn("row_hash", row_hash(tracked))
-    opened = snap.select(key, *tracked, d.alias("valid_from"), F.lit(None).cast("date")
-                         .alias("valid_to"), F.lit(True).alias("is_current"), "row_hash")
-    if history is None:
-        return opened
-    closed = history.where(~F.col("is_current"))
-    current = history.where(F.col("is_current"))
-    cmp = current.select(key, F.col("row_hash").alias("_old")).join(
-        snap.select(key, F.col("row_hash").alias("_new")), key, "full_outer")
-    unchanged = cmp.where(F.col("_old") == F.col("_new")).select(key)
-    gone_or_changed = cmp.where(F.col("_old").isNotNull()
-                                & (F.col("_new").isNull() | (F.col("_old") != F.col("_new"))))
-    new_or_changed = cmp.where(F.col("_new").isNotNull()
-                               & (F.col("_old").isNull() | (F.col("_old") != F.col("_new"))))
-    kept = current.join(unchanged, key, "left_semi")
-    ended = (current.join(gone_or_changed.select(key), key, "left_semi")
-             .withColumn("valid_to", d).withColumn("is_current", F.lit(False)))
-    started = opened.join(new_or_changed.select(key), key, "left_semi")
-    cols = [key, *tracked, *HISTORY_COLUMNS]
-    return (closed.select(*cols).unionByName(kept.select(*cols))
-            .unionByName(ended.select(*cols)).unionByName(started.select(*cols)))
-
-
 def customer_history(snapshots: DataFrame, key: str = "customer_id",
                      tracked: Sequence[str] | None = None,
                      date_column: str = "snapshot_date") -> DataFrame:
-    """History built from a table of dated snapshots, applied in date order.
+    """History built from a table of dated snapshots, all applied in one pass.
 
-    The distinct snapshot dates (one per delivered extract, a short list)
-    drive the loop; each snapshot's rows stay on the executors. The history
-    is checkpointed after each snapshot to keep the plan short.
+    A version starts where a key's attributes differ from its previous
+    snapshot or the key was missing from it, and ends at the first snapshot
+    that no longer shows it. Windows run per key over one row a snapshot;
+    the order of the snapshots is a table with one row each.
     """
     tracked = list(tracked or [c for c in snapshots.columns if c not in (key, date_column)])
-    dates = [r[0] for r in snapshots.select(date_column).distinct().orderBy(date_column).collect()]
-    history = None
-    for d in dates:
-        snap = snapshots.where(F.col(date_column) == F.lit(d)).drop(date_column)
-        history = apply_snapshot(history, snap, key, tracked, d).transform(checkpointed)
-    if history is None:
-        raise ValueError("no snapshot to build a history from")
-    return history
+    following = snapshots.select(date_column).distinct().withColumn(
+        "_next", F.lead(date_column).over(Window.orderBy(date_column)))
+    rows = (snapshots.select(key, date_column, *tracked).withColumn("row_hash", row_hash(tracked))
+            .join(F.broadcast(following), date_column))
+    by_key = Window.partitionBy(key).orderBy(date_column)
+    same = ((F.lag("_next").over(by_key) == F.col(date_column))
+            & (F.lag("row_hash").over(by_key) == F.col("row_hash")))
+    versions = (rows.withColumn("_starts", (~F.coalesce(same, F.lit(False))).cast("int"))
+                .withColumn("_version", F.sum("_starts").over(by_key)))
+    last = F.max(F.struct(date_column, "_next"))["_next"]
+    return (versions.groupBy(key, "_version")
+            .agg(*[F.first(c).alias(c) for c in tracked], F.min(date_column).alias("valid_from"),
+                 last.alias("valid_to"), last.isNull().alias("is_current"),
+                 F.first("row_hash").alias("row_hash"))
+            .drop("_version"))
+
+
+# Attributes whose changes open a new version of a customer.
+TRACKED = ("full_name", "email", "phone", "segment", "job_segment", "city", "province", "branch_id",
+           "is_active", "credit_score", "estimated_salary", "credit_score_segment",
+           "salary_segment")
+
+
+def customer_history_from_extracts(raw: DataFrame) -> DataFrame:
+    """History of the customers over all their dated extracts, in extract order.
+
+    Values are compared as loaded, so a flag or a blank that is only written
+    differently opens no version. Of a customer sent twice in one extract the
+    first row stays.
+    """
+    staged = stage(raw, specs.CUSTOMER_EXTRACTS).where(F.col("customer_id").isNotNull())
+    once = keep_first(staged, ("customer_id", "extract_date"), "line_no")
+    typed = customers_from_staged(once, also=("extract_date",)).withColumn(
+        "extract_date", strict_date(F.col("extract_date")))
+    return customer_history(typed, "customer_id", TRACKED, "extract_date")

@@ -31,9 +31,16 @@ TimeLike = _dt.datetime | str | None
 def dim_customers(raw: DataFrame, as_of: DateLike = None, at: TimeLike = None,
                   order_by: Sequence[str] = ()) -> DataFrame:
     """Customer dimension with age, credit score segment and salary segment."""
-    s = dedup_by_key(stage(raw, specs.CUSTOMERS), "customer_id", order_by)
+    return customers_from_staged(
+        dedup_by_key(stage(raw, specs.CUSTOMERS), "customer_id", order_by), as_of, at)
+
+
+def customers_from_staged(s: DataFrame, as_of: DateLike = None, at: TimeLike = None,
+                          also: Sequence[str] = ()) -> DataFrame:
+    """Typed customer columns of staged rows, and the columns ``also`` as they are."""
     birth = C.strict_date(F.col("birth_date"))
     return s.select(
+        *also,
         "customer_id", "customer_code", "full_name", "gender",
         birth.alias("birth_date"), "email", "phone", "segment", "job_segment", "city",
         "province", C.strict_date(F.col("registration_date")).alias("registration_date"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerwork.functions import calendar as cal
 from ledgerwork.functions.columns import half_up_ratio, half_up_ratio_sql
-from ledgerwork.operators.joins import broadcast_if_small
 from ledgerwork.plans import loads as L
 from ledgerwork.plans.sqltext import with_loaded
 
@@ -136,7 +135,7 @@ def top_branch_per_region(fact: DataFrame, branches: DataFrame) -> DataFrame:
     per_branch = (fact.groupBy("branch_id")
                   .agg(F.count(F.lit(1)).alias("total_volume"),
                        F.sum("amount").cast("decimal(38,2)").alias("total_value")))
-    dim = broadcast_if_small(branches.select("branch_id", "branch_name", "region"))
+    dim = branches.select("branch_id", "branch_name", "region")
     j = per_branch.join(dim, "branch_id")
     w = Window.partitionBy("region").orderBy(F.col("total_value").desc_nulls_first())
     return (j.withColumn("rk", F.rank().over(w)).where(F.col("rk") == 1)
@@ -150,7 +149,7 @@ def channel_monthly_share(fact: DataFrame, channels: DataFrame, calendar: DataFr
     """Per month and channel: volume, value and share of the month's volume."""
     per_day = (fact.groupBy("transaction_date", "channel_id")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")))
-    ch = broadcast_if_small(channels.select("channel_id", "channel_name", "channel_classification"))
+    ch = channels.select("channel_id", "channel_name", "channel_classification")
     # The calendar has one row per day of its range: a proven size bound.
     days = F.broadcast(calendar.select(F.col("full_date").alias("transaction_date"),
                                        "year", "month", "month_name"))

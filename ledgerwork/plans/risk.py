@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerwork.functions import calendar as cal
 from ledgerwork.functions import rules as R
 from ledgerwork.functions.columns import date_literal, half_up_ratio, half_up_ratio_sql
-from ledgerwork.operators.joins import broadcast_if_small
 from ledgerwork.operators.timeline import running_sum, sessions, trailing_count
 from ledgerwork.plans import loads as L
 from ledgerwork.plans.reports import with_owner
@@ -135,7 +134,7 @@ def velocity_alerts(fact: DataFrame, window_minutes: int = 10, n: int = 5) -> Da
 
 def digital_sessions(fact: DataFrame, channels: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of digital-channel activity per account, split on idle gaps."""
-    digital = broadcast_if_small(channels.where(F.col("is_digital")).select("channel_id"))
+    digital = channels.where(F.col("is_digital")).select("channel_id")
     base = (fact.where(F.col("account_id").isNotNull() & F.col("transaction_at").isNotNull())
             .select("transaction_id", "account_id", "channel_id", "transaction_at", "amount")
             .join(digital, "channel_id", "left_semi"))
@@ -155,18 +154,18 @@ def amount_outliers_per_account(fact: DataFrame, min_facts: int = 10) -> DataFra
                   F.avg(F.col("amount").cast("double")).alias("account_mean"),
                   F.stddev_pop(F.col("amount").cast("double")).alias("account_stddev"))
              .where(F.col("n") >= min_facts).drop("n"))
-    j = base.join(broadcast_if_small(stats), "account_id")
+    j = base.join(stats, "account_id")
     return j.where(F.col("amount") > F.col("account_mean") + 3 * F.col("account_stddev")) \
         .select("transaction_id", "account_id", "amount", "account_mean", "account_stddev")
 
 
 def fraud_rate_by_channel_month(labels: DataFrame, fact: DataFrame,
                                 channels: DataFrame) -> DataFrame:
-    lab = broadcast_if_small(labels.select("transaction_id", "is_fraud"))
+    lab = labels.select("transaction_id", "is_fraud")
     f = (fact.where(F.col("transaction_date").isNotNull())
          .select("transaction_id", "channel_id", "transaction_date", "amount"))
     j = (f.join(lab, "transaction_id")
-          .join(broadcast_if_small(channels.select("channel_id", "channel_name")), "channel_id"))
+          .join(channels.select("channel_id", "channel_name"), "channel_id"))
     g = (j.groupBy(cal.month_start(F.col("transaction_date")).alias("month_start"), "channel_name")
          .agg(F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("is_fraud")).alias("fraud"),
               _zero_sum(F.when(F.col("is_fraud"), F.col("amount"))).alias("fraud_amount")))

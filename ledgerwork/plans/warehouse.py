@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -119,7 +120,8 @@ def build_table(spark: SparkSession, table: str, raw: DataFrame, as_of, at) -> D
 def load_warehouse(spark: SparkSession, source: str, warehouse: str, fmt: str = "parquet",
                    as_of: _dt.date = DEFAULT_AS_OF,
                    at: _dt.datetime = DEFAULT_LOAD_TIME,
-                   enforce_text_limits: bool = False) -> LoadResult:
+                   enforce_text_limits: bool = False,
+                   multi_line: bool = False) -> LoadResult:
     """Load every extract into its warehouse table with one as-of date and load time.
 
     Each table is published only after its key check passes on the written
@@ -136,7 +138,7 @@ def load_warehouse(spark: SparkSession, source: str, warehouse: str, fmt: str =
         metrics = dict.fromkeys(("rows_extracted", "null_keys_dropped", "duplicates_removed"))
         try:
             spec = specs.ALL[extract]
-            raw = read_extract(spark, source, spec, fmt)
+            raw = read_extract(spark, source, spec, fmt, multi_line)
             metrics = extract_metrics(stage(raw, spec), None if table == "dim_date" else spec.key)
             if table == "dim_date":
                 metrics |= {"null_keys_dropped": 0, "duplicates_removed": 0}
@@ -159,6 +161,23 @@ def load_warehouse(spark: SparkSession, source: str, warehouse: str, fmt: str =
     return LoadResult(spark.createDataFrame(rows, schema), failures)
 
 
+def publish_reports(store: TableStore, reports: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Replace one table per report; a report that fails keeps its previous table.
+
+    Returns the rows written per report, NULL for a failed one (see the log).
+    """
+    written = []
+    for name, build in reports.items():
+        seen = Observation(f"report_{name}")
+        try:
+            store.publish(name, build().observe(seen, F.count(F.lit(1)).alias("rows")))
+            written.append((name, int(seen.get["rows"])))
+        except Exception as exc:  # one failed report must not stop the others
+            log.error("report %s failed; previous table kept: %s", name, exc)
+            written.append((name, None))
+    return store.spark.createDataFrame(written, "report_name string, rows_written bigint")
+
+
 # -- quarantine load ---------------------------------------------------------------
 
 def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

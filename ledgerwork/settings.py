@@ -12,11 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_AS_OF = _dt.date(2026, 1, 1)
 DEFAULT_LOAD_TIME = _dt.datetime(2026, 1, 1, 0, 0, 0)
 
-# Inputs whose files hold at least this many bytes take the plans built for
-# skew and scale (split dedup, range-partitioned timelines); smaller inputs
-# take plain plans, whose fewer jobs cost less than the shuffles they would save.
-LARGE_INPUT_BYTES = 1 << 30
-
 # Text that an extract uses for "missing": the empty string plus these tokens.
 NA_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",

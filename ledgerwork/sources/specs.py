@@ -48,6 +48,13 @@ CUSTOMERS = ExtractSpec(
     },
 )
 
+# The same extract with every delivery kept.
+CUSTOMER_EXTRACTS = ExtractSpec(
+    name="customer_extracts",
+    columns=(*CUSTOMERS.columns, ("extract_date", "string"), ("line_no", "bigint")),
+    key="customer_id",
+)
+
 ACCOUNTS = ExtractSpec(
     name="accounts",
     columns=(

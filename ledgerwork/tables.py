@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwork.plans import loads as L
+from ledgerwork.plans.history import customer_history_from_extracts
 from ledgerwork.settings import DEFAULT_AS_OF, DEFAULT_LOAD_TIME
 from ledgerwork.sources import specs
 from ledgerwork.sources.extracts import read_extract
@@ -41,6 +42,11 @@ class ExtractTables:
     def customers(self) -> DataFrame:
         return L.dim_customers(self.raw("customers"), self.as_of, self.at)
 
+    @cached_property
+    def customer_history(self) -> DataFrame:
+        return customer_history_from_extracts(
+            read_extract(self.spark, self.folder, specs.CUSTOMER_EXTRACTS, self.fmt))
+
     @cached_property
     def accounts(self) -> DataFrame:
         return L.dim_accounts(self.raw("accounts"), self.as_of, self.at)

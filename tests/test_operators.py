@@ -32,12 +32,10 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, "id long, acct long, t timestamp_ntz, v long")
 
 
-@pytest.mark.parametrize("scalable", [True, False])
-def test_running_sum_matches_brute_force(spark, scalable):
+def test_running_sum_matches_brute_force(spark):
     rows = timeline_rows()
     df = frame(spark, rows)
-    got = {r["id"]: r["run"] for r in running_sum(df, "acct", ["t", "id"], "v", "run",
-                                                  scalable=scalable).collect()}
+    got = {r["id"]: r["run"] for r in running_sum(df, "acct", ["t", "id"], "v", "run").collect()}
     want = {}
     for acct in {r[1] for r in rows}:
         total = 0
@@ -47,25 +45,22 @@ def test_running_sum_matches_brute_force(spark, scalable):
     assert got == want
 
 
-@pytest.mark.parametrize("scalable", [True, False])
-def test_trailing_count_matches_brute_force(spark, scalable):
+def test_trailing_count_matches_brute_force(spark):
     rows = timeline_rows()
     df = frame(spark, rows)
     w = 600
-    got = {r["id"]: r["c"] for r in trailing_count(df, "acct", "t", "id", w * 1_000_000, "c",
-                                                   scalable=scalable).collect()}
+    got = {r["id"]: r["c"] for r in trailing_count(df, "acct", "t", "id", w * 1_000_000, "c").collect()}
     want = {r[0]: sum(1 for o in rows if o[1] == r[1] and
                       r[2] - dt.timedelta(seconds=w) <= o[2] <= r[2]) for r in rows}
     assert got == want
 
 
-@pytest.mark.parametrize("scalable", [True, False])
-def test_sessions_match_brute_force(spark, scalable):
+def test_sessions_match_brute_force(spark):
     rows = timeline_rows()
     df = frame(spark, rows)
     gap = 1800
     got = {r["id"]: r["session_start"] for r in
-           sessions(df, "acct", "t", "id", gap * 1_000_000, scalable=scalable).collect()}
+           sessions(df, "acct", "t", "id", gap * 1_000_000).collect()}
     want = {}
     for acct in {r[1] for r in rows}:
         prev, start = None, None
@@ -117,18 +112,7 @@ def test_dedup_is_deterministic_and_partition_independent(spark):
     df = spark.createDataFrame(rows, "k long, x string, y long")
     one = sorted(tuple(r) for r in dedup_by_key(df, "k").collect())
     many = sorted(tuple(r) for r in dedup_by_key(df.repartition(5), "k").collect())
-    split = sorted(tuple(r) for r in dedup_by_key(df.repartition(3), "k", split=True).collect())
-    assert one == many == split == [(1, "a", 1), (2, "q", 5)]
-
-
-def test_split_dedup_falls_back_when_many_keys_repeat(spark):
-    rows = [(k, v) for k in range(50) for v in (3, 1, 2)] + [(99, 0)]
-    df = spark.createDataFrame(rows, "k long, v long")
-    want = sorted((k, 1) for k in range(50)) + [(99, 0)]
-    for cap in (10, 1000):
-        got = sorted(tuple(r) for r in dedup_by_key(df, "k", split=True,
-                                                     max_repeated_keys=cap).collect())
-        assert got == want
+    assert one == many == [(1, "a", 1), (2, "q", 5)]
 
 
 def test_keep_first_counts_null_as_a_key(spark):
@@ -138,15 +122,15 @@ def test_keep_first_counts_null_as_a_key(spark):
     assert got == {None: 2, "t1": 1, "t2": 4}
 
 
-def test_missing_references_against_a_large_dimension(spark, monkeypatch):
-    from ledgerwork.operators import joins
+def test_missing_references_are_listed_once_each(spark):
     from ledgerwork.plans import checks
-    # Force the large-dimension path: nothing counts as small.
-    monkeypatch.setattr(checks, "is_small", lambda df, max_rows=0: False)
-    monkeypatch.setattr(joins, "BROADCAST_MAX_INPUT_BYTES", -1)
-    fact = spark.createDataFrame([(1, 10), (2, 11), (3, None), (4, 10), (5, 99)],
-                                 "transaction_id long, account_id long")
-    dim = spark.createDataFrame([(10,), (11,)], "account_id long")
-    got = sorted((tuple(r) for r in checks.missing_references(fact, "account_id", dim).collect()),
-                 key=repr)
-    assert got == sorted([(3, None), (5, 99)], key=repr)
+    day = dt.date(2024, 1, 1)
+    fact = spark.createDataFrame(
+        [(1, 10, 1, 1, day), (2, 99, 1, None, day), (3, 10, 1, 1, None)],
+        "transaction_id long, account_id long, branch_id long, channel_id long, transaction_date date")
+    one = spark.createDataFrame([(1,)], "id long")
+    got = checks.orphan_fact_references(
+        fact, spark.createDataFrame([(10,)], "account_id long"), one.toDF("branch_id"),
+        one.toDF("channel_id"), spark.createDataFrame([(day,)], "full_date date"))
+    assert {tuple(r) for r in got.collect()} == {
+        (2, "account", "99"), (2, "channel", None), (3, "date", None)}

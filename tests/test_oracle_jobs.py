@@ -12,10 +12,15 @@ from ledgerwork.plans import feed as FD
 from ledgerwork.plans import loads as L
 from ledgerwork.plans import reports as R
 from ledgerwork.plans import risk as K
+from ledgerwork.plans import trends as T
 from ledgerwork.plans import warehouse as W
 from ledgerwork.streaming import monitors as SM
 
 CASES = {
+    "account_interest_accrual": (jobs.account_interest_accrual, T.ACCOUNT_INTEREST_ACCRUAL_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, T.CUSTOMER_COHORT_RETENTION_SQL),
+    "branch_volume_forecast": (jobs.branch_volume_forecast, T.BRANCH_VOLUME_FORECAST_SQL),
+    "profile_extracts": (jobs.profile_extracts, Q.PROFILE_EXTRACTS_SQL),
     "load_dim_customers": (jobs.load_dim_customers, L.DIM_CUSTOMERS_SQL),
     "load_dim_accounts": (jobs.load_dim_accounts, L.DIM_ACCOUNTS_SQL),
     "load_dim_branches": (jobs.load_dim_branches, L.DIM_BRANCHES_SQL),
@@ -129,6 +134,8 @@ def test_report_order(spark, sf001, name):
 
 
 ODD_ROW_JOBS = (
+    "account_interest_accrual", "customer_cohort_retention", "branch_volume_forecast",
+    "profile_extracts", "orphan_fact_references", "unmatched_fraud_labels",
     "load_fact_transactions", "load_dim_customers", "load_dim_accounts", "load_dim_branches",
     "load_dim_channels", "load_dim_fraud_labels", "load_churn_clean", "load_trx_sample",
     "trx_sample_load_report",
@@ -148,30 +155,3 @@ def test_odd_rows_match_statements(spark, data_root, name):
         pytest.skip("no odd-rows folder next to the sample folders")
     job, sql = CASES[name]
     oracle.assert_same(job(spark, odd), odd, sql)
-
-
-def test_large_input_plans_match_statements(spark, sf001, monkeypatch):
-    """Large inputs take the split dedup and range-partitioned timelines; force them."""
-    from ledgerwork import settings
-    monkeypatch.setattr(settings, "LARGE_INPUT_BYTES", 0)
-    for name in ("load_fact_transactions", "load_dim_customers", "load_dim_accounts",
-                 "top_branch_per_region", "customer_360_profile", "account_running_balance",
-                 "velocity_alerts", "digital_sessions", "duplicate_key_report"):
-        job, sql = CASES[name]
-        oracle.assert_same(job(spark, sf001), sf001, sql)
-
-
-def test_distributed_ranks_match_statement(spark, sf001, monkeypatch):
-    """Large customer tables rank without a single-task window; force that path."""
-    from ledgerwork.plans import activity
-    monkeypatch.setattr(activity, "SINGLE_TASK_MAX_ROWS", 0)
-    job, sql = CASES["customer_rfm_scores"]
-    oracle.assert_same(job(spark, sf001), sf001, sql)
-
-
-def test_orphans_against_large_dimensions_match_statement(spark, sf001, monkeypatch):
-    """Dimensions too large to broadcast take the per-reference path; force it."""
-    from ledgerwork.plans import checks
-    monkeypatch.setattr(checks, "is_small", lambda df, max_rows=0: False)
-    job, sql = CASES["orphan_fact_references"]
-    oracle.assert_same(job(spark, sf001), sf001, sql)

@@ -41,9 +41,7 @@ def test_reports_agree_on_extracts_and_on_the_warehouse(spark, sf0001, scratch):
 
 @pytest.mark.parametrize("name", ["account_running_balance", "velocity_alerts",
                                   "digital_sessions", "load_fact_transactions"])
-def test_large_input_plans_have_no_single_task_exchange(spark, sf0001, monkeypatch, name):
-    from ledgerwork import settings
-    monkeypatch.setattr(settings, "LARGE_INPUT_BYTES", 0)
+def test_timelines_and_loads_have_no_single_task_exchange(spark, sf0001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf0001))
     assert "SinglePartition" not in plan
 
