@@ -1,10 +1,12 @@
 """Repeated passages by content-defined chunks: gear hash boundaries, digests, runs.
 
-Texts are cut where a gear rolling hash of the last 16 bytes meets a mask, so
-a cut depends only on the text around it and an insertion moves no cut
-further on. Chunks are deduplicated by digest: the document with the smallest
-id keeps its copy. Neighbouring chunks that an earlier document also has make
-up one repeated passage.
+Texts are cut where a gear rolling hash of the last 16 bytes is lower than at
+the places around, so a cut depends only on the text nearby and an insertion
+moves no cut further on. Unlike cuts where the hash meets a mask, these also
+come regularly, in text that repeats a few words over and over too. Chunks are
+deduplicated by digest: the document with the smallest id keeps its copy.
+Neighbouring chunks that an earlier document also has make up one repeated
+passage.
 """
 
 from __future__ import annotations
@@ -21,9 +23,9 @@ from pyspark.sql import types as T
 from ledgerwork.llm.batches import text_slices
 from ledgerwork.settings import checkpointed
 
-WINDOW = 16
-MASK = np.uint32(0b11111 << (WINDOW - 5))
-LEAST_CHUNK = 16
+# A cut has the lowest hash of this many bytes on either side.
+AROUND = 20
+NO_CUT = np.uint32(1 << 16)
 # A passage of 50 words has some 250 characters or more. The chunks at its two
 # ends reach outside it and differ, which leaves about half in shared chunks.
 LEAST_CHARS = 120
@@ -31,21 +33,37 @@ SLICE_BYTES = 4 << 20
 GEAR = np.random.default_rng(0).integers(0, 1 << 32, 256, np.uint32)
 
 
+def lowest_before(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of the ``width`` values before each place."""
+    lowest, span = np.append(np.full(width, NO_CUT), values), 1
+    while span < width:
+        step = min(span, width - span)
+        lowest, span = np.minimum(lowest[:-step], lowest[step:]), span + step
+    return lowest[:len(values)]
+
+
 def cuts(data: np.ndarray) -> np.ndarray:
     """Ends of the chunks of UTF-8 bytes, the text's end included.
 
-    Bit k of the gear hash depends on the last k + 1 bytes, so with the mask
-    at bits 11 to 15 a cut looks back 16 bytes. Cuts fall between characters; of cuts closer than
-    16 bytes to the one before, none but the first counts.
+    Bit k of the gear hash depends on the last k + 1 bytes, so its lower 16
+    bits look back 16 bytes. Cuts fall between characters. Of equal hashes
+    closer than a chunk's least size the first counts, then the next far enough from it.
     """
     if not len(data):
         return np.empty(0, np.int64)
     gear = GEAR[data]
     for width in (1, 2, 4, 8):
         gear[width:] = gear[width:] + (gear[:-width] << np.uint32(width))
-    begins = np.append((data[1:] & 0xC0) != 0x80, True)
-    found = np.flatnonzero(((gear & MASK) == 0) & begins) + 1
-    found = found[(np.diff(found, prepend=-LEAST_CHUNK) >= LEAST_CHUNK) & (found < len(data))]
+    begins = np.append((data[1:] & 0xC0) != 0x80, False)
+    gear = np.where(begins, gear & np.uint32(0xFFFF), NO_CUT)
+    around = np.minimum(lowest_before(gear, AROUND), lowest_before(gear[::-1], AROUND)[::-1])
+    found = np.flatnonzero((gear <= around) & begins) + 1
+    if (np.diff(found) < AROUND).any():
+        kept = [-AROUND]
+        for at in found.tolist():
+            if at - kept[-1] >= AROUND:
+                kept.append(at)
+        found = np.array(kept[1:])
     return np.append(found, len(data))
 
 
