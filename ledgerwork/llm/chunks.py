@@ -29,6 +29,9 @@ NO_CUT = np.uint32(1 << 16)
 # A passage of 50 words has some 250 characters or more. The chunks at its two
 # ends reach outside it and differ, which leaves about half in shared chunks.
 LEAST_CHARS = 120
+# Fewer chunks than this can each make up more than one part in as many of all
+# chunks. They are broadcast, so that their copies are not gathered in one task.
+MOST_COMMON = 1000
 SLICE_BYTES = 4 << 20
 GEAR = np.random.default_rng(0).integers(0, 1 << 32, 256, np.uint32)
 
@@ -107,10 +110,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     chunks = (chunked(docs, id_col, text_col).where(F.col("id").isNotNull())
               .withColumn("size", F.col("end") - F.col("start")).transform(checkpointed))
-    shared = (chunks.groupBy("digest", "size").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where(F.col("first") < F.col("last")).select("digest", "size", "first"))
-    later = (chunks.join(shared, ["digest", "size"]).where(F.col("first") < F.col("id"))
-             .select("id", "start", "end", "first").distinct())
+    key = ["digest", "size"]
+    shared = (chunks.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("copies"))
+              .where(F.col("first") < F.col("last")).select(*key, "first", "copies").transform(checkpointed))
+    common = F.col("copies") * MOST_COMMON > chunks.count()
+    frequent = F.broadcast(shared.where(common).select(*key, "first"))
+    copies = (chunks.join(frequent, key)
+              .unionByName(chunks.join(frequent, key, "left_anti").join(shared.where(~common).select(*key, "first"), key)))
+    later = copies.where(F.col("first") < F.col("id")).select("id", "start", "end", "first").distinct()
     order = Window.partitionBy("id").orderBy("start")
     begins = F.coalesce((F.lag("end").over(order) != F.col("start")).cast("int"), F.lit(1))
     return (later.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
