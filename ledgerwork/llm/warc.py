@@ -34,6 +34,9 @@ from ledgerwork.settings import checkpointed
 CAPTURED = "2026-01-01T00:00:00Z"
 BLOCK_LINES = 1000
 READ_TOGETHER = 8 << 20
+# Fewer payloads than this can each make up more than one part in as many of
+# all pages, which bounds the list of frequent payloads that every task gets.
+MOST_COMMON = 1000
 LOCATION = "key string, file string, offset long, length long"
 PARTS = "first string, last string, file string, offset long, length long"
 
@@ -113,10 +116,16 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                         F.col(url_col).alias("url"), url_key(F.col(url_col)).alias("key"), html.alias("html"),
                         F.sha1(html.cast("binary")).alias("digest"))
     firsts = (rows.where(F.octet_length("html") >= least_revisit).groupBy("digest")
-              .agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    revisits = F.col("first").isNotNull() & ~F.col("order").eqNullSafe(F.col("first"))
-    marked = (rows.join(firsts, "digest", "left")
-              .select("id", "url", "key", "html", F.when(revisits, F.col("first").cast("string")).alias("first")))
+              .agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1").transform(checkpointed))
+    common = F.col("n") * MOST_COMMON > pages.count()
+    frequent = F.broadcast(firsts.where(common).select("digest", F.col("first").alias("known")))
+    # Pages whose payload is frequent are resolved by then: a key of their own spreads them over tasks.
+    wanted = F.when(F.col("known").isNull(), F.col("digest")).otherwise(F.concat_ws(" ", "digest", "id", "url"))
+    first = F.coalesce("known", "first")
+    revisits = first.isNotNull() & ~F.col("order").eqNullSafe(first)
+    marked = (rows.join(frequent, "digest", "left").withColumn("wanted", wanted)
+              .join(firsts.where(~common).select(F.col("digest").alias("wanted"), "first"), "wanted", "left")
+              .select("id", "url", "key", "html", F.when(revisits, first.cast("string")).alias("first")))
 
     def write(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, path = opened(folder)
