@@ -1,15 +1,17 @@
-"""Licence notices in documents: a trained paragraph classifier, confirmed by templates.
-
-Paragraphs are scored by a multinomial logistic regression over hashed word
-n-grams. It learns from the notices below, cut and padded in several ways, and
-from paragraphs of the corpus as the class "unknown". How sure it must be is
-calibrated on corpus paragraphs it has not seen. A predicted family counts
-only if the paragraph holds most of the words of one of its notices.
+"""Licence notices in documents: word windows that hold most of a template, judged by a trained classifier.
+
+A paragraph goes on over line breaks up to a line without words. Windows that
+start at each of its words are compared with the notices below, and those with
+most of a notice's words are cut down to these. A multinomial logistic
+regression over hashed word n-grams then tells their family. It learns from
+the notices, plain and padded, and from pieces of other paragraphs as the
+class "unknown". How sure it must be is calibrated on pieces it has not seen.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -44,10 +46,14 @@ NOTICES = {
 }
 UNKNOWN = 0.0
 FEATURES = 1 << 14
-# Corpus paragraphs that train the class "unknown", and as many that calibrate it.
+# Pieces of corpus paragraphs that train the class "unknown", and as many that calibrate it.
 SAMPLE = 2000
-# Share of a notice's words that must occur in the paragraph.
+# Words in such a piece, about those of a long notice.
+PIECE = 24
+# Share of a notice's words that must occur in a window.
 LEAST_OVERLAP = 0.8
+# A window has twice the words of the notice and these, which leaves room for insertions.
+MORE_WORDS = 10
 
 
 def word_list(text: Column) -> Column:
@@ -62,10 +68,16 @@ def grams(words: Column) -> Column:
     return F.concat(words, F.filter(pairs, lambda p: p.contains(" ")))
 
 
-def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, line, words) of each non-empty line; ``line`` counts from 0."""
-    return (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
-            .select("id", "line", word_list(F.col("text")).alias("words")).where(F.size("words") > 0))
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def paragraphs(docs: DataFrame, text_col: str) -> DataFrame:
+    """The words of each paragraph: lines joined up to one without words."""
+    parts = F.split(text_col, r"\n(?=[^\p{L}\p{N}\n]*\n)")
+    return docs.select(F.explode(parts).alias("text")).select(word_list(F.col("text")).alias("words")).where(
+        F.size("words") > 0)
 
 
 def templates(spark: SparkSession) -> DataFrame:
@@ -81,21 +93,21 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return hashing.transform(rows.withColumn("grams", grams(F.col("words"))))
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        sample: int = SAMPLE) -> tuple[LogisticRegressionModel, float]:
+def fit(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> tuple[LogisticRegressionModel, float]:
     """The classifier, and the probability above which its families count.
 
-    ``sample`` bounds the corpus paragraphs used on each side. Those that hold most of a
-    notice's words are no examples of "unknown". The needed probability exceeds that which any
-    held-out unknown paragraph reaches, and is one half at least.
+    ``sample`` bounds the pieces of corpus paragraphs used on each side. Paragraphs that hold most
+    of a notice's words give no examples of "unknown". The needed probability exceeds that which any
+    held-out unknown piece reaches, and is one half at least.
     """
     notices = templates(docs.sparkSession)
     rate = min(1.0, 2.0 * sample / max(1, docs.count()))
     few = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < int(rate * 1_000_000))
-    lines = paragraphs(few, id_col, text_col).withColumn("pick", F.xxhash64("words"))
-    unknown = (lines.where(_best_notice(F.col("words"))["overlap"] < LEAST_OVERLAP)
-               .dropDuplicates(["pick"]).orderBy("pick").limit(2 * sample)
-               .select(F.lit(UNKNOWN).alias("label"), F.slice("words", 1, 200).alias("words"),
+    pieces = F.transform(F.sequence(F.lit(1), F.size("words"), F.lit(PIECE)), lambda k: F.slice("words", k, PIECE))
+    unknown = (paragraphs(few, text_col)
+               .select(F.explode(F.when(F.size(_possible(F.col("words"))) == 0, pieces)).alias("words"))
+               .withColumn("pick", F.xxhash64("words")).dropDuplicates(["pick"]).orderBy("pick").limit(2 * sample)
+               .select(F.lit(UNKNOWN).alias("label"), "words",
                        (F.pmod("pick", F.lit(2)) == 0).alias("held")).transform(checkpointed))
     around = [[], *(r["more"] for r in unknown.where(~F.col("held")).limit(20)
                     .select(F.slice("words", 1, 6).alias("more")).collect())]
@@ -110,34 +122,86 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return model, min(0.99, max(0.5, most or 0.0))
 
 
-def _best_notice(words: Column, family: Column | None = None) -> Column:
-    """(overlap, family) of the notice with the largest share of its words among ``words``."""
-    shares = [F.struct((F.size(F.array_intersect(words, F.array(*map(F.lit, own)))) / len(own)).alias("overlap"),
-                       F.lit(name).alias("family"))
-              for name, own in _notice_words()]
-    every = F.array(*shares)
-    if family is not None:
-        every = F.filter(every, lambda s: s["family"] == family)
-    return F.array_max(every)
+def _notice_words() -> list[tuple[float, int, list[str]]]:
+    """(label, number of words, distinct words) of each notice."""
+    words = [(float(k), re.findall(r"[^\W_]+", notice.lower()))
+             for k, family in enumerate(NOTICES, 1) for notice in NOTICES[family]]
+    return [(label, len(own), list(dict.fromkeys(own))) for label, own in words]
+
 
+def _possible(words: Column) -> Column:
+    """The notices of which most words are among ``words``, wherever they stand."""
+    notices = _notice_words()
+    every = F.array(*(F.struct(F.lit(label).alias("label"), F.lit(2 * size + MORE_WORDS).alias("width"),
+                               F.array(*map(F.lit, own)).alias("own")) for label, size, own in notices))
+    known = F.array(*map(F.lit, sorted({w for _, _, own in notices for w in own})))
+    return bound(F.array_intersect(known, words), lambda here: F.filter(
+        every, lambda n: F.size(F.array_intersect(n["own"], here)) >= LEAST_OVERLAP * F.size(n["own"])))
 
-def _notice_words() -> list[tuple[str, list[str]]]:
-    return [(family, list(dict.fromkeys(re.findall(r"[^\W_]+", notice.lower()))))
-            for family, notices in NOTICES.items() for notice in notices]
+
+def _spans(words: Column, notice: Column) -> Column:
+    """(start, end, shared, overlap) of the notice's words in each window that holds most of them.
+
+    A window starts at each word of the notice, and ends before an empty word. The end is where
+    the last of the shared words has occurred.
+    """
+    own = notice["own"]
+
+    def shared(window: Column, start: Column) -> Column:
+        return bound(F.array_intersect(own, window), lambda both: F.when(
+            F.size(both) >= LEAST_OVERLAP * F.size(own), F.struct(
+                start.alias("start"),
+                (start + F.array_max(F.transform(both, lambda w: F.array_position(window, w))).cast("int")).alias("end"),
+                F.size(both).alias("shared"), (F.size(both) / F.size(own)).alias("overlap"))))
+
+    def at(word: Column, start: Column) -> Column:
+        window = bound(F.slice(words, start + 1, notice["width"]), lambda w: F.when(
+            F.array_contains(w, ""), F.slice(w, 1, F.array_position(w, "").cast("int") - 1)).otherwise(w))
+        return F.when(F.array_contains(own, word), bound(window, lambda w: shared(w, start)))
+
+    return F.filter(F.transform(words, at), lambda s: s.isNotNull())
+
+
+def _apart(spans: Column) -> Column:
+    """Of spans that overlap, the one with the most shared words, then the shortest, then the first."""
+    def add(kept: Column, span: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        better = (span["shared"] > last["shared"]) | (
+            (span["shared"] == last["shared"]) & (span["end"] - span["start"] < last["end"] - last["start"]))
+        return (F.when((F.size(kept) == 0) | (span["start"] >= last["end"]), F.concat(kept, F.array(span)))
+                .when(better, F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(span))).otherwise(kept))
+
+    none = F.array().cast("array<struct<start:int,end:int,shared:int,overlap:double>>")
+    return F.aggregate(F.array_sort(spans), none, add)
+
+
+def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, line, label, overlap, words) of each place with most words of a family's notice; lines count from 0."""
+    families = bound(_possible(word_list(F.col(text_col))), lambda found: F.transform(
+        F.array_distinct(F.transform(found, lambda n: n["label"])),
+        lambda label: F.struct(label.alias("label"), F.filter(found, lambda n: n["label"] == label).alias("notices"))))
+    # A line without words gives one empty word, which no window crosses.
+    placed = F.flatten(F.transform(F.split("text", "\n"), lambda line, k: bound(word_list(line), lambda words: F.transform(
+        F.when(F.size(words) == 0, F.array(F.lit(""))).otherwise(words),
+        lambda w: F.struct(w.alias("word"), k.alias("line"))))))
+    spans = bound(placed, lambda all_words: bound(F.transform(all_words, lambda w: w["word"]), lambda words: F.transform(
+        _apart(F.flatten(F.transform(F.col("family.notices"), lambda n: _spans(words, n)))),
+        lambda s: F.struct(F.get(all_words, s["start"])["line"].alias("line"), s["overlap"].alias("overlap"),
+                           F.slice(words, s["start"] + 1, s["end"] - s["start"]).alias("words")))))
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.explode(families).alias("family"))
+            .select("id", F.col("family.label").alias("label"), F.explode(spans).alias("span"))
+            .select("id", "label", "span.*"))
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> DataFrame:
-    """One row per licence notice found: id, line (from 0), family, probability, overlap.
+    """One row per licence notice found: id, line where it starts (from 0), family, probability, overlap.
 
     Null and empty texts have none; repeated rows are answered once each; other columns are ignored.
     """
-    model, needed = fit(docs, id_col, text_col, sample)
+    model, needed = fit(docs, text_col, sample)
     family = reduce(lambda w, k: w.when(F.col("prediction") == k[0], F.lit(k[1])), enumerate(NOTICES, 1), F)
-    scored = (model.transform(_vectors(paragraphs(docs, id_col, text_col)))
-              .where(F.col("prediction") != UNKNOWN)
-              .withColumn("probability", 1 - vector_to_array("probability")[0])
-              .where(F.col("probability") > needed)
-              .withColumn("family", family)
-              .withColumn("overlap", _best_notice(F.col("words"), F.col("family"))["overlap"]))
-    return (scored.where(F.col("overlap") >= LEAST_OVERLAP)
-            .select(F.col("id").alias(id_col), "line", "family", "probability", "overlap"))
+    return (model.transform(_vectors(candidates(docs, id_col, text_col)))
+            .where(F.col("prediction") == F.col("label"))
+            .withColumn("probability", 1 - vector_to_array("probability")[0])
+            .where(F.col("probability") > needed)
+            .select(F.col("id").alias(id_col), "line", family.alias("family"), "probability", "overlap"))
