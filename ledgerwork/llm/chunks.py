@@ -4,9 +4,9 @@ Texts are cut where a gear rolling hash of the last 16 bytes is lower than at
 the places around, so a cut depends only on the text nearby and an insertion
 moves no cut further on. Unlike cuts where the hash meets a mask, these also
 come regularly, in text that repeats a few words over and over too. Chunks are
-deduplicated by digest: the document with the smallest id keeps its copy.
-Neighbouring chunks that an earlier document also has make up one repeated
-passage.
+deduplicated by digest: the first copy in the document with the smallest id is
+kept. Neighbouring chunks that an earlier document also has make up one repeated
+passage, and so do those that the same document has further up.
 """
 
 from __future__ import annotations
@@ -71,57 +71,70 @@ def cuts(data: np.ndarray) -> np.ndarray:
 
 
 def chunked(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per chunk of every text: id, start and end in characters, and a 64-bit digest."""
+    """One row per chunk of every text: id, start and end in characters, a 64-bit digest, and whether it came before.
+
+    ``again`` tells whether the same text has an equal chunk further up.
+    """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") > 0)
     schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), T.StructField("start", T.IntegerType()),
-                           T.StructField("end", T.IntegerType()), T.StructField("digest", T.LongType())])
+                           T.StructField("end", T.IntegerType()), T.StructField("digest", T.LongType()),
+                           T.StructField("again", T.BooleanType())])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text", SLICE_BYTES):
-            counts, starts, ends, digests = [], [], [], []
+            counts, starts, ends, digests, again = [], [], [], [], []
             for text in texts:
                 raw = text.encode("utf-8", "surrogatepass")
                 data = np.frombuffer(raw, np.uint8)
                 at = cuts(data)
                 chars = at if len(raw) == len(text) else np.cumsum((data & 0xC0) != 0x80)[at - 1]
                 bounds = [0, *at.tolist()]
-                digests += [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(bounds, bounds[1:])]
+                own = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(bounds, bounds[1:])], np.uint64)
+                digests.append(own)
+                again.append(np.ones(len(own), bool))
+                again[-1][np.unique(own, return_index=True)[1]] = False
                 counts.append(len(at))
                 ends.append(chars)
                 starts.append(np.append(0, chars[:-1]))
             ids = part.column("id").take(pa.array(np.repeat(np.arange(len(texts)), counts)))
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(ends).astype(np.int32)),
-                 pa.array(np.array(digests, np.uint64).view(np.int64))], names=["id", "start", "end", "digest"])
+                 pa.array(np.concatenate(digests).view(np.int64)), pa.array(np.concatenate(again))],
+                names=["id", "start", "end", "digest", "again"])
 
     return rows.mapInArrow(cut, schema)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       least_chars: int = LEAST_CHARS) -> DataFrame:
-    """One row per passage that a document shares with one of smaller id: where, and with which.
+    """One row per passage that an earlier document has, or the same document further up: where, and which document.
 
-    Columns: the id, ``start`` and ``end`` in characters of the shared chunks
+    Columns: the id, ``start`` and ``end`` in characters of the repeated chunks
     (the passage may reach up to a chunk further on either side), and
-    ``first_<id>``, the smallest id that has one of these chunks. Runs of shared chunks
-    under ``least_chars`` are left out. Repeats inside one document do not
-    count, nor do repeated rows of one id. Null texts have no chunks; rows
-    with a null id are left out, as nothing tells which copy is first.
+    ``first_<id>``, the smallest id that has one of these chunks. Passages that the same
+    document has further up have rows of their own, with its own id there, unless an
+    earlier document has all of the passage too. Runs of repeated chunks under
+    ``least_chars`` are left out. Repeated rows of one id count as one. Null texts have
+    no chunks; rows with a null id are left out, as nothing tells which copy is first.
     """
     chunks = (chunked(docs, id_col, text_col).where(F.col("id").isNotNull())
               .withColumn("size", F.col("end") - F.col("start")).transform(checkpointed))
     key = ["digest", "size"]
-    shared = (chunks.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("copies"))
-              .where(F.col("first") < F.col("last")).select(*key, "first", "copies").transform(checkpointed))
+    shared = (chunks.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("copies"),
+                                      F.max("again").alias("within"))
+              .where((F.col("first") < F.col("last")) | F.col("within")).select(*key, "first", "copies").transform(checkpointed))
     common = F.col("copies") * MOST_COMMON > chunks.count()
     frequent = F.broadcast(shared.where(common).select(*key, "first"))
     copies = (chunks.join(frequent, key)
               .unionByName(chunks.join(frequent, key, "left_anti").join(shared.where(~common).select(*key, "first"), key)))
-    later = copies.where(F.col("first") < F.col("id")).select("id", "start", "end", "first").distinct()
-    order = Window.partitionBy("id").orderBy("start")
+    earlier = F.col("first") < F.col("id")
+    later = (copies.where(earlier | F.col("again")).select("id", "start", "end", "first", "again").distinct()
+             .withColumn("own", F.explode(F.array_compact(F.array(F.when(earlier, False), F.when(F.col("again"), True))))))
+    order = Window.partitionBy("id", "own").orderBy("start")
     begins = F.coalesce((F.lag("end").over(order) != F.col("start")).cast("int"), F.lit(1))
     return (later.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
-            .groupBy("id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                      F.min("first").alias("first"))
-            .where(F.col("end") - F.col("start") >= least_chars)
-            .select(F.col("id").alias(id_col), "start", "end", F.col("first").alias(f"first_{id_col}")))
+            .groupBy("id", "own", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                             F.min("first").alias("first"), F.min(earlier).alias("covered"))
+            .where((F.col("end") - F.col("start") >= least_chars) & ~(F.col("own") & F.col("covered")))
+            .select(F.col("id").alias(id_col), "start", "end",
+                    F.when(F.col("own"), F.col("id")).otherwise(F.col("first")).alias(f"first_{id_col}")))

@@ -32,7 +32,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages that documents share with a document of smaller id."""
+    """Passages that documents share with a document of smaller id, or repeat themselves."""
     return chunks.repeated_passages(table(spark, folder, "documents"))
 
 
