@@ -43,6 +43,10 @@ NOTICES = {
             "SPDX-License-Identifier: MPL-2.0"],
     "cc": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.",
            "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "reserved": ["All rights reserved.", "Proprietary and confidential.",
+                 "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+                 "No part of this publication may be reproduced, distributed, or transmitted in any form or by any "
+                 "means without the prior written permission of the publisher"],
 }
 UNKNOWN = 0.0
 FEATURES = 1 << 14
