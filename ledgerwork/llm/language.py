@@ -24,10 +24,11 @@ from ledgerwork.llm.keytable import KeyTable
 from ledgerwork.settings import checkpointed
 
 ORDER = 4
-# Documents of each language that the trees are counted from.
+# Different texts of each language that the trees are counted from.
 SAMPLE_PER_LANGUAGE = 400
 # Every tree node has a cost for each language, so they must be few.
 MAX_LANGUAGES = 1000
+HASHES = 1 << 40
 BLOCK = 1 << 20
 SLICE_BYTES = 4 << 20
 UNKNOWN = "und"
@@ -106,20 +107,22 @@ class ContextTrees:
 
 def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", order: int = ORDER,
           per_language: int = SAMPLE_PER_LANGUAGE) -> ContextTrees | None:
-    """Trees from at most ``per_language`` documents of each language; None if there is no labelled text.
+    """Trees from at most ``per_language`` different texts of each language; None if there is no labelled text.
 
     The sample is that with the smallest hashes of the text, whatever the
     partitioning. A first cut at twice the share needed leaves few texts to rank.
     """
     labelled = (docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-                .where(F.col("lang").isNotNull() & (F.length("text") > 0)))
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size")).transform(checkpointed)
+                .where(F.col("lang").isNotNull() & (F.length("text") > 0))
+                .withColumn("pick", F.pmod(F.xxhash64("text"), F.lit(HASHES))))
+    sizes = (labelled.select("lang", "pick").distinct().groupBy("lang").agg(F.count("*").alias("size"))
+             .transform(checkpointed))
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    hashes = 1 << 40
     pick = Window.partitionBy("lang").orderBy("pick")
-    sample = (labelled.withColumn("pick", F.pmod(F.xxhash64("text"), F.lit(hashes)))
-              .join(F.broadcast(sizes), "lang").where(F.col("pick") < 2.0 * hashes * per_language / F.col("size"))
+    sample = (labelled.join(F.broadcast(sizes), "lang")
+              .where(F.col("pick") < 2.0 * HASHES * per_language / F.col("size"))
+              .select("lang", "text", "pick").distinct()
               .withColumn("place", F.row_number().over(pick)).where(F.col("place") <= per_language)
               .select("lang", "text"))
 
