@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwork.llm import (chunks, decontaminate, language, licenses, mixing, personal, quality, simhash,
-                            tokens, warc)
-from ledgerwork.settings import shared_dir
+from ledgerwork.llm import (centroids, chunks, decontaminate, language, licenses, mixing, personal, pieces, quality,
+                            search, simhash, tokens, warc)
+from ledgerwork.settings import checkpointed, shared_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,31 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     trees = language.learn(docs.where(F.col("doc_id").isNotNull() & ~held_out()))
     return language.identify(docs, trees).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, its distance to the centroid, and how far all of the cluster and of all lie."""
+    found, centres = centroids.cluster_vectors(table(spark, folder, "embeddings"))
+    found = checkpointed(found)
+    digests = spark.createDataFrame([(k, ",".join(map(str, c.tolist()))) for k, c in enumerate(centres)],
+                                    "cluster int, components string")
+    clusters = (found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(digests, "cluster")
+                .select("cluster", "cluster_inertia", F.lit(found.agg(F.sum("distance")).first()[0]).cast("long").alias("inertia"),
+                        F.sha2("components", 256).alias("centroid_sha256")))
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of token ids of every document, with digests of the ids, of the text they decode to, and of their places."""
+    model = tokens.default_model()
+    encoded = pieces.encode(table(spark, folder, "documents"), model)
+    return (encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                           pieces.numbers_digest("ids").alias("ids_sha256"), pieces.decoded(F.col("ids"), model).alias("text"),
+                           pieces.numbers_digest("last_byte").alias("places_sha256"))
+            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), "places_sha256"))
