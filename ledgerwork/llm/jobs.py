@@ -99,9 +99,5 @@ def best_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number of token ids of every document, with digests of the ids, of the text they decode to, and of their places."""
-    model = tokens.default_model()
-    encoded = pieces.encode(table(spark, folder, "documents"), model)
-    return (encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                           pieces.numbers_digest("ids").alias("ids_sha256"), pieces.decoded(F.col("ids"), model).alias("text"),
-                           pieces.numbers_digest("last_byte").alias("places_sha256"))
-            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), "places_sha256"))
+    found = pieces.digests(table(spark, folder, "documents"), tokens.default_model())
+    return found.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "places_sha256")

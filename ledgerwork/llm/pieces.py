@@ -30,10 +30,10 @@ from ledgerwork.llm.batches import text_slices
 from ledgerwork.llm.keytable import KeyTable
 
 SPACE = "▁"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # Words kept by a worker, and their tokens; with more it starts anew.
-MOST_WORDS = 500_000
-MOST_TOKENS = 5_000_000
+MOST_WORDS = 250_000
+MOST_TOKENS = 3_000_000
 # Words up to this length are merged many at a time.
 SHORT = 40
 NEVER = np.int64(1) << 40
@@ -360,6 +360,20 @@ def loaded(path: str) -> Model:
     return Model(path)
 
 
+def _rows_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+
+def _encoded(batches: Iterable[pa.RecordBatch], model_path: str) -> Iterator[pa.RecordBatch]:
+    """Batches of (id, ids, first_byte, last_byte) from those of (id, text)."""
+    for part, texts in text_slices(batches, "text", SLICE_BYTES):
+        *values, counts = loaded(model_path).encode(texts)
+        stops = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [part.column("id"), *(pa.ListArray.from_arrays(stops, pa.array(v, pa.int32())) for v in values)],
+            names=["id", "ids", "first_byte", "last_byte"])
+
+
 def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, and arrays ``ids``, ``first_byte`` and ``last_byte``.
 
@@ -370,38 +384,50 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
     null text counts as an empty one and has the two outer ids only; repeated
     rows are encoded once each; other columns of ``docs`` are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = _rows_of(docs, id_col, text_col)
     numbers = T.ArrayType(T.IntegerType(), False)
     schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), T.StructField("ids", numbers),
                            T.StructField("first_byte", numbers), T.StructField("last_byte", numbers)])
+    return rows.mapInArrow(lambda batches: _encoded(batches, model_path), schema).withColumnRenamed("id", id_col)
 
-    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_slices(batches, "text", SLICE_BYTES):
-            *values, counts = loaded(model_path).encode(texts)
-            stops = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), *(pa.ListArray.from_arrays(stops, pa.array(v, pa.int32())) for v in values)],
-                names=["id", "ids", "first_byte", "last_byte"])
-
-    return rows.mapInArrow(encoded, schema).withColumnRenamed("id", id_col)
 
-
-def _rows(lists: pa.ListArray) -> Iterator[np.ndarray]:
+def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
     """The numbers of each list; a null list has none."""
-    flat, stops = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+    flat, stops = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
     return (flat[a:b] for a, b in zip(stops, stops[1:]))
 
 
 def decoded(ids: Column, model_path: str) -> Column:
     """Text of a column with arrays of token ids; null gives an empty text."""
     @F.arrow_udf(T.StringType())
-    def texts(lists: pa.Array) -> pa.Array:
-        return pa.array([loaded(model_path).decode(own) for own in _rows(lists)], pa.string())
+    def texts(column: pa.Array) -> pa.Array:
+        return pa.array([loaded(model_path).decode(own) for own in _lists(column)], pa.string())
 
     return texts(ids)
 
 
-@F.arrow_udf(T.StringType())
-def numbers_digest(lists: pa.Array) -> pa.Array:
-    """Lower-case hex SHA-256 of an array's numbers as little-endian 32-bit integers."""
-    return pa.array([hashlib.sha256(own.astype("<u4").tobytes()).hexdigest() for own in _rows(lists)], pa.string())
+def digests(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What ``encode`` and ``decoded`` give, in short: to tell whether two corpora or models encode alike.
+
+    One row per document: its id, ``n_tokens``, and lower-case hex SHA-256
+    digests of the ids, of the pieces' last bytes (both as little-endian
+    32-bit integers) and of the decoded text. Encoding, decoding and digests
+    share one pass, so the long arrays never leave the worker process. Nulls
+    and repeated rows count as in ``encode``.
+    """
+    rows = _rows_of(docs, id_col, text_col)
+    names = ["ids_sha256", "places_sha256", "decoded_sha256"]
+    schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), T.StructField("n_tokens", T.LongType()),
+                           *(T.StructField(name, T.StringType()) for name in names)])
+
+    def short(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _encoded(batches, model_path):
+            ids, places = list(_lists(part.column("ids"))), _lists(part.column("last_byte"))
+            payloads = ((own.astype("<u4").tobytes() for own in ids), (own.astype("<u4").tobytes() for own in places),
+                        (loaded(model_path).decode(own).encode() for own in ids))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pa.array(map(len, ids), pa.int64()),
+                 *(pa.array([hashlib.sha256(data).hexdigest() for data in own]) for own in payloads)],
+                names=schema.names)
+
+    return rows.mapInArrow(short, schema).withColumnRenamed("id", id_col)

@@ -145,13 +145,17 @@ def test_decoding_any_ids_equals_the_library():
 def test_encoded_table(spark):
     path = tokens.default_model()
     encoded = pieces.encode(documents(spark, ODD), path)
-    rows = encoded.select("*", pieces.decoded(F.col("ids"), path).alias("back"), pieces.numbers_digest("ids").alias("digest")).collect()
+    rows = encoded.select("*", pieces.decoded(F.col("ids"), path).alias("back")).collect()
+    digests = {r.doc_id: r for r in pieces.digests(documents(spark, ODD), path).collect()}
     assert len(rows) == len(ODD)
     for r in rows:
         text = (ODD[r.doc_id] or "").encode()
         assert r.back == text.decode() and r.ids[0] == 1 and r.ids[-1] == 2
         assert b"".join(text[a:b] for a, b in zip(r.first_byte, r.last_byte)) == text
-        assert r.digest == hashlib.sha256(np.array(r.ids, "<u4").tobytes()).hexdigest()
+        assert digests[r.doc_id].ids_sha256 == hashlib.sha256(np.array(r.ids, "<u4").tobytes()).hexdigest()
+        assert digests[r.doc_id].places_sha256 == hashlib.sha256(np.array(r.last_byte, "<u4").tobytes()).hexdigest()
+        assert digests[r.doc_id].decoded_sha256 == hashlib.sha256(text).hexdigest()
+        assert digests[r.doc_id].n_tokens == len(r.ids)
     assert pieces.encode(documents(spark, []), path).count() == 0
 
 
