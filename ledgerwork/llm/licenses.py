@@ -2,7 +2,7 @@
 
 A paragraph goes on over line breaks up to a line without words. Windows that
 start at each of its words are compared with the notices below, and those with
-most of a notice's words are cut down to these. A multinomial logistic
+most of a notice's words in their order are cut down to these. A multinomial logistic
 regression over hashed word n-grams then tells their family. It learns from
 the notices, plain and padded, and from pieces of other paragraphs as the
 class "unknown". How sure it must be is calibrated on pieces it has not seen.
@@ -11,7 +11,7 @@ class "unknown". How sure it must be is calibrated on pieces it has not seen.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -36,6 +36,22 @@ NOTICES = {
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License",
             "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "lgpl": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License",
+             "SPDX-License-Identifier: LGPL-3.0-or-later"],
+    "agpl": ["This work is licensed under the GNU Affero General Public License, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Affero General Public License",
+             "SPDX-License-Identifier: AGPL-3.0-or-later"],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+            "Licensed under the ISC License.", "SPDX-License-Identifier: ISC"],
+    "zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software",
+             "Licensed under the zlib License.", "SPDX-License-Identifier: Zlib"],
+    "epl": ["This program and the accompanying materials are made available under the terms of the Eclipse Public "
+            "License 2.0", "SPDX-License-Identifier: EPL-2.0"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met",
             "Licensed under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause"],
@@ -43,19 +59,29 @@ NOTICES = {
             "SPDX-License-Identifier: MPL-2.0"],
     "cc": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.",
            "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "public": ["This is free and unencumbered software released into the public domain.",
+               "This work is dedicated to the public domain.",
+               "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+               "to this work", "SPDX-License-Identifier: CC0-1.0"],
     "reserved": ["All rights reserved.", "Proprietary and confidential.",
                  "Unauthorized copying of this file, via any medium, is strictly prohibited.",
                  "No part of this publication may be reproduced, distributed, or transmitted in any form or by any "
                  "means without the prior written permission of the publisher"],
 }
+# Words that rule a family out: its notices are part of those of others.
+RULED_OUT = {"gpl": ["lesser", "lgpl", "affero", "agpl"]}
 UNKNOWN = 0.0
 FEATURES = 1 << 14
 # Pieces of corpus paragraphs that train the class "unknown", and as many that calibrate it.
 SAMPLE = 2000
 # Words in such a piece, about those of a long notice.
 PIECE = 24
-# Share of a notice's words that must occur in a window.
+# Share of a notice's words that must occur in a window, of its neighbouring words
+# that must follow each other there with one word between at most, and of the
+# words that no other family has.
 LEAST_OVERLAP = 0.8
+LEAST_IN_ORDER = 0.7
+LEAST_TELLING = 0.5
 # A window has twice the words of the notice and these, which leaves room for insertions.
 MORE_WORDS = 10
 
@@ -126,21 +152,40 @@ def fit(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> tuple[
     return model, min(0.99, max(0.5, most or 0.0))
 
 
-def _notice_words() -> list[tuple[float, int, list[str]]]:
-    """(label, number of words, distinct words) of each notice."""
-    words = [(float(k), re.findall(r"[^\W_]+", notice.lower()))
+def _notices() -> Column:
+    """(label, width of its windows, distinct words, pairs of neighbours, telling words, words that rule it out) of each."""
+    words = [(k, family, re.findall(r"[^\W_]+", notice.lower()))
              for k, family in enumerate(NOTICES, 1) for notice in NOTICES[family]]
-    return [(label, len(own), list(dict.fromkeys(own))) for label, own in words]
+    used = {k: {w for j, _, own in words if j == k for w in own} for k, _, _ in words}
+
+    def texts(values: Iterable[str]) -> Column:
+        return F.array(*map(F.lit, dict.fromkeys(values))).cast("array<string>")
+
+    return F.array(*(F.struct(
+        F.lit(float(k)).alias("label"), F.lit(2 * len(own) + MORE_WORDS).alias("width"), texts(own).alias("own"),
+        texts(map(" ".join, zip(own, own[1:]))).alias("pairs"),
+        texts(w for w in own if not any(w in used[j] for j in used if j != k)).alias("telling"),
+        texts(RULED_OUT.get(family, [])).alias("ruled_out")) for k, family, own in words))
+
+
+def _shared(a: Column, b: Column, share: float) -> Column:
+    return F.size(F.array_intersect(a, b)) >= share * F.size(a)
 
 
 def _possible(words: Column) -> Column:
     """The notices of which most words are among ``words``, wherever they stand."""
-    notices = _notice_words()
-    every = F.array(*(F.struct(F.lit(label).alias("label"), F.lit(2 * size + MORE_WORDS).alias("width"),
-                               F.array(*map(F.lit, own)).alias("own")) for label, size, own in notices))
-    known = F.array(*map(F.lit, sorted({w for _, _, own in notices for w in own})))
+    known = F.array(*map(F.lit, sorted({w for own in NOTICES.values() for n in own for w in re.findall(r"[^\W_]+", n.lower())})))
     return bound(F.array_intersect(known, words), lambda here: F.filter(
-        every, lambda n: F.size(F.array_intersect(n["own"], here)) >= LEAST_OVERLAP * F.size(n["own"])))
+        _notices(), lambda n: _shared(n["own"], here, LEAST_OVERLAP) & _shared(n["telling"], here, LEAST_TELLING)))
+
+
+def _follows(window: Column, notice: Column) -> Column:
+    """Whether the window has the notice's telling words, most of its words in order, and none that rule it out."""
+    def pairs(apart: int) -> Column:
+        return F.transform(F.slice(window, apart + 1, F.size(window)), lambda w, k: F.concat_ws(" ", F.get(window, k), w))
+
+    return (_shared(notice["telling"], window, LEAST_TELLING) & ~F.arrays_overlap(notice["ruled_out"], window)
+            & _shared(notice["pairs"], F.concat(pairs(1), pairs(2)), LEAST_IN_ORDER))
 
 
 def _spans(words: Column, notice: Column) -> Column:
@@ -153,7 +198,7 @@ def _spans(words: Column, notice: Column) -> Column:
 
     def shared(window: Column, start: Column) -> Column:
         return bound(F.array_intersect(own, window), lambda both: F.when(
-            F.size(both) >= LEAST_OVERLAP * F.size(own), F.struct(
+            (F.size(both) >= LEAST_OVERLAP * F.size(own)) & _follows(window, notice), F.struct(
                 start.alias("start"),
                 (start + F.array_max(F.transform(both, lambda w: F.array_position(window, w))).cast("int")).alias("end"),
                 F.size(both).alias("shared"), (F.size(both) / F.size(own)).alias("overlap"))))
