@@ -6,6 +6,10 @@ shares all but k of its q-grams, on diagonals (document position minus passage
 position) at most k apart. Shared q-grams are counted in overlapping bands of
 diagonals; only regions that reach this bound are aligned, within the band. So
 no occurrence within the edit budget is missed.
+
+Documents may quote only part of a passage. Longer passages are therefore also
+searched for in overlapping parts, with the same bound and alignment but fewer
+edits; parts share their q-grams with the passage, so this takes few more lookups.
 """
 
 from __future__ import annotations
@@ -25,6 +29,10 @@ from ledgerwork.llm.keytable import KeyTable
 
 Q = 8
 EDIT_RATE = 0.1
+# Characters in a part: a third of the passage within these limits. Parts start
+# every half of that, so half a passage of usual length holds a whole part.
+SHORTEST_PART, LONGEST_PART = 64, 256
+PART_EDIT_RATE = 0.05
 # Benchmark text searched in one pass over the documents; a larger benchmark takes more passes.
 BLOCK_CHARS = 8_000_000
 SLICE_BYTES = 2 << 20
@@ -56,18 +64,30 @@ def grams(codes: np.ndarray) -> np.ndarray:
     return g
 
 
+def parts_of(codes: np.ndarray) -> list[np.ndarray]:
+    """Overlapping parts of a passage that start at its q-grams; none of a short one."""
+    size = min(LONGEST_PART, max(SHORTEST_PART, len(codes) // 3)) // Q * Q
+    step = size // 2 // Q * Q
+    return [codes[at:at + size] for at in range(0, len(codes) - size + 1, step)] if len(codes) >= size + step else []
+
+
 class Passages:
-    """A block of benchmark passages with an index of their q-grams."""
+    """A block of benchmark passages and their parts with an index of their q-grams."""
 
     def __init__(self, texts: list[str], edit_rate: float):
-        self.codes = [folded(t) for t in texts]
+        whole = [folded(t) for t in texts]
+        parts = [(k, part) for k, codes in enumerate(whole) for part in parts_of(codes)]
+        self.codes = whole + [part for _, part in parts]
+        self.items = len(texts)
+        self.item = [*range(len(texts)), *(k for k, _ in parts)]
         self.size = np.array([len(c) for c in self.codes], np.int64)
         blocks = self.size // Q
+        edit_rate = np.where(np.arange(len(self.codes)) < len(texts), edit_rate, min(edit_rate, PART_EDIT_RATE))
         # Two shared q-grams at least, which leaves short passages fewer edits than the rate.
         self.budget = np.minimum((edit_rate * self.size).astype(np.int64), np.maximum(0, blocks - 2))
         self.least = blocks - self.budget
         every = [grams(c)[::Q] for c in self.codes]
-        owner = np.repeat(np.arange(len(texts)), [len(g) for g in every])
+        owner = np.repeat(np.arange(len(self.codes)), [len(g) for g in every])
         place = np.concatenate([Q * np.arange(len(g)) for g in every] or [np.empty(0, np.int64)])
         flat = np.concatenate(every or [np.empty(0, np.uint64)])
         order = np.argsort(flat, kind="stable")
@@ -131,25 +151,30 @@ class Passages:
         edits, start = divmod(int(cost[best]), int(EDIT))
         return (edits, start, min(len(codes), int(diagonals[best]) + len(item))) if edits <= budget else None
 
-    def find(self, text: str) -> list[tuple[int, int, int, int]]:
-        """(passage, start, end, edits) of each passage's best occurrence in the text."""
+    def find(self, text: str) -> list[tuple[int, int, int, int, bool]]:
+        """(item, start, end, edits, whether it is whole) of each item's best occurrence in the text."""
         codes = folded(text)
-        best: dict[int, tuple[int, int, int]] = {}
+        best: dict[int, tuple[bool, int, int, int]] = {}
         for passage, band in self.regions(codes):
-            if best.get(passage, (1,))[0] and (found := self.align(codes, passage, band)) and found < best.get(passage, (math.inf,)):
-                best[passage] = found
-        return [(p, start, end, edits) for p, (edits, start, end) in sorted(best.items())]
+            item, partial = self.item[passage], passage >= self.items
+            known = best.get(item, (True, math.inf))
+            # Nothing beats a whole occurrence but one with fewer edits.
+            if (partial, 0) < known[:2] and (found := self.align(codes, passage, band)) and (partial, *found) < known:
+                best[item] = (partial, *found)
+        return [(p, start, end, edits, not partial) for p, (partial, edits, start, end) in sorted(best.items())]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text",
                   edit_rate: float = EDIT_RATE) -> DataFrame:
-    """One row per document and benchmark item found in it: ids, start, end, edits.
+    """One row per document and benchmark item found in it: ids, start, end, edits, whole.
 
     An item is found where its whole text occurs with edits of at most
     ``edit_rate`` of its length; case and kinds of white space do not count.
     The row gives one occurrence with the fewest edits, in characters with the
-    end exclusive. Items under 8 characters and null
+    end exclusive. Where no whole item occurs but a part of about a third of it
+    (64 to 256 characters) with half as many edits, the row gives the best such
+    part and ``whole`` is false. Items under 8 characters and null
     texts match nothing. Repeated rows on either side give repeated rows. The
     benchmark is read to the executors in blocks of bounded size.
     """
@@ -161,13 +186,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     schema = T.StructType([T.StructField("id", rows.schema["id"].dataType),
                            T.StructField("item", items.schema["item"].dataType),
                            T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
-                           T.StructField("edits", T.LongType())])
+                           T.StructField("edits", T.LongType()), T.StructField("whole", T.BooleanType())])
     found = None
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).toArrow()
         part = _scan(rows, block, edit_rate, schema)
         found = part if found is None else found.unionByName(part)
-    return found.select(F.col("id").alias(id_col), F.col("item").alias("item_id"), "start", "end", "edits")
+    return found.select(F.col("id").alias(id_col), F.col("item").alias("item_id"), "start", "end", "edits", "whole")
 
 
 def _scan(rows: DataFrame, block: pa.Table, edit_rate: float, schema: T.StructType) -> DataFrame:
@@ -177,21 +202,24 @@ def _scan(rows: DataFrame, block: pa.Table, edit_rate: float, schema: T.StructTy
         names, texts = shared.value
         passages = Passages(texts, edit_rate)
         for part, documents in text_slices(batches, "text", SLICE_BYTES):
-            hits = [(k, names[p], start, end, edits) for k, text in enumerate(documents)
-                    for p, start, end, edits in passages.find(text)]
+            hits = [(k, names[p], *found) for k, text in enumerate(documents) for p, *found in passages.find(text)]
             if hits:
-                k, item, start, end, edits = zip(*hits)
+                k, item, *found = zip(*hits)
                 ids = part.column("id").take(pa.array(k))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(item, block.schema.field("item").type), *map(pa.array, (start, end, edits))],
-                    names=["id", "item", "start", "end", "edits"])
+                    [ids, pa.array(item, block.schema.field("item").type), *map(pa.array, found)],
+                    names=["id", "item", "start", "end", "edits", "whole"])
 
     return rows.mapInArrow(scanned, schema)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; columns and other rows stay as they are."""
+    """``docs`` without the documents that hold a benchmark item or a part of one; columns and other rows stay as they are.
+
+    Null and empty texts stay, as do all rows if the benchmark is empty. Of
+    repeated rows all stay or all go.
+    """
     whole = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("place"), text_col)
     hit = (find_passages(whole, benchmark, "place", text_col, **options)
            .select(F.col("place").alias("hit")).distinct())
