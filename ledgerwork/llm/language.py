@@ -26,8 +26,11 @@ from ledgerwork.settings import checkpointed
 ORDER = 4
 # Different texts of each language that the trees are counted from.
 SAMPLE_PER_LANGUAGE = 400
-# Every tree node has a cost for each language, so they must be few.
-MAX_LANGUAGES = 1000
+# Different texts of all languages together; with many languages each has fewer.
+# This bounds the trees' memory, whatever the number of languages.
+MOST_TEXTS = 8000
+# Languages whose trees share their nodes; each node has a cost for each of them.
+GROUP = 16
 HASHES = 1 << 40
 BLOCK = 1 << 20
 SLICE_BYTES = 4 << 20
@@ -105,10 +108,26 @@ class ContextTrees:
         return bits
 
 
+class LanguageTrees:
+    """Context trees of any number of languages, in groups."""
+
+    def __init__(self, counts: pd.DataFrame, order: int = ORDER):
+        self.languages = sorted(counts["lang"].unique())
+        group = counts["lang"].map({lang: k // GROUP for k, lang in enumerate(self.languages)})
+        self.groups = [ContextTrees(own, order) for _, own in counts.groupby(group)]
+
+    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
+        """Bits that each language's tree spends on each text."""
+        return np.hstack([trees.code_lengths(texts) for trees in self.groups])
+
+
 def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", order: int = ORDER,
-          per_language: int = SAMPLE_PER_LANGUAGE) -> ContextTrees | None:
+          per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageTrees | None:
     """Trees from at most ``per_language`` different texts of each language; None if there is no labelled text.
 
+    With more than ``MOST_TEXTS`` / ``per_language`` languages each has an equal
+    share of ``MOST_TEXTS``, and one text at least.
+
     The sample is that with the smallest hashes of the text, whatever the
     partitioning. A first cut at twice the share needed leaves few texts to rank.
     """
@@ -117,8 +136,7 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", order
                 .withColumn("pick", F.pmod(F.xxhash64("text"), F.lit(HASHES))))
     sizes = (labelled.select("lang", "pick").distinct().groupBy("lang").agg(F.count("*").alias("size"))
              .transform(checkpointed))
-    if sizes.count() > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    per_language = min(per_language, max(1, MOST_TEXTS // max(1, sizes.count())))
     pick = Window.partitionBy("lang").orderBy("pick")
     sample = (labelled.join(F.broadcast(sizes), "lang")
               .where(F.col("pick") < 2.0 * HASHES * per_language / F.col("size"))
@@ -137,10 +155,10 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", order
 
     counts = (sample.mapInPandas(count, "lang string, length int, gram long, n long")
               .groupBy("lang", "length", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
-    return ContextTrees(counts, order) if len(counts) else None
+    return LanguageTrees(counts, order) if len(counts) else None
 
 
-def identify(docs: DataFrame, trees: ContextTrees | None, id_col: str = "doc_id",
+def identify(docs: DataFrame, trees: LanguageTrees | None, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``lang_pred`` and ``score``, the share of the best language.
 

@@ -311,7 +311,9 @@ def labelled_windows(docs: DataFrame, text_col: str = "text", rows: int = TRAINI
             if found:
                 yield pd.DataFrame(found, columns=["text", "spans"])
 
-    return picked.mapInPandas(cut, f"text string, spans {SPAN_TYPE}").limit(rows)
+    # The smallest hashes, not the first rows: the same table however the texts are dealt out.
+    return (picked.mapInPandas(cut, f"text string, spans {SPAN_TYPE}")
+            .orderBy(F.xxhash64("text"), "text").limit(rows))
 
 
 def train(labelled: DataFrame) -> ShapeField:
@@ -360,15 +362,17 @@ def find_personal(docs: DataFrame, field: ShapeField, id_col: str = "doc_id", te
 
 
 def redact(texts: DataFrame, field: ShapeField, text_col: str = "text") -> DataFrame:
-    """``texts`` with every span found in ``text_col`` replaced by its kind in angle brackets."""
+    """``texts`` with every span found in ``text_col`` replaced by its kind in angle brackets.
+
+    Null texts stay null, and repeated rows are treated alike. Long texts are searched a few at a time.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(field)
 
     @F.pandas_udf("string")
     def masked(column: pd.Series) -> pd.Series:
         out = column.copy()
         there = column.notna()
-        for k in range(0, len(column), 500):
-            part = column.iloc[k:k + 500][there.iloc[k:k + 500]]
+        for _, part in column[there].groupby(column[there].str.len().cumsum() // SLICE_BYTES):
             for place, text, (_, spans) in zip(part.index, part, _all_spans(list(part), shared.value)):
                 done, pieces = 0, []
                 for kind, start, end in sorted(spans, key=lambda s: s[1]):

@@ -8,11 +8,13 @@ token of each prefix follows from the last tokens of shorter prefixes, and a
 state needs to hold only the partial tokens still open at that point.
 
 States and transitions are compiled when a text first needs them and kept for
-the life of the worker process. Texts are cut into chunks that run side by
-side as numpy lanes. A chunk first runs from the start state; its true entry
-state is the exit state of the chunk before it, from which it runs again only
-until both runs meet in the same state. Repeating this for the chunks whose
-entry changed composes the chunks' state maps into the whole text's count.
+the life of the worker process. Texts are cut into chunks; different ones run
+side by side as numpy lanes. Each chunk has a map from the entry states tried so
+far to exit state and token count, which equal chunks share. All first run from
+the start state. Then the maps are composed along each text: where a chunk's
+entry state is not in its map yet, the scan goes on from its last exit, and the
+missing entries of all chunks run together, only until they meet the earlier
+run in the same state. Long runs of equal text thus take few steps.
 """
 
 from __future__ import annotations
@@ -216,11 +218,21 @@ class Transducer:
         full = [(SPACE + t.replace(" ", SPACE)) if t else "" for t in texts]
         chars = np.frombuffer("".join(full).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         sizes = np.fromiter(map(len, full), np.int64, len(full))
-        pieces = -(-sizes // CHUNK)
-        text_of = np.repeat(np.arange(len(full)), pieces)
-        nth = np.arange(len(text_of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        starts = (np.cumsum(sizes) - sizes)[text_of] + nth * CHUNK
-        lengths = np.minimum(sizes[text_of] - nth * CHUNK, CHUNK)
+        raw = chars.astype(np.uint32).tobytes()
+        places: dict[bytes, int] = {}
+        number: dict[bytes, int] = {}
+        scans = []  # of each text its place and the numbers of its chunks
+        for k, (end, size) in enumerate(zip(np.cumsum(sizes).tolist(), sizes.tolist())):
+            own = []
+            for at in range(end - size, end, CHUNK):
+                part = raw[4 * at:4 * min(end, at + CHUNK)]
+                places.setdefault(part, at)
+                own.append(number.setdefault(part, len(number)))
+            scans.append((k, own))
+        starts = np.fromiter(places.values(), np.int64, len(places))
+        lengths = np.fromiter((len(part) // 4 for part in places), np.int64, len(places))
+        counts = np.zeros(len(full), np.int64)
+        maps: list[dict[int, tuple[int, int]]] = [{} for _ in places]
         entry = np.full(len(starts), self.START, np.int64)
         exits, tokens = np.zeros_like(entry), np.zeros_like(entry)
         path = np.full((CHUNK, len(starts)), -1, np.int32)
@@ -228,6 +240,7 @@ class Transducer:
         base = np.zeros_like(entry)
         todo = np.arange(len(starts))
         while len(todo):
+            ran = todo
             todo = todo[np.argsort(-lengths[todo], kind="stable")]
             state, total = entry[todo], np.zeros(len(todo), np.int64)
             for k in range(CHUNK):
@@ -250,10 +263,27 @@ class Transducer:
                     base[same] += by
                     sums[:k + 1, same] -= base[same]
                     todo, state, total = todo[~met], state[~met], total[~met]
-            follows = np.flatnonzero(nth > 0)
-            todo = follows[entry[follows] != exits[follows - 1]]
-            entry[todo] = exits[todo - 1]
-        return np.bincount(text_of, tokens, len(full)).astype(np.int64)
+            for k, begun, ended, n in zip(ran.tolist(), entry[ran].tolist(), exits[ran].tolist(), tokens[ran].tolist()):
+                maps[k][begun] = ended, n
+            missing: dict[int, int] = {}
+            left = []
+            for k, own in scans:
+                state, total, known = self.START, 0, True
+                for chunk in own:
+                    if state not in maps[chunk]:
+                        missing.setdefault(chunk, state)
+                        known, state = False, int(exits[chunk])
+                    else:
+                        state, n = maps[chunk][state]
+                        total += n
+                if known:
+                    counts[k] = total
+                else:
+                    left.append((k, own))
+            scans = left
+            todo = np.fromiter(missing, np.int64, len(missing))
+            entry[todo] = np.fromiter(missing.values(), np.int64, len(missing))
+        return counts
 
 
 @lru_cache(maxsize=2)

@@ -38,7 +38,7 @@ READ_TOGETHER = 8 << 20
 # all pages, which bounds the list of frequent payloads that every task gets.
 MOST_COMMON = 1000
 LOCATION = "key string, file string, offset long, length long"
-PARTS = "first string, last string, file string, offset long, length long"
+PARTS = "first string, last string, file string, offset long, length long, archived long"
 
 
 def opened(uri: str) -> tuple[fs.FileSystem, str]:
@@ -148,13 +148,13 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
 
 def write_index(captures: DataFrame, folder: str) -> DataFrame:
-    """Write the capture index to ``folder``; returns one row per index file: its key range and directory.
+    """Write the capture index to ``folder``; returns one row per index file: its key range, directory and archived bytes.
 
     Captures are split by key and place, so even one URL with most captures spreads over files.
     """
     def write(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, path = opened(folder)
-        uri, at, blocks, out = f"{folder}/index-{uuid.uuid4().hex}.cdx", 0, [], None
+        uri, at, blocks, out, archived = f"{folder}/index-{uuid.uuid4().hex}.cdx", 0, [], None, 0
         for frame in frames:
             for k in range(0, len(frame), BLOCK_LINES):
                 part = frame.iloc[k:k + BLOCK_LINES]
@@ -163,12 +163,13 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
                 out.write(raw)
                 blocks.append((part["key"].iloc[0], part["key"].iloc[-1], at, len(raw)))
                 at += len(raw)
+                archived += int(part["length"].sum())
         if out:
             directory = zlib.compress(json.dumps(blocks).encode())
             out.write(directory)
             out.close()
-            yield pd.DataFrame([(blocks[0][0], blocks[-1][1], uri, at, len(directory))],
-                               columns=["first", "last", "file", "offset", "length"])
+            yield pd.DataFrame([(blocks[0][0], blocks[-1][1], uri, at, len(directory), archived)],
+                               columns=["first", "last", "file", "offset", "length", "archived"])
 
     return (captures.repartitionByRange("key", "file", "offset").sortWithinPartitions("key", "file", "offset")
             .mapInPandas(write, PARTS).transform(checkpointed))
@@ -189,7 +190,7 @@ def _spanning(ranges: list, lasts: list[str], key: str) -> Iterator:
 
 def locate(parts: list, key: str) -> Iterator[tuple[str, str, int, int]]:
     """Places of a key's captures, by binary search through the list of files, a directory and blocks."""
-    for _, _, uri, offset, length in _spanning(parts, [p[1] for p in parts], key):
+    for _, _, uri, offset, length, _ in _spanning(parts, [p[1] for p in parts], key):
         directory = _unpacked(uri, offset, length)
         for _, _, at, size in _spanning(directory, [b[1] for b in directory], key):
             lines = _unpacked(uri, at, size)
@@ -205,7 +206,9 @@ def read_captures(urls: DataFrame, index: DataFrame, url_col: str = "url") -> Da
     The list of index files has a row per partition that wrote one, which bounds what every task gets.
     """
     parts = sorted(tuple(r) for r in index.collect())
-    keys = urls.select(url_key(F.col(url_col)).alias("key")).distinct()
+    # The rows dealt out here are small but stand for much to read, so their number must not decide on the tasks.
+    tasks = max(urls.sparkSession.sparkContext.defaultParallelism, sum(p[5] for p in parts) // READ_TOGETHER)
+    keys = urls.select(url_key(F.col(url_col)).alias("key")).distinct().repartition(tasks, "key")
 
     def look(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -225,7 +228,7 @@ def read_captures(urls: DataFrame, index: DataFrame, url_col: str = "url") -> Da
                                     for p in frame.iloc[k:k + BLOCK_LINES].itertuples()])
 
     near = F.floor(F.col("offset") / READ_TOGETHER)
-    return (keys.mapInPandas(look, LOCATION).repartition("file", near).sortWithinPartitions("file", "offset")
+    return (keys.mapInPandas(look, LOCATION).repartition(tasks, "file", near).sortWithinPartitions("file", "offset")
             .mapInPandas(read, "page_id string, url string, payload_bytes long, payload_digest string, "
                                "record_type string, refers_to string, html string"))
 
