@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 _ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
@@ -48,8 +49,8 @@ def lenient_timestamp(c: Column) -> Column:
 
 
 def lenient_decimal(c: Column, precision: int = 18, scale: int = 2) -> Column:
-    """Plain decimal text to a decimal rounded half away from zero; else NULL."""
-    return c.try_cast(f"decimal({precision},{scale})")
+    """Plain decimal text to a decimal rounded half away from zero; else NULL, as for text with an exponent."""
+    return F.when(c.rlike(_PLAIN_NUMBER), c.try_cast(f"decimal({precision},{scale})"))
 
 
 def lenient_whole_number(c: Column, typ: str, name: str) -> Column:
@@ -59,11 +60,12 @@ def lenient_whole_number(c: Column, typ: str, name: str) -> Column:
     the target type's range, fails the job: it is a real number that cannot
     be stored faithfully.
     """
-    lo, hi = {"smallint": (-32768, 32767), "int": (-2147483648, 2147483647)}[typ]
-    d = c.try_cast("decimal(38,10)")
-    bad = d.isNotNull() & ((d != F.floor(d)) | (d < lo) | (d > hi))
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"{name}: not a whole {typ}: "), c))) \
-        .otherwise(d.cast(typ))
+    # Decided on the text: a decimal type would round a long fraction away.
+    whole = F.regexp_extract(c, r"^\s*([+-]?\d*)\.?0*\s*$", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole).try_cast(typ)
+    fraction = c.rlike(r"\.\d*[1-9]")
+    return F.when(c.rlike(_PLAIN_NUMBER), F.when(fraction | value.isNull(), F.raise_error(
+        F.concat(F.lit(f"{name}: not a whole {typ}: "), c))).otherwise(value))
 
 
 def completed_years(start: Column, end: Column) -> Column:

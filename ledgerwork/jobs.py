@@ -24,15 +24,17 @@ from ledgerwork.plans import activity as A
 from ledgerwork.plans import builders as B
 from ledgerwork.plans import checks as Q
 from ledgerwork.plans import feed as FD
+from ledgerwork.plans import investigations as I
 from ledgerwork.plans import loads as L
 from ledgerwork.plans import models as M
 from ledgerwork.plans import reports as R
 from ledgerwork.plans import risk as K
 from ledgerwork.plans import trends as T
+from ledgerwork.plans import versions as V
 from ledgerwork.plans import warehouse as W
 from ledgerwork.settings import job_dir
 from ledgerwork.sources import specs
-from ledgerwork.sources.extracts import stage
+from ledgerwork.sources.extracts import read_extract, stage
 from ledgerwork.sources.jdbc import check_settings, jdbc_replace
 from ledgerwork.sources.tablestore import TableStore
 from ledgerwork.streaming import ingest as SI
@@ -317,6 +319,11 @@ def stratified_sample_transactions(spark: SparkSession, source: str) -> DataFram
     return K.stratified_sample_transactions(_t(spark, source).fact)
 
 
+def fraud_flag_balances(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return I.fraud_flag_balances(t.fraud_labels, t.fact)
+
+
 # -- data quality ----------------------------------------------------------------
 
 def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
@@ -408,6 +415,14 @@ def device_linked_account_clusters(spark: SparkSession, source: str) -> DataFram
     return FD.device_linked_account_clusters(_t(spark, source).trx_sample)
 
 
+def device_handovers(spark: SparkSession, source: str) -> DataFrame:
+    return I.device_handovers(_t(spark, source).trx_sample)
+
+
+def feed_risk_spread(spark: SparkSession, source: str) -> DataFrame:
+    return I.feed_risk_spread(_t(spark, source).trx_sample)
+
+
 def feed_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     return FD.feed_anomaly_scores(_t(spark, source).trx_sample)
 
@@ -444,8 +459,17 @@ def load_fact_with_quarantine(spark: SparkSession, source: str,
 
 def incremental_fact_merge(spark: SparkSession, source: str,
                            warehouse: str | None = None) -> DataFrame:
+    """Merge the latest rows of the extract into the fact of its earlier ones, or into a named warehouse's fact."""
     raw = _t(spark, source).raw("bank_transactions")
-    return W.incremental_fact_merge(spark, raw, warehouse or _work(spark, "merge", source))
+    return W.incremental_fact_merge(spark, raw, warehouse or _work(spark, "merge", source),
+                                    into_published=warehouse is not None)
+
+
+def warehouse_version_changes(spark: SparkSession, source: str, warehouse: str | None = None,
+                              before: str | None = None, after: str | None = None) -> DataFrame:
+    """Customers added, removed and changed between two dated extracts, by default the latest two."""
+    raw = read_extract(spark, source, specs.CUSTOMER_EXTRACTS)
+    return V.warehouse_version_changes(spark, raw, warehouse or _work(spark, "versions", source), before, after)
 
 
 def export_extracts_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -517,6 +541,12 @@ def streaming_trx_sample_ingest(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+def streaming_unbooked_messages(spark: SparkSession, source: str) -> DataFrame:
+    root, ckpt = _stream_dirs(spark, "unbooked_messages", source)
+    _run(SM.unbooked_messages(spark, source, root, f"{ckpt}/unbooked"))
+    return TableStore(spark, root).read("unbooked_messages")
+
+
 # -- stand-in tables --------------------------------------------------------------------
 
 def generate_customers(spark: SparkSession, source: str) -> DataFrame:

@@ -419,8 +419,12 @@ FROM ({S.dedup(_CHURN_NO_ROW)})
 """
 
 
+def _plain_sql(c: str, typ: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, '^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)\\s*$') THEN TRY_CAST({c} AS {typ}) END"
+
+
 def _whole_sql(c: str, typ: str) -> str:
-    return f"CAST(TRY_CAST({c} AS DECIMAL(38,10)) AS {typ})"
+    return f"CAST({_plain_sql(c, 'DECIMAL(38,10)')} AS {typ})"
 
 
 def _lenient_ts_sql(c: str) -> str:
@@ -429,13 +433,13 @@ def _lenient_ts_sql(c: str) -> str:
 
 
 TRX_SAMPLE_SQL = f"""
-SELECT transaction_id, account_id, TRY_CAST(transaction_amount AS DECIMAL(18,2)) AS transaction_amount,
+SELECT transaction_id, account_id, {_plain_sql('transaction_amount', 'DECIMAL(18,2)')} AS transaction_amount,
        {_lenient_ts_sql('transaction_date')} AS transaction_date, transaction_type, location,
        device_id, ip_address, merchant_id, channel,
        {_whole_sql('customer_age', 'SMALLINT')} AS customer_age, customer_occupation,
        {_whole_sql('transaction_duration', 'INTEGER')} AS transaction_duration,
        {_whole_sql('login_attempts', 'SMALLINT')} AS login_attempts,
-       TRY_CAST(account_balance AS DECIMAL(18,2)) AS account_balance,
+       {_plain_sql('account_balance', 'DECIMAL(18,2)')} AS account_balance,
        {_lenient_ts_sql('previous_transaction_date')} AS previous_transaction_date,
        {S.LOAD_TIME_SQL} AS etl_loaded_at
 FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY line_no)

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from ledgerwork.operators.dedup import dedup_by_key
 from ledgerwork.plans import loads as L
 from ledgerwork.plans import sqltext as S
+from ledgerwork.plans.history import customer_history_from_extracts
 from ledgerwork.settings import DEFAULT_AS_OF, DEFAULT_LOAD_TIME
 from ledgerwork.sources import specs
-from ledgerwork.sources.extracts import missing_to_null, read_extract, stage
+from ledgerwork.sources.extracts import extract_exists, missing_to_null, read_extract, stage
 from ledgerwork.sources.tablestore import TableStore
 
 log = logging.getLogger(__name__)
@@ -130,7 +131,8 @@ def load_warehouse(spark: SparkSession, source: str, warehouse: str, fmt: str =
     ``checks.constraint_violations`` and published as loaded). A table whose
     extract cannot be read or whose load fails keeps its previous version; the
     others still publish, and the failures are returned by table name. The
-    counts of an extract that cannot be read are NULL.
+    counts of an extract that cannot be read are NULL. Where the source keeps
+    dated customer extracts, the customers' history is published with them.
     """
     store = TableStore(spark, warehouse)
     rows, failures = [], {}
@@ -156,6 +158,13 @@ def load_warehouse(spark: SparkSession, source: str, warehouse: str, fmt: str =
             loaded = spark.read.parquet(current).count() if current else None
         rows.append((table, metrics["rows_extracted"], metrics["null_keys_dropped"],
                      metrics["duplicates_removed"], loaded))
+    if extract_exists(spark, source, specs.CUSTOMER_EXTRACTS.name, fmt):
+        try:
+            store.publish("customer_history", customer_history_from_extracts(
+                read_extract(spark, source, specs.CUSTOMER_EXTRACTS, fmt, multi_line)))
+        except Exception as exc:
+            failures["customer_history"] = f"{type(exc).__name__}: {exc}"
+            log.error("load of customer_history failed; previous version kept: %s", exc)
     schema = ("table_name string, rows_extracted bigint, null_keys_dropped bigint, "
               "duplicates_removed bigint, rows_loaded bigint")
     return LoadResult(spark.createDataFrame(rows, schema), failures)
@@ -224,11 +233,12 @@ def merge_fact(existing: DataFrame, batch: DataFrame) -> DataFrame:
 def incremental_fact_merge(spark: SparkSession, raw: DataFrame, warehouse: str,
                            cutoff: _dt.date | str = "2025-07-01",
                            at: _dt.datetime = DEFAULT_LOAD_TIME,
-                           merge_at: _dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+                           merge_at: _dt.datetime = DEFAULT_LOAD_TIME,
+                           into_published: bool = True) -> DataFrame:
     """Merge the rows dated from ``cutoff`` on into the published fact.
 
-    Without a published fact the merge starts from the rows dated before
-    ``cutoff``. The merged fact is written and checked first and published
+    Without a published fact, or if it is not to be used, the merge starts from
+    the rows dated before ``cutoff``. The merged fact is written and checked first and published
     once, so a failed merge leaves the previous fact and the same batch
     merged twice gives the same table.
     """
@@ -236,7 +246,7 @@ def incremental_fact_merge(spark: SparkSession, raw: DataFrame, warehouse: str,
     staged = stage(raw, specs.TRANSACTIONS)
     before = F.to_date(F.col("transaction_date"), "yyyy-MM-dd") < cut
     store = TableStore(spark, warehouse)
-    if store.current_version("fact_transactions") is None:
+    if not into_published or store.current_version("fact_transactions") is None:
         existing = L.fact_from_staged(dedup_by_key(staged.where(before), "transaction_id"), at)
     else:
         existing = store.read("fact_transactions")

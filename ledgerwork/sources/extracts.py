@@ -13,6 +13,11 @@ def extract_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
+def extract_exists(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(extract_path(folder, name, fmt))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 # Stands for a quoted empty field while reading, as Spark reads it like a missing one.
 _BLANK = "\u0001"
 

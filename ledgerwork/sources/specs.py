@@ -190,6 +190,13 @@ TRX_FEED = ExtractSpec(
     },
 )
 
+# Live messages of the self-service channels.
+TRX_MESSAGES = ExtractSpec(
+    name="trx_messages",
+    columns=(("transaction_id", "bigint"), ("channel_id", "bigint"), ("transaction_at", "string"), ("received_at", "string")),
+    key="transaction_id",
+)
+
 ALL = {
     s.name: s
     for s in (CUSTOMERS, ACCOUNTS, BRANCHES, CHANNELS, HOLIDAYS, TRANSACTIONS,

@@ -64,6 +64,16 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.load(path)
 
+    def versions(self, table: str) -> list[int]:
+        """Published versions that can be read, the oldest first."""
+        return self._versions(table, _MARKER)
+
+    def read_version(self, table: str, version: int) -> DataFrame:
+        """A published version, also when newer ones have been published since."""
+        if version not in self.versions(table):
+            raise FileNotFoundError(f"table {table} has no published version {version} under {self.root}")
+        return self.spark.read.parquet(self.path(table, version))
+
     def publish(self, table: str, df: DataFrame, check: Callable[[str], None] | None = None,
                 fmt: str = "parquet", **options) -> str:
         """Write ``df`` as a new version, run ``check`` on the written folder, then commit.

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerwork.functions.columns import strict_timestamp
 from ledgerwork.operators.timeline import event_time, wall_clock
+from ledgerwork.sources import specs
 from ledgerwork.sources.tablestore import TableStore
 from ledgerwork.streaming.ingest import append_new
-from ledgerwork.streaming.sources import stream_table
+from ledgerwork.streaming.sources import stream_extract, stream_table
 
 
 def daily_channel_totals(spark: SparkSession, fact_sink: str, store_root: str,
@@ -125,6 +127,46 @@ def fraud_label_join(spark: SparkSession, fact_sink: str, label_sink: str, sink:
     return w.start()
 
 
+def unbooked_messages(spark: SparkSession, source: str, store_root: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Live messages whose transaction is not booked, reported as both extracts arrive in any order.
+
+    Streaming state has a row per transaction id: its messages and whether it
+    is booked. A booking may come at any time, so no id is ever forgotten. Each
+    batch puts the changed ids into the ``unbooked_messages`` table, or
+    takes them out once booked. A repeated batch brings the same totals and changes nothing.
+    """
+    messages = (stream_extract(spark, source, specs.TRX_MESSAGES)
+                .select("transaction_id", strict_timestamp(F.col("received_at")).alias("received_at"), F.lit(False).alias("booking")))
+    bookings = (stream_extract(spark, source, specs.TRANSACTIONS)
+                .select("transaction_id", F.lit(None).cast("timestamp_ntz").alias("received_at"), F.lit(True).alias("booking")))
+    ids = (messages.unionByName(bookings).where(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
+           .agg(F.count_if(~F.col("booking")).alias("messages"), F.min("received_at").alias("first_received_at"),
+                F.max("received_at").alias("last_received_at"), F.max("booking").alias("booked")))
+    store = TableStore(spark, store_root)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(~F.col("booked")).drop("booked")
+        if store.current_version("unbooked_messages") is not None:
+            kept = store.read("unbooked_messages").join(batch.select("transaction_id"), "transaction_id", "left_anti")
+            rows = kept.unionByName(rows)
+        store.publish("unbooked_messages", rows)
+
+    w = ids.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
+STREAMING_UNBOOKED_MESSAGES_SQL = """
+SELECT transaction_id, count(*) AS messages, min(strptime(received_at, '%Y-%m-%d %H:%M:%S')) AS first_received_at,
+       max(strptime(received_at, '%Y-%m-%d %H:%M:%S')) AS last_received_at
+FROM trx_messages
+WHERE transaction_id IS NOT NULL
+  AND transaction_id NOT IN (SELECT transaction_id FROM bank_transactions WHERE transaction_id IS NOT NULL)
+GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------------------
 # Reference statements in DuckDB SQL over the raw extracts: the final state of
 # each stream after the whole extract has arrived.

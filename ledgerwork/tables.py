@@ -86,6 +86,7 @@ TABLE_NAMES = {
     "customers": "dim_customers", "accounts": "dim_accounts", "branches": "dim_branches",
     "channels": "dim_channels", "calendar": "dim_date", "fact": "fact_transactions",
     "fraud_labels": "dim_fraud_labels", "churn": "churn_clean", "trx_sample": "trx_sample",
+    "customer_history": "customer_history",
 }
 
 
