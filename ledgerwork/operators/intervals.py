@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwork.operators.timeline import range_buckets
@@ -43,14 +43,17 @@ def following_pairs(rows: DataFrame, key: str, party: str, start: str, end: str,
     dropped before rows are paired.
     """
     width = max(1, gap)
-    whole = rows.select(F.col(key).alias("_key"), F.struct("*").alias("row"), F.floor(F.col(start) / width).alias("_bin"),
-                        F.floor((F.col(end) + gap) / width).alias("_last"))
-    earlier = whole.select("_key", F.col("row").alias("earlier"), F.explode(F.sequence("_bin", "_last")).alias("_bin"))
-    shared = (earlier.groupBy("_key", "_bin")
-              .agg(F.min(f"earlier.{party}").alias("_a"), F.max(f"earlier.{party}").alias("_z"))
-              .where("_a < _z").select("_key", "_bin"))
-    pairs = (earlier.join(shared, ["_key", "_bin"], "left_semi")
-             .join(whole.select("_key", "_bin", F.col("row").alias("later")), ["_key", "_bin"]))
-    first, second = (F.struct(F.col(f"{side}.{start}"), F.col(f"{side}.{order}")) for side in ("earlier", "later"))
-    return pairs.where((F.col(f"earlier.{party}") != F.col(f"later.{party}")) & (first < second)
-                       & (F.col(f"later.{start}") <= F.col(f"earlier.{end}") + gap)).select("earlier", "later")
+
+    def side(mark: str, bins: Column) -> DataFrame:
+        return rows.select(F.col(key).alias("_key"), bins.alias("_bin"), *(F.col(c).alias(f"{mark}_{c}") for c in rows.columns))
+
+    begins = F.floor(F.col(start) / width)
+    earlier = side("a", F.explode(F.sequence(begins, F.floor((F.col(end) + gap) / width))))
+    shared = (earlier.groupBy("_key", "_bin").agg(F.min(f"a_{party}").alias("_first"), F.max(f"a_{party}").alias("_last"))
+              .where("_first < _last").select("_key", "_bin"))
+    pairs = earlier.join(shared, ["_key", "_bin"], "left_semi").join(side("b", begins), ["_key", "_bin"])
+    in_order = F.struct(F.col(f"a_{start}").alias("t"), F.col(f"a_{order}").alias("o")) < F.struct(
+        F.col(f"b_{start}").alias("t"), F.col(f"b_{order}").alias("o"))
+    return (pairs.where((F.col(f"a_{party}") != F.col(f"b_{party}")) & in_order & (F.col(f"b_{start}") <= F.col(f"a_{end}") + gap))
+            .select(*(F.struct(*(F.col(f"{mark}_{c}").alias(c) for c in rows.columns)).alias(name)
+                      for mark, name in (("a", "earlier"), ("b", "later")))))

@@ -22,7 +22,10 @@ from ledgerwork.streaming import monitors as SM
     (jobs.fraud_flag_balances, I.FRAUD_FLAG_BALANCES_SQL), (jobs.device_handovers, I.DEVICE_HANDOVERS_SQL),
     (jobs.streaming_unbooked_messages, SM.STREAMING_UNBOOKED_MESSAGES_SQL)])
 def test_jobs_equal_their_statements(spark, sf001, job, sql):
-    oracle.assert_same(job(spark, sf001), sf001, sql)
+    rows = job(spark, sf001)
+    oracle.assert_same(rows, sf001, sql)
+    # A count reads none of the columns, which is another plan.
+    assert rows.count() == len(rows.collect())
 
 
 def test_latest_before_with_a_hot_key(spark):
