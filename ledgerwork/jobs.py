@@ -19,8 +19,10 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwork.plans import activity as A
+from ledgerwork.plans import analysts as AN
 from ledgerwork.plans import builders as B
 from ledgerwork.plans import checks as Q
 from ledgerwork.plans import feed as FD
@@ -324,6 +326,11 @@ def fraud_flag_balances(spark: SparkSession, source: str) -> DataFrame:
     return I.fraud_flag_balances(t.fraud_labels, t.fact)
 
 
+def activity_before_fraud(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return I.activity_before_fraud(t.fact, t.fraud_labels)
+
+
 # -- data quality ----------------------------------------------------------------
 
 def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
@@ -450,6 +457,19 @@ def publish_reports(spark: SparkSession, source: str, warehouse: str | None = No
     })
 
 
+def publish_analyst_copy(spark: SparkSession, source: str, target: str | None = None, secret: str | None = None) -> DataFrame:
+    """Replace the analysts' copy of customers, accounts, fact and labels; return the copied fact.
+
+    Without ``secret`` a random one is drawn on the first run and kept under the job folder, away from the
+    copy: whoever may read the copy must not be able to read that folder.
+    """
+    t = _t(spark, source)
+    keys = AN.token_keys(spark, secret) if secret is not None else AN.kept_keys(spark, job_dir(spark, "token-keys"))
+    tables = {"dim_customers": t.customers, "dim_accounts": t.accounts, "fact_transactions": t.fact,
+              "dim_fraud_labels": t.fraud_labels}
+    return AN.publish_analyst_copy(spark, tables, keys, target or _work(spark, "analysts", source))["fact_transactions"]
+
+
 def load_fact_with_quarantine(spark: SparkSession, source: str,
                               warehouse: str | None = None) -> DataFrame:
     raw = _t(spark, source).raw("bank_transactions")
@@ -569,6 +589,17 @@ def sample_fraud_labels(spark: SparkSession, source: str) -> DataFrame:
     return B.sample_fraud_labels(_t(spark, source).fact)
 
 
+def generate_dataset(spark: SparkSession, source: str, target: str | None = None, n: int | None = None,
+                     seed: int = 42) -> DataFrame:
+    """Write a stand-in dataset of ``n`` customers as CSV extracts, by default as many as the bank has."""
+    t = _t(spark, source)
+    if n is None:
+        n = t.raw("customers").agg(F.count_distinct("customer_id")).first()[0]
+    tables = B.generate_dataset(spark, t.raw("branches"), t.raw("channels"), build_calendar(spark, source), n, seed)
+    return (W.export_csv(spark, tables, target or _work(spark, "dataset", source))
+            .withColumnRenamed("table_name", "file_name"))
+
+
 # -- models ------------------------------------------------------------------------------
 
 def _model_path(spark: SparkSession, name: str) -> str:

@@ -75,6 +75,24 @@ def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str)
              .select(*df.columns, (F.col("_off") + F.col("_in")).alias(out)))
 
 
+def preceding_values(df: DataFrame, key: str, order: list[str], value: str, n: int, out: str) -> DataFrame:
+    """Add ``out``: the values of the key's ``n`` rows before this one, the earliest first (fewer if there are fewer).
+
+    ``order`` must make rows of a key unique, and ``value`` must not be NULL.
+    """
+    d = range_buckets(df, key, order)
+    in_bucket = Window.partitionBy(key, "_b").orderBy(*order)
+    d = d.withColumn("_upto", F.collect_list(value).over(in_bucket.rowsBetween(-n, 0)))
+    last = d.groupBy(key, "_b").agg(F.max_by("_upto", F.struct(*order)).alias("_end"))
+    # Each bucket holds a row of the key at least, so the n buckets before hold the n rows before.
+    before = Window.partitionBy(key).orderBy("_b").rowsBetween(-n, -1)
+    carried = last.select(key, "_b", F.flatten(F.collect_list("_end").over(before)).alias("_carried"))
+    inside = F.slice("_upto", F.lit(1), F.size("_upto") - 1)
+    return (d.join(carried, [key, "_b"])
+             .withColumn("_run", F.concat("_carried", inside))
+             .select(*df.columns, F.slice("_run", F.greatest(F.size("_run") - n, F.lit(0)) + 1, F.lit(n)).alias(out)))
+
+
 def trailing_count(df: DataFrame, key: str, ts: str, tiebreak: str, window_us: int,
                    out: str) -> DataFrame:
     """Add ``out``: rows of the same key with time in [t - window, t], ties included.

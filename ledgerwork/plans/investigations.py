@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwork.operators.intervals import following_pairs, latest_before
-from ledgerwork.operators.timeline import micros
+from ledgerwork.operators.timeline import micros, preceding_values
 from ledgerwork.plans import loads as L
 from ledgerwork.plans.sqltext import with_loaded
 from ledgerwork.settings import checkpointed
@@ -101,6 +104,41 @@ def feed_risk_spread(sample: DataFrame) -> DataFrame:
     return state.select("account_id", "start_risk", "risk")
 
 
+# Transactions looked at before each one, steps in a pattern, and the percentage of fraud that a pattern must precede.
+RUN = 5
+PATTERN = 3
+OFTEN_PERCENT = 5
+
+
+def activity_before_fraud(fact: DataFrame, labels: DataFrame) -> DataFrame:
+    """Sequences of transaction types and channels that often come before confirmed fraud, and how often before others.
+
+    A pattern is one to three steps that occur in this order, with gaps, among the
+    account's five transactions before. Patterns are counted before the shuffle, so it
+    carries one row per task and pattern. Transactions without an account, time, type or channel are left out.
+    """
+    fraud = labels.where("is_fraud").select("transaction_id", F.lit(1).alias("fraud"))
+    steps = (fact.dropna(subset=["account_id", "transaction_at", "transaction_type", "channel_id"])
+             .select("account_id", "transaction_at", "transaction_id",
+                     F.concat("transaction_type", F.lit("@"), F.col("channel_id").cast("string")).alias("step"))
+             .join(fraud, "transaction_id", "left"))
+    runs = preceding_values(steps, "account_id", ["transaction_at", "transaction_id"], "step", RUN, "run")
+    # Missing places of short runs make their patterns NULL. The empty pattern is in every run and so counts them all.
+    places = [F.get("run", F.lit(k)) for k in range(RUN)]
+    patterns = [F.lit("")] + [reduce(lambda a, b: F.concat(a, F.lit(" > "), b), picked)
+                              for n in range(1, PATTERN + 1) for picked in combinations(places, n)]
+    counts = (runs.select(F.coalesce("fraud", F.lit(0)).alias("fraud"),
+                          F.explode(F.array_compact(F.array_distinct(F.array(*patterns)))).alias("pattern"))
+              .groupBy("pattern").agg(F.sum("fraud").alias("fraud_runs"), F.sum(1 - F.col("fraud")).alias("other_runs"))
+              .transform(checkpointed))
+    total = counts.where("pattern = ''").first()
+    frauds, others = (total.fraud_runs, total.other_runs) if total else (0, 0)
+    return (counts.where((F.col("pattern") != "") & (F.col("fraud_runs") > 0) & (F.col("fraud_runs") * 100 >= OFTEN_PERCENT * frauds))
+            .select("pattern", "fraud_runs", "other_runs",
+                    F.try_divide(F.col("fraud_runs").cast("double"), F.lit(float(frauds))).alias("fraud_share"),
+                    F.try_divide(F.col("other_runs").cast("double"), F.lit(float(others))).alias("other_share")))
+
+
 # ---------------------------------------------------------------------------
 # Reference statements in DuckDB SQL over the raw extracts.
 
@@ -123,3 +161,27 @@ FROM used a JOIN used b ON a.device_id = b.device_id AND a.account_id <> b.accou
 WHERE (a.transaction_date, a.transaction_id) < (b.transaction_date, b.transaction_id)
   AND b.transaction_date <= a.ended + INTERVAL 24 HOUR
 """, trx_sample=L.TRX_SAMPLE_SQL)
+
+ACTIVITY_BEFORE_FRAUD_SQL = with_loaded("""
+, steps AS (
+  SELECT f.account_id, f.transaction_id, f.transaction_type || '@' || f.channel_id AS step, coalesce(l.is_fraud, false) AS fraud,
+         row_number() OVER (PARTITION BY f.account_id ORDER BY f.transaction_at, f.transaction_id) AS n
+  FROM fact f LEFT JOIN labels l ON l.transaction_id = f.transaction_id
+  WHERE f.account_id IS NOT NULL AND f.transaction_at IS NOT NULL AND f.transaction_type IS NOT NULL AND f.channel_id IS NOT NULL),
+before AS (
+  SELECT t.transaction_id, t.fraud, b.n, b.step
+  FROM steps t JOIN steps b ON b.account_id = t.account_id AND b.n BETWEEN t.n - 5 AND t.n - 1),
+found AS (
+  SELECT transaction_id, fraud, step AS pattern FROM before
+  UNION SELECT a.transaction_id, a.fraud, a.step || ' > ' || b.step
+  FROM before a JOIN before b ON b.transaction_id = a.transaction_id AND b.n > a.n
+  UNION SELECT a.transaction_id, a.fraud, a.step || ' > ' || b.step || ' > ' || c.step
+  FROM before a JOIN before b ON b.transaction_id = a.transaction_id AND b.n > a.n
+  JOIN before c ON c.transaction_id = a.transaction_id AND c.n > b.n),
+totals AS (SELECT count(*) FILTER (WHERE fraud) AS frauds, count(*) FILTER (WHERE NOT fraud) AS others FROM steps)
+SELECT pattern, count(*) FILTER (WHERE fraud) AS fraud_runs, count(*) FILTER (WHERE NOT fraud) AS other_runs,
+       count(*) FILTER (WHERE fraud) / nullif(any_value(frauds), 0)::DOUBLE AS fraud_share,
+       count(*) FILTER (WHERE NOT fraud) / nullif(any_value(others), 0)::DOUBLE AS other_share
+FROM found, totals GROUP BY pattern
+HAVING count(*) FILTER (WHERE fraud) > 0 AND 20 * count(*) FILTER (WHERE fraud) >= any_value(frauds)
+""", fact=L.FACT_TRANSACTIONS_SQL, labels=L.DIM_FRAUD_LABELS_SQL)

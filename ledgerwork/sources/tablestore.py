@@ -81,12 +81,27 @@ class TableStore:
         ``check`` raises to refuse the version; the previous one stays current.
         Returns the published folder.
         """
-        taken = self._versions(table, _VERSION) + self._versions(table, _MARKER)
-        version = (max(taken) if taken else 0) + 1
+        version = self._next_version(table)
         target = self.path(table, version)
         df.write.format(fmt).options(**options).mode("errorifexists").save(target)
         if check is not None:
             check(target)
+        self._commit(table, version)
+        return target
+
+    def publish_together(self, name: str, tables: dict[str, DataFrame]) -> str:
+        """Write several tables as sub-folders of one new version of ``name``, then commit them all at once."""
+        version = self._next_version(name)
+        target = self.path(name, version)
+        for table, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{target}/{table}")
+        self._commit(name, version)
+        return target
+
+    def _next_version(self, table: str) -> int:
+        taken = self._versions(table, _VERSION) + self._versions(table, _MARKER)
+        return (max(taken) if taken else 0) + 1
+
+    def _commit(self, table: str, version: int) -> None:
         marker = self._Path(f"{self.root}/{table}/_published_v{version:06d}")
         self._fs.create(marker, False).close()
-        return target
