@@ -2,8 +2,9 @@
 
 The patterns find e-mail and IP addresses, card and phone numbers in their
 usual forms. The field labels tokens by the shapes around them and adds spans
-that the patterns miss, such as two card numbers written next to each other.
-It is trained from a small labelled table and decoded by Viterbi in numpy.
+that the patterns miss, such as phone numbers without a plus sign, cards with
+dots, or addresses with blanks around the @. It is trained from a small
+labelled table and decoded by Viterbi in numpy.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwork.llm.batches import text_slices
+from ledgerwork.llm.forms import written_examples
 
 KINDS = ("email", "ip", "card", "phone")
 # At most this many labelled windows train the field.
@@ -94,6 +96,8 @@ NUMBER_SHAPES = 8
 SHAPES = 2 * (OTHER + 1 + len(MARKS) + 4 + NUMBER_SHAPES) + 1
 EDGE = SHAPES - 1
 REACH = 2
+# Tokens before or after an @ that may still belong to its address.
+ADDRESS = 7
 LABELS = 1 + 2 * len(KINDS)
 
 
@@ -118,6 +122,7 @@ class Tokens:
         keep = kind != BLANK
         self.starts, self.ends, kind, blank = starts[keep], ends[keep], kind[keep], blank[keep]
         self.cue = (kind == DIGIT) | (kind == OTHER + 1)
+        self.at = kind == OTHER + 1
         size = self.ends - self.starts
         base = OTHER + 1 + len(MARKS)
         shape = np.where(kind == LETTER, base + np.searchsorted([2, 4, 9], size, "right"), kind).astype(np.int16)
@@ -145,10 +150,10 @@ class Tokens:
         return near
 
     def near_cue(self) -> np.ndarray:
-        """Whether a digit or an @ is within reach of each token, in its text."""
-        cue = np.flatnonzero(self.cue)
+        """Whether a digit or an @ is within reach of each token, or an @ not far from it, in its text."""
         near = np.zeros(len(self.cue), bool)
-        for k in range(-REACH, REACH + 1):
+        for k in range(-ADDRESS, ADDRESS + 1):
+            cue = np.flatnonzero(self.cue if abs(k) <= REACH else self.at)
             at = cue + k
             inside = (at >= 0) & (at < len(near))
             at = at[inside]
@@ -317,9 +322,12 @@ def labelled_windows(docs: DataFrame, text_col: str = "text", rows: int = TRAINI
 
 
 def train(labelled: DataFrame) -> ShapeField:
-    """The field fitted to a small table of ``text`` and its ``spans`` (kind, start, end)."""
+    """The field fitted to a small table of ``text`` and its ``spans`` (kind, start, end), and to written examples.
+
+    The table shows the usual forms and what else stands in the texts; the examples show forms that the patterns miss.
+    """
     rows = [(r["text"], [tuple(s) for s in r["spans"] or []]) for r in labelled.collect() if r["text"]]
-    rows.sort()
+    rows = sorted(rows) + written_examples()
     return ShapeField().fit([t for t, _ in rows], [s for _, s in rows])
 
 
