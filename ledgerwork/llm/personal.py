@@ -347,12 +347,12 @@ def find_personal(docs: DataFrame, field: ShapeField, id_col: str = "doc_id", te
     """One row per document: counts by kind, and all spans found.
 
     ``spans`` lists kind:start:end by kind, then start, in characters with the
-    end exclusive; the counts ``n_<kind>`` cover all spans. ``base_sha256`` is the SHA-256 of the
-    list of pattern spans alone. A null text counts as empty: no spans. Repeated rows are answered
-    once each; no other column of ``docs`` is read.
+    end exclusive; the counts ``n_<kind>`` cover all spans. The counts ``base_<kind>`` are those of
+    the pattern spans alone, and ``base_sha256`` is the SHA-256 of their list. A null text counts as
+    empty: no spans. Repeated rows are answered once each; no other column of ``docs`` is read.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    counts = [f"n_{k}" for k in KINDS]
+    counts = [f"{of}_{k}" for of in ("n", "base") for k in KINDS]
     schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), *(T.StructField(c, T.LongType()) for c in counts),
                            T.StructField("base_sha256", T.StringType()), T.StructField("spans", T.StringType())])
     shared = rows.sparkSession.sparkContext.broadcast(field)
@@ -360,7 +360,8 @@ def find_personal(docs: DataFrame, field: ShapeField, id_col: str = "doc_id", te
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text", SLICE_BYTES):
             spans = list(_all_spans(texts, shared.value))
-            numbers = [pa.array([sum(s[0] == k for s in every) for _, every in spans], pa.int64()) for k in KINDS]
+            numbers = [pa.array([sum(s[0] == k for s in one) for one in side], pa.int64())
+                       for side in ([every for _, every in spans], [base for base, _ in spans]) for k in KINDS]
             digests = [hashlib.sha256(_listed(base).encode()).hexdigest() for base, _ in spans]
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), *numbers, pa.array(digests), pa.array([_listed(every) for _, every in spans])],

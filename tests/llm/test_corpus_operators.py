@@ -4,6 +4,7 @@ All texts, addresses and card numbers here are invented for the tests.
 """
 
 import gzip
+import hashlib
 import math
 import os
 import random
@@ -247,6 +248,20 @@ def test_field_finds_forms_that_the_patterns_miss(spark):
         "Call <phone> or write to <email> today", "On 2024-03-01 10:30:00 we sold 1,250.00 units"]
 
 
+def test_personal_counts_are_those_of_the_patterns(spark, scratch, monkeypatch):
+    """Forms that only the field finds are listed and counted apart; all addresses and numbers are made up."""
+    texts = ["Call (555) 010-9999 or write to ann.lee @ example.org today", "Call +1 (555) 010-9999 or write to ann@example.org", None]
+    rows_of(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    others = personal.labelled_windows(rows_of(spark, [prose(k, 20) for k in range(50)]))
+    monkeypatch.setattr(personal, "labelled_windows", lambda docs: others)
+    got = {r.doc_id: r for r in jobs.personal_data(spark, scratch).collect()}
+    for k, text in enumerate(texts):
+        base = plain_spans(text or "")
+        assert [got[k][f"n_{kind}"] for kind in PATTERNS] == [sum(s[0] == kind for s in base) for kind in PATTERNS]
+        assert got[k].base_sha256 == hashlib.sha256(",".join(f"{s}:{a}:{b}" for s, a, b in base).encode()).hexdigest()
+    assert (got[0].all_email, got[0].all_phone, got[0].spans.count(":")) == (1, 1, 4)
+
+
 def test_labelled_windows_do_not_depend_on_partitions(spark):
     docs = rows_of(spark, [f"{prose(k, 20)} 4111 1111 {k} and ann{k}@example.com {prose(k + 99, 20)}" for k in range(300)])
     one, other = (sorted(map(str, personal.labelled_windows(docs.repartition(n), rows=50).collect())) for n in (1, 7))
