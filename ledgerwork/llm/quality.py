@@ -132,6 +132,18 @@ def good_ids(labels: DataFrame, id_col: str, label_col: str = "quality") -> Data
             .orderBy(F.xxhash64("good_id"), "good_id").limit(MOST_LABELS).select("good_id"))
 
 
+def good_scores(marked: DataFrame, labels: DataFrame, id_col: str, label_col: str = "quality") -> DataFrame:
+    """(stratum, score) of every document labelled good (1) that passes the fixed rules.
+
+    ``marked`` holds id, stratum and ``m``. Of repeated labels the highest counts.
+    """
+    good = (labels.groupBy(F.col(id_col).alias("good_id")).agg(F.max(label_col).alias("good"))
+            .where((F.col("good") == 1) & F.col("good_id").isNotNull()).select("good_id"))
+    # Labels may be as many as documents, so they are merged, never broadcast.
+    return (marked.where(~F.col("m.base_failed")).select("id", "stratum", "m.score")
+            .join(good.hint("merge"), F.col("id") == F.col("good_id")).select("stratum", "score"))
+
+
 def with_verdict(marked: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """``marked`` with ``kept``: passes the fixed rules and does not exceed its stratum's cutoff."""
     side = cutoffs.select(F.col("stratum").alias("of"), "cutoff").transform(checkpointed)
@@ -155,8 +167,7 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     marked = (measured(docs.select(F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"),
                                    F.col(text_col).alias("text")), "text")
               .select("id", "stratum", "m").transform(checkpointed))
-    good = marked.where(~F.col("m.base_failed")).join(F.broadcast(good_ids(labels, id_col)), F.col("id") == F.col("good_id"))
-    return with_verdict(marked, certified_cutoffs(good.select("stratum", "m.score"), **limits)).select(
+    return with_verdict(marked, certified_cutoffs(good_scores(marked, labels, id_col), **limits)).select(
         F.col("id").alias(id_col), "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines",
         "m.n_repeat_words", "m.base_failed", "kept")
 

@@ -332,6 +332,20 @@ def test_quality_cutoffs_are_certified_per_stratum(spark):
     assert {r.doc_id for r in left.collect()} == {k for k, kept in expected.items() if kept} and left.columns == docs.columns
 
 
+def late_labels(spark):
+    """250,000 good labels, and documents for the 300 of them that come last by the hash of their ids; one more is noisy."""
+    labels = spark.range(250_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    ids = [r.doc_id for r in labels.orderBy(F.xxhash64("doc_id").desc()).limit(300).collect()]
+    text = prose(1, 60)
+    rows = [(k, text, "en") for k in ids] + [(-1, " ".join(w + "###" for w in text.split()), "en")]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels
+
+
+def test_every_label_counts_for_the_verdicts(spark):
+    docs, labels = late_labels(spark)
+    assert [r.doc_id for r in quality.judge(docs, labels).where("not kept").collect()] == [-1]
+
+
 def test_bad_documents_of_every_language_are_rejected(spark, data_root):
     docs, labels = (jobs.table(spark, os.path.join(data_root, "sf0.1"), name) for name in ("documents", "labels"))
     found = (quality.judge(docs, labels).where(~F.col("base_failed")).join(docs.select("doc_id", "lang"), "doc_id")
