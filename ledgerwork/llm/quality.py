@@ -34,8 +34,6 @@ CUTOFFS = [20.0, 14.0, 10.0, 7.0, 5.0, 3.5, 2.5, 1.8, 1.3, 1.0, 0.7, 0.5]
 # that the cutoff of any stratum exceeds it.
 FALSE_REJECTION = 0.02
 ERROR = 0.05
-# Labelled documents used, those with the smallest hashes of their ids.
-MOST_LABELS = 200_000
 # A table of cutoffs with at most this many strata is broadcast.
 BROADCAST_STRATA = 10_000
 
@@ -125,13 +123,6 @@ def certified_cutoffs(good: DataFrame, false_rejection: float = FALSE_REJECTION,
     return counts.select("stratum", F.get(F.array(*map(F.lit, CUTOFFS)), passed - 1).alias("cutoff"))
 
 
-def good_ids(labels: DataFrame, id_col: str, label_col: str = "quality") -> DataFrame:
-    """Ids of at most ``MOST_LABELS`` documents labelled good (1); of repeated labels the highest counts."""
-    return (labels.groupBy(F.col(id_col).alias("good_id")).agg(F.max(label_col).alias("good"))
-            .where((F.col("good") == 1) & F.col("good_id").isNotNull())
-            .orderBy(F.xxhash64("good_id"), "good_id").limit(MOST_LABELS).select("good_id"))
-
-
 def good_scores(marked: DataFrame, labels: DataFrame, id_col: str, label_col: str = "quality") -> DataFrame:
     """(stratum, score) of every document labelled good (1) that passes the fixed rules.
 
@@ -176,12 +167,12 @@ def without_rejected(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                      stratum_col: str = "lang", **limits: float) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, all columns as they were.
 
-    Null texts, null strata and repeated rows count as in ``judge``. Labelled
-    documents are measured first, to fit the cutoffs, then each text once.
+    Null texts, null strata and repeated rows count as in ``judge``. Each text
+    is measured once: rows that pass the fixed rules wait in the checkpoint
+    folder, with their scores, for the cutoffs.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
                        F.col(stratum_col).alias("stratum"), F.col(text_col).alias("text"))
-    labelled = rows.select("id", "stratum", "text").join(
-        F.broadcast(good_ids(labels, id_col)), F.col("id") == F.col("good_id")).select("stratum", "text")
-    good = measured(labelled, "text").where(~F.col("m.base_failed")).select("stratum", "m.score")
-    return with_verdict(measured(rows, "text"), certified_cutoffs(good, **limits)).where("kept").select("row.*")
+    marked = (measured(rows, "text").where(~F.col("m.base_failed"))
+              .select("row", "id", "stratum", "m").transform(checkpointed))
+    return with_verdict(marked, certified_cutoffs(good_scores(marked, labels, id_col), **limits)).where("kept").select("row.*")

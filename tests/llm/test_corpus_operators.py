@@ -346,6 +346,11 @@ def test_every_label_counts_for_the_verdicts(spark):
     assert [r.doc_id for r in quality.judge(docs, labels).where("not kept").collect()] == [-1]
 
 
+def test_every_label_counts_for_the_documents_left(spark):
+    docs, labels = late_labels(spark)
+    assert docs.exceptAll(quality.without_rejected(docs, labels)).select("doc_id").collect() == [(-1,)]
+
+
 def test_bad_documents_of_every_language_are_rejected(spark, data_root):
     docs, labels = (jobs.table(spark, os.path.join(data_root, "sf0.1"), name) for name in ("documents", "labels"))
     found = (quality.judge(docs, labels).where(~F.col("base_failed")).join(docs.select("doc_id", "lang"), "doc_id")
