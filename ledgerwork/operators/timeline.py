velocity_alerts: count transactions in the window with one running sum

Symptom: velocity_alerts shuffled 763 MB and read 1451 MB from shuffles for 76 MB of transactions (1.8 million rows).
Evidence: The trailing count built its events from three copies of the input, so the fact's deduplication ran once for each; its results were then grouped by transaction and joined with the fact, which was computed again.
Fix: Each row enters a running sum at its time and leaves it after the window. The sum at the row is the count, and the row passes through with it, so there is one pass over the input and no grouping or join by transaction.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1368 -> 819 s, shuffle 7.71 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 0.76 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 606 -> 437 MB; at 6 GB of input CPU 5783 -> 3022 s, shuffle 46.16 -> 21.92 GB, spill 0.00 -> 0.00 GB, read 13.64 -> 4.55 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 605 -> 604 MB; with hot keys, at 1 GB of input CPU 1374 -> 890 s, shuffle 7.62 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 0.75 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 606 -> 438 MB.

@@ -97,25 +97,21 @@ def trailing_count(df: DataFrame, key: str, ts: str, tiebreak: str, window_us: i
                    out: str) -> DataFrame:
     """Add ``out``: rows of the same key with time in [t - window, t], ties included.
 
-    Each row adds two weightless probes: one just before every row at
-    t - window and one just after every row at t. A running count of the
-    real rows in (key, time, kind) order read at the two probes gives the
-    rows in between, so no row's frame has to fit in one task.
+    Each row enters the count at t and leaves it just after t + window. A
+    running sum in (key, time, kind) order, read once all rows of time t have
+    entered, is the count, so no row's frame has to fit in one task and the
+    rows pass through with the sum. ``tiebreak`` must make rows of a key
+    unique; rows without one are counted but not returned.
     """
     t = micros(F.col(ts))
-    base = df.select(key, tiebreak, t.alias("_t"))
-    events = (base.select(key, tiebreak, "_t", F.lit(1).alias("_kind"), F.lit(1).alias("_w"))
-              .unionByName(base.select(key, tiebreak, (F.col("_t") - window_us).alias("_t"),
-                                       F.lit(0).alias("_kind"), F.lit(0).alias("_w")))
-              .unionByName(base.select(key, tiebreak, "_t", F.lit(2).alias("_kind"),
-                                       F.lit(0).alias("_w"))))
-    counted = running_sum(events, key, ["_t", "_kind", tiebreak], "_w", "_c")
-    probes = (counted.where(F.col("_kind") != 1)
-              .groupBy(key, tiebreak)
-              .agg(F.sum(F.when(F.col("_kind") == 2, F.col("_c"))).alias("_hi"),
-                   F.sum(F.when(F.col("_kind") == 0, F.col("_c"))).alias("_lo")))
-    return (df.join(probes, [key, tiebreak])
-              .select(*df.columns, (F.col("_hi") - F.col("_lo")).cast("bigint").alias(out)))
+    enters, reads, leaves = 0, 1, 2
+    steps = F.explode(F.array(*[
+        F.struct(at.alias("_t"), F.lit(kind).alias("_kind"), F.lit(weight).alias("_w"))
+        for at, kind, weight in ((t, enters, 1), (t, reads, 0), (t + window_us, leaves, -1))])).alias("_step")
+    events = df.select("*", steps).select(*df.columns, "_step.*")
+    counted = running_sum(events, key, ["_t", "_kind", tiebreak], "_w", out)
+    return (counted.where((F.col("_kind") == reads) & F.col(tiebreak).isNotNull())
+            .select(*df.columns, F.col(out).cast("bigint")))
 
 
 def sessions(df: DataFrame, key: str, ts: str, tiebreak: str, gap_us: int) -> DataFrame:

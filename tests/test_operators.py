@@ -10,6 +10,7 @@ import random
 import pytest
 
 
+from ledgerwork.operators import timeline
 from ledgerwork.operators.dedup import dedup_by_key, keep_first
 from ledgerwork.operators.graph import linked_components
 from ledgerwork.operators.ranking import count_below
@@ -55,6 +56,27 @@ def test_trailing_count_matches_brute_force(spark):
     assert got == want
 
 
+def test_trailing_count_keeps_rows_without_time_and_drops_those_without_key_or_id(spark):
+    later = T0 + dt.timedelta(seconds=600)
+    rows = [(1, 1, T0, 0), (2, 1, later, 0), (3, 1, None, 0), (4, 1, None, 0), (5, None, T0, 0), (None, 1, T0, 0)]
+    got = trailing_count(frame(spark, rows), "acct", "t", "id", 600_000_000, "c").select("id", "c").collect()
+    assert sorted(map(tuple, got)) == [(1, 2), (2, 3), (3, 2), (4, 2)]
+    assert trailing_count(frame(spark, []), "acct", "t", "id", 600_000_000, "c").collect() == []
+
+
+def test_trailing_count_computes_its_input_once(spark, scratch, monkeypatch):
+    frame(spark, timeline_rows()).write.parquet(f"{scratch}/t")
+    plans, checkpointed = [], timeline.checkpointed
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(timeline, "checkpointed", lambda df: checkpointed(planned(df)))
+    planned(trailing_count(spark.read.parquet(f"{scratch}/t"), "acct", "t", "id", 600_000_000, "c"))
+    assert [p.count("FileScan parquet") for p in plans] == [1, 0]
+
+
 def test_sessions_match_brute_force(spark):
     rows = timeline_rows()
     df = frame(spark, rows)
