@@ -80,16 +80,20 @@ def preceding_values(df: DataFrame, key: str, order: list[str], value: str, n: i
 
     ``order`` must make rows of a key unique, and ``value`` must not be NULL.
     """
-    d = range_buckets(df, key, order)
-    in_bucket = Window.partitionBy(key, "_b").orderBy(*order)
-    d = d.withColumn("_upto", F.collect_list(value).over(in_bucket.rowsBetween(-n, 0)))
-    last = d.groupBy(key, "_b").agg(F.max_by("_upto", F.struct(*order)).alias("_end"))
+    d = range_buckets(df.where(F.col(key).isNotNull()), key, order)
+    # Only the first and the last key of a bucket can have rows in others. That is two small rows a bucket.
+    edges = (d.groupBy("_b").agg(F.array_distinct(F.array(F.min(key), F.max(key))).alias("_keys"))
+             .select("_b", F.explode("_keys").alias(key)))
+    latest = Window.partitionBy(key, "_b").orderBy(*[F.desc(c) for c in order])
+    ends = (d.join(F.broadcast(edges), [key, "_b"]).withColumn("_place", F.row_number().over(latest))
+            .where(F.col("_place") <= n).groupBy(key, "_b")
+            .agg(F.sort_array(F.collect_list(F.struct(*order, F.col(value).alias("_value")))).alias("_end")))
     # Each bucket holds a row of the key at least, so the n buckets before hold the n rows before.
     before = Window.partitionBy(key).orderBy("_b").rowsBetween(-n, -1)
-    carried = last.select(key, "_b", F.flatten(F.collect_list("_end").over(before)).alias("_carried"))
-    inside = F.slice("_upto", F.lit(1), F.size("_upto") - 1)
-    return (d.join(carried, [key, "_b"])
-             .withColumn("_run", F.concat("_carried", inside))
+    carried = ends.select(key, "_b", F.flatten(F.collect_list("_end._value").over(before)).alias("_carried"))
+    inside = F.collect_list(value).over(Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(-n, -1))
+    return (d.withColumn("_inside", inside).join(carried, [key, "_b"], "left")
+             .withColumn("_run", F.concat(F.coalesce("_carried", F.array()), "_inside"))
              .select(*df.columns, F.slice("_run", F.greatest(F.size("_run") - n, F.lit(0)) + 1, F.lit(n)).alias(out)))
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import hmac
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ def test_preceding_values_with_a_hot_key(spark):
         assert r.run == [s for _, _, s in before[-5:]]
 
 
+def test_preceding_values_drop_missing_keys_and_place_all_rows_once(spark):
+    rows = spark.createDataFrame([(None, 1, 1, "a"), (1, 2, 2, "b"), (1, None, 3, "c"), (1, 2, 4, "d")], "key int, time int, id int, step string")
+    found = preceding_values(rows, "key", ["time", "id"], "step", 2, "run")
+    assert len(re.findall(r"Window \[collect_list\(step#", found._jdf.queryExecution().executedPlan().toString())) == 1
+    assert {r.id: r.run for r in found.collect()} == {3: [], 2: ["c"], 4: ["c", "b"]}
+    assert preceding_values(rows.where("false"), "key", ["time", "id"], "step", 2, "run").collect() == []
+
+
 def test_activity_before_fraud_equals_its_statement(spark, sf001):
     rows = jobs.activity_before_fraud(spark, sf001)
     oracle.assert_same(rows, sf001, I.ACTIVITY_BEFORE_FRAUD_SQL)
