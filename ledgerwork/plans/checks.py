profile_extracts: count the values of one column at a time

Symptom: profile_extracts spilled 916 MB to disk over 784 MB of transactions (18 million rows) with six tasks in 5.4 GB of heap.
Evidence: Each task held the distinct values of all columns of its rows at once, 1040 MB at most, before it shuffled them.
Fix: Columns are counted one after another, so a task holds the distinct values of one column. A column store still reads each column once; a CSV extract would be read once for each column.
Effect: at 1 GB of input CPU 1596 -> 762 s, shuffle 1.61 -> 1.56 GB, spill 0.95 -> 0.00 GB, read 0.90 -> 1.10 GB, longest task 88 -> 4 s, peak JVM execution memory of a task 885 -> 201 MB; at 6 GB of input CPU 5759 -> 2509 s, shuffle 9.29 -> 9.30 GB, spill 5.93 -> 0.00 GB, read 5.41 -> 6.57 GB, longest task 102 -> 11 s, peak JVM execution memory of a task 885 -> 738 MB; with hot keys, at 1 GB of input CPU 1466 -> 694 s, shuffle 1.67 -> 1.57 GB, spill 0.88 -> 0.00 GB, read 0.89 -> 1.09 GB, longest task 78 -> 4 s, peak JVM execution memory of a task 1376 -> 201 MB.

@@ -155,31 +155,33 @@ WIDE_TRANSACTIONS = replace(specs.TRANSACTIONS, columns=tuple(
     for name, typ in specs.TRANSACTIONS.columns))
 
 
+PROFILE_COLUMNS = ("table_name string, column_name string, row_count bigint, null_count bigint, "
+                   "token_count bigint, distinct_count bigint, max_length int")
+
+
 def profile_columns(raw: DataFrame, table_name: str) -> DataFrame:
     """Missing values, distinct values and text lengths of every column as delivered.
 
-    Each row becomes one (column, value) pair per column, counted before the
-    shuffle; everything reported follows from the counts of distinct values,
-    so one pass serves all columns and a very common value is one row a task.
+    Values are counted before the shuffle, so a very common value is one row a
+    task, and everything reported follows from the counts of distinct values.
+    Columns are counted one after another: a task holds the distinct values of
+    one column only, and a column store reads each column once.
     """
-    text = [c for c, t in raw.dtypes if t == "string"]
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
-        for c in raw.columns])).alias("p")
-    values = raw.select(pairs).groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("n"))
-    is_text = F.col("column_name").isin(*text)
-    found = values.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
-        F.sum(F.when(is_text & F.col("value").isin(*NA_TOKENS), F.col("n"))).alias("token_count"),
-        F.count("value").alias("distinct_count"),
-        F.max(F.when(is_text, F.length("value"))).alias("max_length"))
-    # An empty table still reports its columns.
-    columns = raw.sparkSession.createDataFrame([(c,) for c in raw.columns], "column_name string")
-    counts = ("row_count", "null_count", "token_count", "distinct_count")
-    return columns.join(found, "column_name", "left").select(
-        F.lit(table_name).alias("table_name"), "column_name",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts], "max_length")
+    rows = []
+    for column, kind in raw.dtypes:
+        values = (raw.groupBy(F.col(f"`{column}`").cast("string").alias("value"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+        is_text = F.lit(kind == "string")
+        found = values.agg(
+            F.sum("n").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+            F.sum(F.when(is_text & F.col("value").isin(*NA_TOKENS), F.col("n"))).alias("token_count"),
+            F.count("value").alias("distinct_count"),
+            F.max(F.when(is_text, F.length("value"))).alias("max_length")).first()
+        # The sums over an empty table are NULL.
+        rows.append((table_name, column, found.row_count or 0, found.null_count or 0, found.token_count or 0,
+                     found.distinct_count, found.max_length))
+    return raw.sparkSession.createDataFrame(rows, PROFILE_COLUMNS)
 
 
 def profile_extracts(raw_tables: dict[str, DataFrame]) -> DataFrame:

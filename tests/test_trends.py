@@ -80,6 +80,18 @@ def test_empty_tables_still_profile_every_column(spark):
         ("t", "a", 0, 0, 0, 0, None), ("t", "b", 0, 0, 0, 0, None)}
 
 
+def test_profile_counts_one_column_at_a_time(spark, monkeypatch):
+    # Made-up rows with a repeated row, missing texts, blanks and tokens.
+    rows = [(1, "x", "NA", 1.5, None), (1, "x", "NA", 1.5, None), (2, "X", "", None, None), (None, None, "long", 0.0, None)]
+    table = spark.createDataFrame(rows, "id long, a string, `b c` string, d double, e string")
+    grouped, group = [], type(table).groupBy
+    monkeypatch.setattr(type(table), "groupBy", lambda df, *by: grouped.append(len(by)) or group(df, *by))
+    assert {tuple(r) for r in checks.profile_columns(table, "t").collect()} == {
+        ("t", "id", 4, 1, 0, 2, None), ("t", "a", 4, 1, 0, 2, 1), ("t", "b c", 4, 0, 3, 3, 4),
+        ("t", "d", 4, 1, 0, 2, None), ("t", "e", 4, 4, 0, 0, None)}
+    assert grouped.count(1) == len(table.columns)
+
+
 def test_failed_report_keeps_its_table_and_the_others_are_written(spark, scratch):
     store = TableStore(spark, scratch)
     publish_reports(store, {"a": lambda: spark.range(3), "b": lambda: spark.range(2)})
